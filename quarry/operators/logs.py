@@ -87,10 +87,13 @@ def moments(by_host: DataFrame) -> DataFrame:
 def correlation(by_host: DataFrame) -> DataFrame:
     """(r, r2): Pearson correlation of requests and total_bytes across hosts.
     Computed from population covariance and standard deviations (stable
-    central-moment aggregates); zero variance or fewer than two hosts give
-    null rather than a division error, and r is clamped to [-1, 1]."""
+    central-moment aggregates, which are exactly zero for constant input);
+    zero variance or fewer than two hosts give null rather than a division
+    error, and r is clamped to [-1, 1] against rounding."""
     x = F.col("requests").cast("double")
     y = F.col("total_bytes").cast("double")
-    raw = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
+    vx, vy = F.var_pop(x), F.var_pop(y)
+    raw = F.when((vx > 0) & (vy > 0), F.covar_pop(x, y) / (F.sqrt(vx) * F.sqrt(vy)))
+    # A CASE, not least/greatest, which would turn a null into a bound.
+    r = F.when(raw > 1.0, 1.0).when(raw < -1.0, -1.0).otherwise(raw)
     return by_host.agg(r.alias("r")).select("r", (F.col("r") * F.col("r")).alias("r2"))

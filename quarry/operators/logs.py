@@ -3,7 +3,7 @@ the requests-versus-bytes correlation across hosts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.logs import is_log_line, log_field, wall_clock
@@ -86,14 +86,44 @@ def moments(by_host: DataFrame) -> DataFrame:
 
 def correlation(by_host: DataFrame) -> DataFrame:
     """(r, r2): Pearson correlation of requests and total_bytes across hosts.
-    Computed from population covariance and standard deviations (stable
-    central-moment aggregates, which are exactly zero for constant input);
-    zero variance or fewer than two hosts give null rather than a division
-    error, and r is clamped to [-1, 1] against rounding."""
-    x = F.col("requests").cast("double")
-    y = F.col("total_bytes").cast("double")
-    vx, vy = F.var_pop(x), F.var_pop(y)
-    raw = F.when((vx > 0) & (vy > 0), F.covar_pop(x, y) / (F.sqrt(vx) * F.sqrt(vy)))
+
+    r = (n*Sxy - Sx*Sy) / (sqrt(n*Sx2 - Sx^2) * sqrt(n*Sy2 - Sy^2)), with the
+    sums and the three differences exact in DECIMAL(38,0), so the result does
+    not depend on row order or partitioning: the same lines give the same r
+    from raw text or from the stored table.  Should a product overflow 38
+    digits, the stable central-moment form (covariance over standard
+    deviations) is used instead.  Zero variance or fewer than two hosts give
+    null, not a division error; r is clamped to [-1, 1] against rounding."""
+    x = F.col("requests")
+    y = F.col("total_bytes")
+    xd, yd = x.cast("decimal(38,0)"), y.cast("decimal(38,0)")
+    xf, yf = x.cast("double"), y.cast("double")
+    sums = by_host.agg(
+        F.count(F.lit(1)).cast("decimal(38,0)").alias("n"),
+        # A product of two BIGINTs fits 38 digits; only a sum can overflow,
+        # and try_sum then gives null, which selects the stable form below.
+        F.try_sum(xd).alias("sx"),
+        F.try_sum(yd).alias("sy"),
+        F.try_sum(xd * xd).alias("sx2"),
+        F.try_sum(yd * yd).alias("sy2"),
+        F.try_sum(xd * yd).alias("sxy"),
+        F.var_pop(xf).alias("vx_f"),
+        F.var_pop(yf).alias("vy_f"),
+        F.covar_pop(xf, yf).alias("c_f"),
+    )
+
+    def spread(a: str, b: str, ab: str) -> Column:
+        return F.try_subtract(F.try_multiply(F.col("n"), F.col(ab)), F.try_multiply(F.col(a), F.col(b)))
+
+    cov, vx, vy = spread("sx", "sy", "sxy"), spread("sx", "sx", "sx2"), spread("sy", "sy", "sy2")
+    exact = F.when(
+        (vx > 0) & (vy > 0), cov.cast("double") / (F.sqrt(vx.cast("double")) * F.sqrt(vy.cast("double")))
+    )
+    stable = F.when(
+        (F.col("vx_f") > 0) & (F.col("vy_f") > 0), F.col("c_f") / (F.sqrt("vx_f") * F.sqrt("vy_f"))
+    )
+    overflow = cov.isNull() | vx.isNull() | vy.isNull()  # sums are null only on overflow when n >= 2
+    raw = F.when(F.col("n") < 2, F.lit(None).cast("double")).when(overflow, stable).otherwise(exact)
     # A CASE, not least/greatest, which would turn a null into a bound.
     r = F.when(raw > 1.0, 1.0).when(raw < -1.0, -1.0).otherwise(raw)
-    return by_host.agg(r.alias("r")).select("r", (F.col("r") * F.col("r")).alias("r2"))
+    return sums.select(r.alias("r")).select("r", (F.col("r") * F.col("r")).alias("r2"))

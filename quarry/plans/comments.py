@@ -32,6 +32,14 @@ GROUP BY word
 """
 
 
+def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(word, count) over the text of every document of the ``documents`` corpus."""
+    return count_words(tables.load(spark, data_dir, "documents").select("text"), "text")
+
+
+DOCUMENT_WORD_COUNT_SQL = WORD_COUNT_SQL.replace("lower(body)", "lower(text)").replace("FROM comments", "FROM documents")
+
+
 def comment_average_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """(subreddit, avg_score) per community."""
     return ops.average_score(_comments(spark, data_dir))

@@ -8,33 +8,40 @@ from pyspark.sql import functions as F
 # Groups: 1 host, 2 time, 3 path, 4 bytes.
 LOG_PATTERN = r'^(\S+) - - \[(\S+) [+-]\d+\] "[A-Z]+ (\S+) HTTP/\d\.\d" \d+ (\d+)$'
 
-# The time field, dd/MMM/yyyy:HH:mm:ss.  Groups: day, month, year, hour, minute, second.
-LOG_TIME_PATTERN = r"^(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2})$"
+# The time field, dd/MMM/yyyy:HH:mm:ss.
+LOG_TIME_PATTERN = r"^\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}$"
 
 # English month abbreviations in calendar order.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 
+def log_fields(line: Column) -> Column:
+    """The four groups of LOG_PATTERN as an array [host, time, path, bytes], or
+    null when the line does not match, in one regex pass per line.
+
+    The match is rewritten to its groups joined by single spaces; the groups
+    are runs of non-space characters, so splitting on ' ' recovers them.  A
+    line that does not match is left unchanged by the rewrite, and a line
+    that matches always changes (it loses its quotes and brackets), so
+    'changed' is exactly 'matched'."""
+    packed = F.regexp_replace(line, LOG_PATTERN, "$1 $2 $3 $4")
+    return F.when(packed != line, F.split(packed, " "))
+
+
 def is_log_line(line: Column) -> Column:
     """True when the whole line matches LOG_PATTERN; false for null lines."""
     return F.coalesce(line.rlike(LOG_PATTERN), F.lit(False))
 
 
-def log_field(line: Column, group: int) -> Column:
-    return F.regexp_extract(line, LOG_PATTERN, group)
-
-
 def wall_clock(text: Column) -> Column:
     """dd/MMM/yyyy:HH:mm:ss as a timestamp without zone, the time as written.
     Impossible dates (day 32, second 60, unknown month) give null, never an
-    error, so one bad line cannot fail a job."""
+    error, so one bad line cannot fail a job.  One regex checks the shape;
+    the parts are then cut at fixed positions."""
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, LOG_TIME_PATTERN, i).try_cast("int")
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).try_cast("int")
 
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.regexp_extract(text, LOG_TIME_PATTERN, 2))
-    valid = (month > 0) & (part(6) < 60)
-    return F.when(
-        valid,
-        F.try_make_timestamp_ntz(part(3), month.cast("int"), part(1), part(4), part(5), part(6)),
-    )
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.substring(text, 4, 3)).cast("int")
+    valid = text.rlike(LOG_TIME_PATTERN) & (month > 0) & (part(19, 2) < 60)
+    return F.when(valid, F.try_make_timestamp_ntz(part(8, 4), month, part(1, 2), part(13, 2), part(16, 2), part(19, 2)))

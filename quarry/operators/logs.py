@@ -6,17 +6,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.logs import is_log_line, log_field, wall_clock
+from quarry.functions.logs import is_log_line, log_fields, wall_clock
+
+
+def _parsed(lines: DataFrame, column: str) -> DataFrame:
+    """Matching lines with their fields array ``f`` = [host, time, path, bytes]."""
+    return lines.select("*", log_fields(F.col(column)).alias("_f")).where(F.col("_f").isNotNull())
 
 
 def accepted_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     """(host, path, bytes) of every line matching the log pattern, repeats
     kept; the time is not parsed (the aggregates below do not need it)."""
-    line = F.col(column)
-    return lines.where(is_log_line(line)).select(
-        log_field(line, 1).alias("host"),
-        log_field(line, 3).alias("path"),
-        log_field(line, 4).try_cast("bigint").alias("bytes"),
+    return _parsed(lines, column).select(
+        F.get("_f", 0).alias("host"),
+        F.get("_f", 2).alias("path"),
+        F.get("_f", 3).try_cast("bigint").alias("bytes"),
     )
 
 
@@ -24,12 +28,11 @@ def parse_log_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     """(host, datetime, path, bytes): accepted lines with the wall-clock time
     as written, zone offset ignored; an impossible date gives a null datetime
     and the row stays."""
-    line = F.col(column)
-    return lines.where(is_log_line(line)).select(
-        log_field(line, 1).alias("host"),
-        wall_clock(log_field(line, 2)).alias("datetime"),
-        log_field(line, 3).alias("path"),
-        log_field(line, 4).try_cast("bigint").alias("bytes"),
+    return _parsed(lines, column).select(
+        F.get("_f", 0).alias("host"),
+        wall_clock(F.get("_f", 1)).alias("datetime"),
+        F.get("_f", 2).alias("path"),
+        F.get("_f", 3).try_cast("bigint").alias("bytes"),
     )
 
 

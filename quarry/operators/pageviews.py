@@ -16,8 +16,14 @@ def hour_of(file_name: Column) -> Column:
     return F.regexp_extract(file_name, HOUR_IN_FILE_NAME, 1)
 
 
+def _hour(pagecounts: DataFrame) -> Column:
+    """The hour column when the input has one (lines stamped with their hour),
+    else the hour taken from the source file name."""
+    return F.col("hour") if "hour" in pagecounts.columns else hour_of(F.col("file_name"))
+
+
 def with_hour(pagecounts: DataFrame) -> DataFrame:
-    return pagecounts.withColumn("hour", hour_of(F.col("file_name")))
+    return pagecounts.withColumn("hour", _hour(pagecounts))
 
 
 def ranked_pages(pagecounts: DataFrame, language: str = "en") -> DataFrame:
@@ -29,7 +35,7 @@ def ranked_pages(pagecounts: DataFrame, language: str = "en") -> DataFrame:
         & ~F.col("title").startswith("Special:")
         & F.col("views").isNotNull()
     )
-    return kept.select(hour_of(F.col("file_name")).alias("hour"), "title", "views")
+    return kept.select(_hour(pagecounts).alias("hour"), "title", "views")
 
 
 def hourly_max_views(pagecounts: DataFrame, language: str = "en") -> DataFrame:

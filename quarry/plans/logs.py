@@ -19,11 +19,15 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.load(spark, data_dir, "log_lines")
 
 
-def store_log_table(logs: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
-    """Write ingested rows as the log table keyed by (host, id).  Range
-    partitioning on (host, id) spreads a host that sends a large share of the
-    traffic over several files."""
-    sinks.write_keyed_table(logs.select(*LOG_SCHEMA.fieldNames()), path, LOG_TABLE_KEY, fmt, **options)
+def store_log_table(
+    logs: DataFrame, path: str, fmt: str = "parquet", cluster: bool = False, **options: str
+) -> None:
+    """Write ingested rows as the log table keyed by (host, id).  By default
+    each file is sorted on (host, id) where it is written, with no shuffle:
+    ingest is the bulk path and should not move every row once more.  Pass
+    ``cluster=True`` to range-partition on (host, id) first, which spreads a
+    host sending a large share of the traffic over several narrow files."""
+    sinks.write_keyed_table(logs.select(*LOG_SCHEMA.fieldNames()), path, LOG_TABLE_KEY, fmt, cluster=cluster, **options)
 
 
 def read_log_table(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:

@@ -95,3 +95,24 @@ def read_pagecount_files(spark: SparkSession, path: str) -> DataFrame:
         "views",
         "bytes",
     )
+
+
+# One page-count line with the hour in the first field:
+# '20160801-120000 en Some_Page 42 9000'.
+PAGECOUNT_LINE_SCHEMA = T.StructType([T.StructField("stamp", T.StringType()), *PAGECOUNT_SCHEMA.fields])
+
+
+def read_pagecount_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Space-delimited page-count lines that carry their hour in the first
+    field, quoting off.  Columns: hour ('yyyyMMdd-HH'), language, title,
+    views, bytes."""
+    df = (
+        spark.read.schema(PAGECOUNT_LINE_SCHEMA)
+        .option("sep", " ")
+        .option("quote", "")
+        .option("escape", "")
+        .option("header", "false")
+        .csv(path)
+    )
+    hour = F.regexp_extract("stamp", r"^(\d{8}-\d{2})", 1)
+    return df.select(hour.alias("hour"), "language", "title", "views", "bytes")

@@ -1,9 +1,10 @@
 """Writers for job results.
 
 Outputs replace the target folder (``mode='overwrite'``) unless stated.  A
-stored table is range-partitioned and sorted on its key, so lookups by key
-prune files and row groups through Parquet min/max statistics, and one hot key
-value is spread over several files instead of one.
+stored table is sorted on its key, optionally after range partitioning on it,
+so lookups by key prune files and row groups through Parquet min/max
+statistics; range partitioning also spreads one hot key value over several
+files instead of one.
 """
 
 from __future__ import annotations
@@ -66,11 +67,18 @@ def write_keyed_table(
     key: Sequence[str],
     fmt: str = "parquet",
     mode: str = "overwrite",
+    cluster: bool = True,
     **options: str,
 ) -> None:
-    """Store rows as a table keyed by ``key``.  ``fmt`` and ``options`` pass to
-    the data source, so a connector table is written with its own options."""
-    out = df.repartitionByRange(*key).sortWithinPartitions(*key)
+    """Store rows as a table keyed by ``key``.  With ``cluster`` the rows are
+    range-partitioned on the key first (one sampling pass and one shuffle), so
+    each file holds a narrow key range and lookups touch few files; without
+    it every output file is only sorted on the key, which needs no shuffle
+    and still lets row-group statistics skip data.  ``fmt`` and ``options``
+    pass to the data source, so a connector table is written with its own
+    options."""
+    out = df.repartitionByRange(*key) if cluster else df
+    out = out.sortWithinPartitions(*key)
     writer = out.write.format(fmt).mode(mode).options(**options)
     if path:
         writer.save(path)

@@ -146,3 +146,25 @@ def test_keyed_table_is_sorted_by_key(spark, scratch):
     assert back.count() == 1000
     first = [(r.k, r.v) for r in back.limit(50).collect()]
     assert first == sorted(first)
+
+
+def test_pagecount_lines_with_hour_in_first_field(spark, scratch):
+    from quarry.operators import pageviews as ops
+
+    path = f"{scratch}/lines.txt"
+    # Page-count lines invented for the test.
+    with open(path, "w") as fh:
+        fh.write('20160801-120000 en A 5 1\n20160801-120000 en "Q 5 1\n20160801-130000 en B 2 1\n20160801-130000 en Main_Page 9 1\n')
+    df = readers.read_pagecount_lines(spark, path)
+    got = [tuple(r) for r in ops.hourly_top_page(df).orderBy("hour").collect()]
+    assert got == [("20160801-12", '"Q', 5), ("20160801-13", "B", 2)]
+
+
+def test_command_line_word_count(spark, scratch):
+    from quarry.__main__ import main
+
+    os.makedirs(f"{scratch}/t")
+    with open(f"{scratch}/t/a.txt", "w") as fh:
+        fh.write("b a\nA\n")
+    main(["word-count", f"{scratch}/t", f"{scratch}/out"])
+    assert _text_files(f"{scratch}/out") == ["a 2", "b 1"]

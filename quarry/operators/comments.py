@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.sources.schemas import COMMENT_SCHEMA
+from quarry.sources.sinks import ordered
 
 # Largest number of community means sent to every worker; above it the
 # relative score falls back to a shuffle join (AQE splits a hot community).
@@ -55,10 +56,11 @@ def _scored(comments: DataFrame) -> DataFrame:
 
 def relative_score(comments: DataFrame) -> DataFrame:
     """(rel_score, author, subreddit): each scored comment over its community's
-    positive mean, highest first.  The join strategy is left to the planner:
+    positive mean, highest first (equal scores in any order).  The join
+    strategy is left to the planner:
     AQE broadcasts the means when they are small and otherwise splits skewed
     communities in the sort-merge join."""
-    return _relative(_scored(comments), positive_means(comments)).orderBy(F.desc("rel_score"))
+    return ordered(_relative(_scored(comments), positive_means(comments)), [F.desc("rel_score")])
 
 
 def relative_score_broadcast(
@@ -74,7 +76,7 @@ def relative_score_broadcast(
     means = positive_means(comments).checkpoint(eager=True)
     if means.count() <= max_communities:
         means = F.broadcast(means)
-    return _relative(_scored(comments), means).orderBy(F.desc("rel_score"))
+    return ordered(_relative(_scored(comments), means), [F.desc("rel_score")])
 
 
 def latest_versions(comments: DataFrame) -> DataFrame:

@@ -115,10 +115,13 @@ def shortest_path(edges: DataFrame, start: int, dest: int, max_hops: int = 6) ->
             reached = frontier.join(e, frontier["node"] == e["src"]).select(
                 F.col("dst").alias("node"), F.array_append("path", F.col("dst")).alias("path")
             )
+            # Collapse the candidate paths per node first (partial aggregation
+            # inside each task), so a hub with many in-links costs one row per
+            # task in the anti-join.
             new = (
-                reached.join(visited, "node", "left_anti")
-                .groupBy("node")
+                reached.groupBy("node")
                 .agg(F.min("path").alias("path"))
+                .join(visited, "node", "left_anti")
                 .checkpoint(eager=True)
             )
             hit = new.where(F.col("node") == F.lit(dest))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_one, top_with_ties
+from quarry.sources.sinks import ordered
 
 # The hour stamp inside a page-count file name: yyyyMMdd-HH.
 HOUR_IN_FILE_NAME = r"(\d{8}-\d{2})"
@@ -81,4 +82,4 @@ def page_total_views(pagecounts: DataFrame) -> DataFrame:
         .groupBy("language", "title")
         .agg(F.count_distinct("hour").alias("hours"), F.sum("views").alias("views"))
     )
-    return totals.orderBy(F.desc_nulls_last("views"))
+    return ordered(totals, [F.desc_nulls_last("views")])

@@ -15,6 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def ordered(df: DataFrame, order_by: Sequence) -> DataFrame:
+    """``df`` globally sorted on ``order_by``, ties broken by a hash of the
+    whole row.  A global sort range-partitions on its keys and one key value
+    cannot be split between partitions; the hash lets the range partitioner
+    cut a key that holds a large share of the rows into several tasks, while
+    the order on ``order_by`` is unchanged."""
+    return df.orderBy(*order_by, F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
 def write_text_lines(
     df: DataFrame,
     line: Column | str,
@@ -25,7 +34,7 @@ def write_text_lines(
 ) -> None:
     """One text line per row, optionally globally sorted (range-partitioned, so
     part files are in order)."""
-    out = df.orderBy(*order_by) if order_by else df
+    out = ordered(df, order_by) if order_by else df
     out = out.select((F.col(line) if isinstance(line, str) else line).alias("value"))
     if files:
         out = out.coalesce(files)
@@ -37,7 +46,7 @@ def write_text_lines(
 
 def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), header: bool = False) -> None:
     """Headerless CSV, replacing the folder."""
-    out = df.orderBy(*order_by) if order_by else df
+    out = ordered(df, order_by) if order_by else df
     out.write.mode("overwrite").option("header", str(header).lower()).csv(path)
 
 
@@ -52,7 +61,7 @@ def write_json(
     its own sub-folder; sorting on the partition columns first keeps each
     sub-folder's rows in ``order_by`` order without an extra sort."""
     keys = list(partition_by) + list(order_by)
-    out = df.orderBy(*keys) if keys else df
+    out = ordered(df, keys) if keys else df
     writer = out.write.mode("overwrite")
     if compression:
         writer = writer.option("compression", compression)

@@ -16,16 +16,13 @@ MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 
 def log_fields(line: Column) -> Column:
-    """The four groups of LOG_PATTERN as an array [host, time, path, bytes], or
-    null when the line does not match, in one regex pass per line.
-
-    The match is rewritten to its groups joined by single spaces; the groups
-    are runs of non-space characters, so splitting on ' ' recovers them.  A
-    line that does not match is left unchanged by the rewrite, and a line
-    that matches always changes (it loses its quotes and brackets), so
-    'changed' is exactly 'matched'."""
-    packed = F.regexp_replace(line, LOG_PATTERN, "$1 $2 $3 $4")
-    return F.when(packed != line, F.split(packed, " "))
+    """The four groups of LOG_PATTERN as an array [host, time, path, bytes],
+    for a line known to match (see is_log_line).
+
+    The match is rewritten to its groups joined by single spaces and split
+    again: the groups are runs of non-space characters, so the split is
+    exact, and one rewrite replaces one extraction per group."""
+    return F.split(F.regexp_replace(line, LOG_PATTERN, "$1 $2 $3 $4"), " ")
 
 
 def is_log_line(line: Column) -> Column:

@@ -10,8 +10,11 @@ from quarry.functions.logs import is_log_line, log_fields, wall_clock
 
 
 def _parsed(lines: DataFrame, column: str) -> DataFrame:
-    """Matching lines with their fields array ``f`` = [host, time, path, bytes]."""
-    return lines.select("*", log_fields(F.col(column)).alias("_f")).where(F.col("_f").isNotNull())
+    """Matching lines with their fields array ``_f`` = [host, time, path, bytes].
+    The pattern is tested by the filter and applied once more in the
+    projection; the field accesses share that one evaluation."""
+    line = F.col(column)
+    return lines.where(is_log_line(line)).select("*", log_fields(line).alias("_f"))
 
 
 def accepted_lines(lines: DataFrame, column: str = "line") -> DataFrame:

@@ -10,6 +10,7 @@ round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,11 +39,26 @@ def adjacency_edges(lines: DataFrame, column: str = "line") -> DataFrame:
 
 
 def _prepared_edges(edges: DataFrame) -> DataFrame:
-    """Distinct (src, dst), hash-partitioned by src and materialized once, so
-    each round's join reads them without re-parsing or re-shuffling."""
+    """Distinct (src, dst), hash-partitioned on src into the session's shuffle
+    partition count, sorted on src within each partition and cached.
+
+    A cached plan keeps that partitioning and order, so every round's join
+    with the frontier shuffles only the frontier and reads the edges in
+    place, with no re-shuffle or re-sort of the edge set per round.  The
+    explicit partition count keeps adaptive execution from coalescing the
+    partitions, which would drop the partitioning.  Lost cache blocks are
+    recomputed from the edges' own lineage."""
     shared_dir(edges.sparkSession)
-    distinct = edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint")).repartition("src").distinct()
-    return distinct.checkpoint(eager=True)
+    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    e = (
+        edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint"))
+        .repartition(n, "src")
+        .distinct()
+        .sortWithinPartitions("src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    e.count()
+    return e
 
 
 def bfs_distances(
@@ -54,6 +70,13 @@ def bfs_distances(
     to ``<snapshot_dir>/iter-<round>``."""
     spark = edges.sparkSession
     e = _prepared_edges(edges)
+    try:
+        return _bfs_rounds(spark, e, start, max_hops, snapshot_dir)
+    finally:
+        e.unpersist()
+
+
+def _bfs_rounds(spark, e: DataFrame, start: int, max_hops: int, snapshot_dir: str | None) -> DataFrame:
     origin = spark.range(1).select(
         F.lit(start).cast("bigint").alias("node"),
         F.lit(None).cast("bigint").alias("source"),
@@ -109,31 +132,40 @@ def shortest_path(edges: DataFrame, start: int, dest: int, max_hops: int = 6) ->
         found = start_row
     else:
         e = _prepared_edges(edges)
-        visited = start_row.select("node")
-        frontier = start_row
-        for _ in range(max_hops):
-            reached = frontier.join(e, frontier["node"] == e["src"]).select(
-                F.col("dst").alias("node"), F.array_append("path", F.col("dst")).alias("path")
-            )
-            # Collapse the candidate paths per node first (partial aggregation
-            # inside each task), so a hub with many in-links costs one row per
-            # task in the anti-join.
-            new = (
-                reached.groupBy("node")
-                .agg(F.min("path").alias("path"))
-                .join(visited, "node", "left_anti")
-                .checkpoint(eager=True)
-            )
-            hit = new.where(F.col("node") == F.lit(dest))
-            if not hit.isEmpty():
-                found = hit
-                break
-            if new.isEmpty():
-                break
-            frontier = new
-            visited = visited.unionByName(new.select("node"))
+        try:
+            found = _path_rounds(e, start_row, dest, max_hops)
+        finally:
+            e.unpersist()
     if found is None:
         return spark.createDataFrame([], PATH_SCHEMA)
     return found.select(F.posexplode("path").alias("step", "node")).select(
         F.col("step").cast("int"), F.col("node").cast("bigint")
     )
+
+
+def _path_rounds(e: DataFrame, start_row: DataFrame, dest: int, max_hops: int) -> DataFrame | None:
+    """Search rounds of shortest_path; the checkpointed row of ``dest`` with
+    its path, or None when it is not reached."""
+    visited = start_row.select("node")
+    frontier = start_row
+    for _ in range(max_hops):
+        reached = frontier.join(e, frontier["node"] == e["src"]).select(
+            F.col("dst").alias("node"), F.array_append("path", F.col("dst")).alias("path")
+        )
+        # Collapse the candidate paths per node first (partial aggregation
+        # inside each task), so a hub with many in-links costs one row per
+        # task in the anti-join.
+        new = (
+            reached.groupBy("node")
+            .agg(F.min("path").alias("path"))
+            .join(visited, "node", "left_anti")
+            .checkpoint(eager=True)
+        )
+        hit = new.where(F.col("node") == F.lit(dest))
+        if not hit.isEmpty():
+            return hit
+        if new.isEmpty():
+            return None
+        frontier = new
+        visited = visited.unionByName(new.select("node"))
+    return None

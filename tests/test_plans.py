@@ -82,3 +82,24 @@ def test_no_python_evaluation(spark, sf001, job):
     p = plan(job(spark, sf001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert node not in p
+
+
+def test_search_rounds_shuffle_only_the_frontier(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from quarry.operators import graph as graph_ops
+    from quarry.sources import tables
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        edges = graph_ops._prepared_edges(graph_ops.adjacency_edges(tables.load(spark, sf001, "link_lines")))
+        frontier = spark.range(50).select(F.col("id").alias("node"))
+        joined = frontier.join(edges, frontier["node"] == edges["src"])
+        joined.write.format("noop").mode("overwrite").save()
+        p = plan(joined)
+        assert p.count("Exchange hashpartitioning") == 1
+        assert "Exchange hashpartitioning(node" in p
+        edges.unpersist()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

@@ -97,7 +97,10 @@ def test_search_rounds_shuffle_only_the_frontier(spark, sf001):
         frontier = spark.range(50).select(F.col("id").alias("node"))
         joined = frontier.join(edges, frontier["node"] == edges["src"])
         joined.write.format("noop").mode("overwrite").save()
-        p = plan(joined)
+        # Only the part above the cached edges counts; below it is the plan
+        # that built the cache once.
+        p = plan(joined).split("InMemoryRelation")[0]
+        assert "InMemoryTableScan" in p
         assert p.count("Exchange hashpartitioning") == 1
         assert "Exchange hashpartitioning(node" in p
         edges.unpersist()

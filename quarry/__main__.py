@@ -8,7 +8,10 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from quarry.plans import comments, graph, logs, orders, pageviews, weather
+from quarry.plans import colour, comments, graph, logs, orders, pageviews, tmax, weather
+from quarry.streaming import sources as stream_sources
+from quarry.streaming.log_ingest import run_log_ingest_stream
+from quarry.streaming.regression import run_stream_regression
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -47,6 +50,21 @@ def _parser() -> argparse.ArgumentParser:
     sp = job("shortest-path", "a shortest path between two nodes", "input", "output")
     sp.add_argument("start", type=int)
     sp.add_argument("dest", type=int)
+    job("orders-denormalize", "store orders with their part names", "orders", "lines", "parts", "output")
+    job("order-upsert", "apply the change feed as a new snapshot", "orders", "changes", "output")
+    job("denormalized-refresh", "refresh the orders-with-part-names table", "stored", "changes", "lines", "parts", "output")
+    cc = job("colour-train", "fit and save a colour classifier", "input", "model")
+    cc.add_argument("--lab", action="store_true")
+    job("colour-predict", "name the colour of every sample", "model", "input", "output")
+    job("tmax-train", "fit and save the temperature model", "input", "model")
+    job("tmax-forecast", "forecast tomorrow's maximum per station", "model", "input", "output")
+    job("tmax-evaluate", "score a saved temperature model", "model", "input")
+    sr = job("stream-regression", "least-squares line over a message stream", "checkpoint", "result")
+    sr.add_argument("--folder", help="a folder of Parquet message files")
+    sr.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
+    sr.add_argument("--timeout", type=float, help="seconds to run; without it the stream is drained and stops")
+    li = job("log-ingest-stream", "append new log files to the stored log table", "input", "table", "checkpoint")
+    li.add_argument("--timeout", type=float, help="seconds to run; without it the folder is drained and stops")
     return p
 
 
@@ -85,6 +103,31 @@ def main(argv: list[str] | None = None) -> None:
         graph.run_bfs_distances(spark, a.input, a.output, a.start, snapshots=a.snapshots)
     elif a.job == "shortest-path":
         graph.run_shortest_path(spark, a.input, a.output, a.start, a.dest)
+    elif a.job == "orders-denormalize":
+        orders.run_orders_denormalize(spark, a.orders, a.lines, a.parts, a.output)
+    elif a.job == "order-upsert":
+        orders.run_order_upsert(spark, a.orders, a.changes, a.output)
+    elif a.job == "denormalized-refresh":
+        orders.run_denormalized_refresh(spark, a.stored, a.changes, a.lines, a.parts, a.output)
+    elif a.job == "colour-train":
+        colour.run_colour_classifier(spark, a.input, a.model, "lab" if a.lab else "rgb").show()
+    elif a.job == "colour-predict":
+        colour.run_colour_predictions(spark, a.model, a.input, a.output)
+    elif a.job == "tmax-train":
+        tmax.run_tmax_train(spark, a.input, a.model).show()
+    elif a.job == "tmax-forecast":
+        tmax.run_tmax_forecast(spark, a.model, a.input, a.output)
+    elif a.job == "tmax-evaluate":
+        tmax.run_tmax_evaluate(spark, a.model, a.input).show()
+    elif a.job == "stream-regression":
+        if a.kafka:
+            messages = stream_sources.kafka_messages(spark, a.kafka[0], a.kafka[1])
+        else:
+            messages = stream_sources.message_files(spark, a.folder)
+        run_stream_regression(messages, a.checkpoint, a.result, a.timeout, until_drained=a.timeout is None).show()
+    elif a.job == "log-ingest-stream":
+        lines = stream_sources.log_files(spark, a.input)
+        run_log_ingest_stream(lines, a.table, a.checkpoint, a.timeout, until_drained=a.timeout is None)
 
 
 if __name__ == "__main__":

@@ -137,3 +137,45 @@ def run_order_lookup(spark: SparkSession, orders_parts_path: str, out_path: str,
     """The stored orders-with-part-names table in; report lines for ``keys`` out."""
     report = ops.order_lookup(readers.read_table(spark, orders_parts_path), keys)
     sinks.write_text_lines(report, "line", out_path, order_by=["orderkey"])
+
+
+def _new_snapshot(out_path: str, *inputs: str) -> None:
+    """Refuse to write a snapshot over a table the job reads."""
+    out = out_path.rstrip("/")
+    if any(out == p.rstrip("/") for p in inputs):
+        raise ValueError(f"{out_path} is an input of this job; write the new snapshot elsewhere")
+
+
+def run_orders_denormalize(
+    spark: SparkSession, orders_path: str, lines_path: str, parts_path: str, out_path: str, fmt: str = "parquet", **options: str
+) -> None:
+    """Stored orders, lines and parts in; the orders-with-part-names table out,
+    keyed by orderkey, replacing earlier contents."""
+    _new_snapshot(out_path, orders_path, lines_path, parts_path)
+    denorm = ops.orders_denormalize(
+        readers.read_table(spark, orders_path), readers.read_table(spark, lines_path), readers.read_table(spark, parts_path)
+    )
+    store_orders_parts(denorm, out_path, fmt, **options)
+
+
+def run_order_upsert(spark: SparkSession, orders_path: str, changes_path: str, out_path: str) -> None:
+    """The orders table and its change feed in; the upserted orders out as a
+    new snapshot at ``out_path``, which must differ from the input."""
+    _new_snapshot(out_path, orders_path, changes_path)
+    upserted = ops.order_upsert(readers.read_table(spark, orders_path), readers.read_table(spark, changes_path))
+    sinks.write_keyed_table(upserted, out_path, ["orderkey"])
+
+
+def run_denormalized_refresh(
+    spark: SparkSession, stored_path: str, changes_path: str, lines_path: str, parts_path: str, out_path: str
+) -> None:
+    """The stored orders-with-part-names table and the change feed in; the
+    refreshed table out as a new snapshot at ``out_path``."""
+    _new_snapshot(out_path, stored_path, changes_path, lines_path, parts_path)
+    refreshed = ops.denormalized_refresh(
+        readers.read_table(spark, stored_path),
+        readers.read_table(spark, changes_path),
+        readers.read_table(spark, lines_path),
+        readers.read_table(spark, parts_path),
+    )
+    store_orders_parts(refreshed, out_path)

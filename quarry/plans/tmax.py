@@ -87,3 +87,30 @@ SELECT a.station, a.date, a.latitude, a.longitude, a.elevation, CAST(dayofyear(a
        a.tmax, b.tmax AS yd_tmax
 FROM d a JOIN d b ON a.station = b.station AND b.date = a.date - 1
 """
+
+
+def run_tmax_train(spark: SparkSession, csv_path: str, model_path: str, kind: str = "gbt") -> DataFrame:
+    """Headerless CSV daily maxima in; the model (features with yesterday's
+    value) saved to ``model_path``, replacing an earlier one; the validation
+    scores returned."""
+    from quarry.sources import readers
+
+    rows = ml.features(readers.read_daily_tmax(spark, csv_path))
+    return ml.train_and_score(rows, ml.WITH_YESTERDAY, kind, model_path=model_path)[1]
+
+
+def run_tmax_forecast(spark: SparkSession, model_path: str, csv_path: str, out_path: str) -> None:
+    """A saved model and CSV daily maxima in; tomorrow's forecast per station
+    out as CSV (station, date, prediction)."""
+    from quarry.sources import readers, sinks
+
+    fc = ml.forecast(PipelineModel.load(model_path), readers.read_daily_tmax(spark, csv_path))
+    sinks.write_csv(fc, out_path, order_by=["station"])
+
+
+def run_tmax_evaluate(spark: SparkSession, model_path: str, csv_path: str) -> DataFrame:
+    """A saved model and a separate set of CSV daily maxima in; (n, rmse, r2)."""
+    from quarry.sources import readers
+
+    rows = ml.complete(ml.features(readers.read_daily_tmax(spark, csv_path)), ml.WITH_YESTERDAY)
+    return ml.scores(PipelineModel.load(model_path), rows)

@@ -168,3 +168,39 @@ def test_command_line_word_count(spark, scratch):
         fh.write("b a\nA\n")
     main(["word-count", f"{scratch}/t", f"{scratch}/out"])
     assert _text_files(f"{scratch}/out") == ["a 2", "b 1"]
+
+
+def test_snapshot_jobs_refuse_to_overwrite_their_input(spark, sf001, scratch):
+    import pytest as _pytest
+
+    paths = {}
+    for name in ("order_headers", "order_changes", "order_lines", "part_catalog"):
+        paths[name] = f"{scratch}/{name}"
+        tables.load(spark, sf001, name).write.parquet(paths[name])
+    with _pytest.raises(ValueError):
+        orders.run_order_upsert(spark, paths["order_headers"], paths["order_changes"], paths["order_headers"] + "/")
+    orders.run_order_upsert(spark, paths["order_headers"], paths["order_changes"], f"{scratch}/snap")
+    assert spark.read.parquet(f"{scratch}/snap").count() == orders.order_upsert(spark, sf001).count()
+    orders.run_orders_denormalize(spark, paths["order_headers"], paths["order_lines"], paths["part_catalog"], f"{scratch}/op")
+    orders.run_denormalized_refresh(
+        spark, f"{scratch}/op", paths["order_changes"], paths["order_lines"], paths["part_catalog"], f"{scratch}/op2"
+    )
+    assert spark.read.parquet(f"{scratch}/op2").count() == orders.denormalized_refresh(spark, sf001).count()
+
+
+def test_model_jobs_from_csv(spark, sf001, scratch):
+    from quarry.plans import colour, tmax
+
+    tables.load(spark, sf001, "colour_samples").write.csv(f"{scratch}/colours")
+    m = colour.run_colour_classifier(spark, f"{scratch}/colours", f"{scratch}/cmodel", "lab").collect()[0]
+    assert m.model == "lab" and m.accuracy > 0.3
+    colour.run_colour_predictions(spark, f"{scratch}/cmodel", f"{scratch}/colours", f"{scratch}/preds")
+    assert spark.read.csv(f"{scratch}/preds").count() == tables.load(spark, sf001, "colour_samples").count()
+    tables.load(spark, sf001, "daily_tmax").write.csv(f"{scratch}/daily")
+    t = tmax.run_tmax_train(spark, f"{scratch}/daily", f"{scratch}/tmodel").collect()[0]
+    assert t.r2 > 0
+    tmax.run_tmax_forecast(spark, f"{scratch}/tmodel", f"{scratch}/daily", f"{scratch}/fc")
+    stations = tables.load(spark, sf001, "daily_tmax").select("station").distinct().count()
+    assert spark.read.csv(f"{scratch}/fc").count() == stations
+    e = tmax.run_tmax_evaluate(spark, f"{scratch}/tmodel", f"{scratch}/daily").collect()[0]
+    assert e.n > 0 and e.r2 > 0

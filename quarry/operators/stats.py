@@ -7,18 +7,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def threshold_crossing(
-    df: DataFrame, key: Sequence[str], order: str, value: str, threshold: int
+    df: DataFrame, key: Sequence[str], order: str, value: str, threshold: float
 ) -> DataFrame:
     """(trials, mean_steps) over keys whose running sum of ``value`` reaches
     ``threshold``.
 
     Rows of a key are taken in ``order`` and then by ascending ``value``;
     steps is the 1-based position of the first row where the running sum is
-    >= threshold.  Values must be non-negative integers, so the running sum
-    never falls.
+    >= threshold.  Values must be non-negative, so the running sum never
+    falls.  Integer values are summed exactly; fractional values (uniform
+    draws in [0, 1) with threshold 1 give a mean of about e) are summed in
+    double precision.
 
     A key with a huge number of rows never lands in one task: rows are first
     counted per (key, order, value), then summed per (key, order), and only
@@ -28,7 +31,9 @@ def threshold_crossing(
     run of equal values is stepped through with integer division.
     """
     key = list(key)
-    t = F.lit(threshold).cast("bigint")
+    integral = isinstance(df.schema[value].dataType, T.IntegralType)
+    num = "bigint" if integral else "double"
+    t = F.lit(threshold).cast(num)
     if threshold <= 0:
         # The first reading already reaches a non-positive threshold.
         firsts = df.select(*key).distinct()
@@ -39,7 +44,7 @@ def threshold_crossing(
 
     by_value = df.groupBy(*key, order, value).agg(F.count(F.lit(1)).alias("n"))
     by_order = by_value.groupBy(*key, order).agg(
-        F.sum(F.col(value).cast("bigint") * F.col("n")).alias("total"),
+        F.sum(F.col(value).cast(num) * F.col("n")).alias("total"),
         F.sum("n").alias("rows"),
     )
     before = Window.partitionBy(*key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -58,13 +63,17 @@ def threshold_crossing(
     cand = by_value.join(crossing, [*key, order])
     cand = cand.select(
         *key,
-        F.col(value).cast("bigint").alias("v"),
+        F.col(value).cast(num).alias("v"),
         "n",
-        (F.col("sum_before") + F.coalesce(F.sum(F.col(value).cast("bigint") * F.col("n")).over(within), F.lit(0))).alias("acc"),
+        (F.col("sum_before") + F.coalesce(F.sum(F.col(value).cast(num) * F.col("n")).over(within), F.lit(0))).alias("acc"),
         (F.col("rows_before") + F.coalesce(F.sum("n").over(within), F.lit(0))).alias("pos"),
     )
     hit = cand.where((F.col("acc") < t) & (F.col("acc") + F.col("v") * F.col("n") >= t))
     # Within a run of n equal values v, the m-th reaches the threshold where
     # m = ceil((threshold - acc) / v); v > 0 here because the run crosses.
-    steps = F.col("pos") + F.expr(f"({threshold} - acc + v - 1) div v")
+    if integral:
+        m = F.expr(f"({int(threshold)} - acc + v - 1) div v")
+    else:
+        m = F.least(F.col("n"), F.greatest(F.lit(1), F.ceil((t - F.col("acc")) / F.col("v"))))
+    steps = F.col("pos") + m
     return hit.agg(F.count(F.lit(1)).alias("trials"), F.avg(steps).alias("mean_steps"))

@@ -360,3 +360,25 @@ def test_bfs_writes_round_snapshots(spark, scratch):
     graph.bfs_distances(e, 1, snapshot_dir=scratch)
     assert spark.read.json(f"{scratch}/iter-1").count() == 2
     assert spark.read.json(f"{scratch}/iter-2").count() == 3
+
+
+def test_threshold_crossing_on_uniform_draws_estimates_e(spark):
+    # Hashed uniform draws in [0, 1), 20 per trial, made up for the test.
+    draws = spark.range(20000).select(
+        (F.col("id") % 1000).alias("trial"),
+        (F.col("id") / 1000).cast("int").alias("step"),
+        (F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(42), F.col("id"))), 1, 8), 16, 10).cast("double") / 2**32).alias("u"),
+    )
+    got = threshold_crossing(draws, ["trial"], "step", "u", 1.0).collect()[0]
+    rows = sorted((r.trial, r.step, r.u) for r in draws.collect())
+    steps = []
+    for trial in range(1000):
+        total = 0.0
+        for pos, (_, _, u) in enumerate([r for r in rows if r[0] == trial], 1):
+            total += u
+            if total >= 1.0:
+                steps.append(pos)
+                break
+    assert got.trials == len(steps)
+    assert got.mean_steps == pytest.approx(sum(steps) / len(steps), rel=1e-12)
+    assert 2.5 < got.mean_steps < 2.95

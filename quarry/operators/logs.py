@@ -96,7 +96,7 @@ def correlation(by_host: DataFrame) -> DataFrame:
     r = (n*Sxy - Sx*Sy) / (sqrt(n*Sx2 - Sx^2) * sqrt(n*Sy2 - Sy^2)), with the
     sums and the three differences exact in DECIMAL(38,0), so the result does
     not depend on row order or partitioning: the same lines give the same r
-    from raw text or from the stored table.  Should a product overflow 38
+    from raw text or from the stored table.  Should a sum overflow 38
     digits, the stable central-moment form (covariance over standard
     deviations) is used instead.  Zero variance or fewer than two hosts give
     null, not a division error; r is clamped to [-1, 1] against rounding."""

@@ -9,6 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.sources.schemas import ORDER_COLUMNS
+from quarry.workspace import shared_dir
+
+# Largest number of changed order keys sent to every worker; a change feed is
+# normally a small fraction of the orders.  Beyond it the jobs use shuffle joins.
+MAX_BROADCAST_CHANGES = 2_000_000
+# Largest number of order lines of a report's listed keys sent to every
+# worker, so the part catalog is joined where it is read.
+MAX_BROADCAST_REPORT_LINES = 2_000_000
 
 
 def _keys(keys: Iterable[int]) -> list[int]:
@@ -18,7 +26,8 @@ def _keys(keys: Iterable[int]) -> list[int]:
 def part_names(order_lines: DataFrame, part_catalog: DataFrame) -> DataFrame:
     """(orderkey, part_names): distinct names of each order's catalogued parts,
     exact text, sorted in code-point order.  Lines of unknown parts drop out
-    in the inner join; collect_set is combined per task before the shuffle."""
+    in the inner join; collect_set is combined per task before the shuffle.
+    ``order_lines`` may carry a broadcast hint, which the join keeps."""
     lines = order_lines.select("orderkey", "partkey")
     parts = part_catalog.select("partkey", "name")
     named = lines.join(parts, "partkey")
@@ -42,15 +51,26 @@ def _report(df: DataFrame) -> DataFrame:
     )
 
 
+def listed_lines(order_lines: DataFrame, keys: Iterable[int]) -> DataFrame:
+    """(orderkey, partkey) of the lines of the listed orders; the IN filter
+    reaches the Parquet scan."""
+    return order_lines.where(F.col("orderkey").isin(_keys(keys))).select("orderkey", "partkey")
+
+
 def order_parts_report(
     order_headers: DataFrame, order_lines: DataFrame, part_catalog: DataFrame, keys: Iterable[int]
 ) -> DataFrame:
     """(orderkey, totalprice, part_names, line) for the listed keys.  The key
     list is applied to both orders and lines before the joins, so it reaches
-    both Parquet scans as a pushed IN filter."""
+    both Parquet scans as a pushed IN filter.  The few matching lines are
+    materialized once and, within a checked bound, broadcast, so the part
+    catalog is read in place rather than shuffled."""
     wanted = _keys(keys)
     headers = order_headers.where(F.col("orderkey").isin(wanted)).select("orderkey", "totalprice")
-    lines = order_lines.where(F.col("orderkey").isin(wanted))
+    shared_dir(order_lines.sparkSession)
+    lines = listed_lines(order_lines, wanted).checkpoint(eager=True)
+    if lines.count() <= MAX_BROADCAST_REPORT_LINES:
+        lines = F.broadcast(lines)
     return _report(headers.join(part_names(lines, part_catalog), "orderkey"))
 
 
@@ -76,27 +96,45 @@ def latest_changes(order_changes: DataFrame) -> DataFrame:
     return order_changes.groupBy("orderkey").agg(last).select("orderkey", "c.op", *[f"c.{c}" for c in cols])
 
 
-def order_upsert(base: DataFrame, order_changes: DataFrame) -> DataFrame:
+def _changed(order_changes: DataFrame, max_broadcast: int) -> tuple[DataFrame, DataFrame]:
+    """The latest change per key, materialized once in the shared checkpoint
+    folder, and its key column, marked for broadcast when the number of
+    changed keys is within ``max_broadcast``.  Joining the large tables
+    against broadcast keys reads them in place instead of shuffling them."""
+    shared_dir(order_changes.sparkSession)
+    latest = latest_changes(order_changes).checkpoint(eager=True)
+    keys = latest.select("orderkey")
+    if latest.count() <= max_broadcast:
+        keys = F.broadcast(keys)
+    return latest, keys
+
+
+def order_upsert(base: DataFrame, order_changes: DataFrame, max_broadcast: int = MAX_BROADCAST_CHANGES) -> DataFrame:
     """Apply the change feed: the latest change per key wins, 'U' replaces or
-    adds the order and 'D' removes it; untouched keys keep their base row."""
-    latest = latest_changes(order_changes)
-    kept = base.select(*ORDER_COLUMNS).join(latest.select("orderkey"), "orderkey", "left_anti")
+    adds the order and 'D' removes it; untouched keys keep their base row.
+    The base table is not shuffled while the changed keys fit a broadcast."""
+    latest, keys = _changed(order_changes, max_broadcast)
+    kept = base.select(*ORDER_COLUMNS).join(keys, "orderkey", "left_anti")
     upserts = latest.where(F.col("op") == "U").select(*ORDER_COLUMNS)
     return kept.unionByName(upserts)
 
 
 def denormalized_refresh(
-    orders_parts: DataFrame, order_changes: DataFrame, order_lines: DataFrame, part_catalog: DataFrame
+    orders_parts: DataFrame,
+    order_changes: DataFrame,
+    order_lines: DataFrame,
+    part_catalog: DataFrame,
+    max_broadcast: int = MAX_BROADCAST_CHANGES,
 ) -> DataFrame:
     """Bring a stored orders-with-part-names table up to date: rows of changed
     keys are dropped, and upserted orders are re-joined with the part names of
-    their own lines only (a semi-join on the changed keys limits the line scan
-    to them).  Equals orders_denormalize over order_upsert."""
-    latest = latest_changes(order_changes)
-    kept = orders_parts.select(*ORDER_COLUMNS, "part_names").join(
-        latest.select("orderkey"), "orderkey", "left_anti"
-    )
+    their own lines only.  While the changed keys fit a broadcast, neither
+    the stored table nor the order lines are shuffled: both are filtered
+    against the broadcast keys where they are read.  Equals
+    orders_denormalize over order_upsert."""
+    latest, keys = _changed(order_changes, max_broadcast)
+    kept = orders_parts.select(*ORDER_COLUMNS, "part_names").join(keys, "orderkey", "left_anti")
     upserts = latest.where(F.col("op") == "U").select(*ORDER_COLUMNS)
-    lines = order_lines.join(upserts.select("orderkey"), "orderkey", "left_semi")
+    lines = order_lines.join(keys, "orderkey", "left_semi")
     fresh = upserts.join(part_names(lines, part_catalog), "orderkey")
     return kept.unionByName(fresh)

@@ -17,11 +17,15 @@ def optimized(df) -> str:
 
 
 def test_order_report_pushes_key_list_into_both_scans(spark, sf001):
+    from quarry.operators import orders as order_ops
+    from quarry.sources import tables
+
     p = plan(orders.order_parts_report(spark, sf001))
-    scans = [line for line in p.splitlines() if "FileScan parquet" in line]
-    headers = [s for s in scans if "order_headers" in s][0]
-    lines = [s for s in scans if "order_lines" in s][0]
-    assert "In(orderkey" in headers and "In(orderkey" in lines
+    headers = [s for s in p.splitlines() if "FileScan parquet" in s and "order_headers" in s][0]
+    assert "In(orderkey" in headers
+    q = plan(order_ops.listed_lines(tables.load(spark, sf001, "order_lines"), orders.REPORT_KEYS))
+    lines = [s for s in q.splitlines() if "FileScan parquet" in s and "order_lines" in s][0]
+    assert "In(orderkey" in lines
 
 
 def test_lookup_pushes_keys_into_stored_table_scan(spark, sf001):
@@ -106,3 +110,42 @@ def test_search_rounds_shuffle_only_the_frontier(spark, sf001):
         edges.unpersist()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_refresh_reads_large_tables_in_place(spark, sf001):
+    from quarry.operators import orders as order_ops
+    from quarry.sources import tables
+
+    def t(name):
+        return tables.load(spark, sf001, name)
+
+    stored = t("order_headers")
+    p = plan(order_ops.order_upsert(stored, t("order_changes")))
+    assert "BroadcastHashJoin" in p and "LeftAnti" in p
+    assert "Exchange hashpartitioning(orderkey" not in p
+    refreshed = order_ops.denormalized_refresh(
+        order_ops.orders_denormalize(t("order_headers"), t("order_lines"), t("part_catalog")),
+        t("order_changes"),
+        t("order_lines"),
+        t("part_catalog"),
+    )
+    assert "LeftSemi" in plan(refreshed) and "BroadcastHashJoin" in plan(refreshed)
+
+
+def test_upsert_falls_back_to_shuffle_beyond_the_bound(spark, sf001):
+    from quarry.operators import orders as order_ops
+    from quarry.sources import tables
+
+    df = order_ops.order_upsert(tables.load(spark, sf001, "order_headers"), tables.load(spark, sf001, "order_changes"), 0)
+    assert "ResolvedHint (strategy=broadcast)" not in optimized(df)
+
+
+def test_order_report_reads_the_catalog_in_place(spark, sf001):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(orders.order_parts_report(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin [partkey" in p
+    assert "Exchange hashpartitioning(partkey" not in p

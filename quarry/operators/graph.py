@@ -93,8 +93,10 @@ def _bfs_rounds(spark, e: DataFrame, start: int, max_hops: int, snapshot_dir: st
         if new.isEmpty():
             break
         levels.append(new.withColumn("distance", F.lit(hop)))
-        frontier = new.select("node").distinct().checkpoint(eager=True)
-        visited = visited.unionByName(frontier)
+        # Both derive from the checkpointed round, so their lineage stays one
+        # step long; an anti-join needs no distinct keys on its right side.
+        frontier = new.select("node").distinct()
+        visited = visited.unionByName(new.select("node"))
         if snapshot_dir:
             _union(levels).write.mode("overwrite").json(f"{snapshot_dir}/iter-{hop}")
     return _union(levels)

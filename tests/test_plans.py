@@ -149,3 +149,28 @@ def test_order_report_reads_the_catalog_in_place(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "BroadcastHashJoin [partkey" in p
     assert "Exchange hashpartitioning(partkey" not in p
+
+
+def test_sorted_output_spreads_a_hot_key_over_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.sources.sinks import ordered
+
+    # A third of the rows share one key.
+    df = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 997).cast("string"))).alias("k"),
+        F.col("id"),
+    )
+    # Adaptive execution would merge these small partitions into one; turn
+    # that off to see how the range partitioner splits the rows.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = ordered(df, ["k"]).rdd.glom().map(len).collect()
+        plain = df.orderBy("k").rdd.glom().map(len).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(sizes) == 30000
+    assert max(plain) >= 10000
+    assert max(sizes) < 10000
+    keys = [r.k for r in ordered(df, ["k"]).select("k").collect()]
+    assert keys == sorted(keys)

@@ -19,18 +19,22 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adjacency_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(src, dst): one row per target of every adjacency line."""
     return _edges(spark, data_dir)
 
 
 def bfs_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(node, source, distance): fewest hops from node 1 within six hops, with every shortest-path predecessor."""
     return ops.bfs_distances(_edges(spark, data_dir), START_NODE, MAX_HOPS)
 
 
 def reachable_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(distance, nodes): how many nodes lie at each hop distance from node 1."""
     return ops.reachable_by_distance(bfs_distances(spark, data_dir))
 
 
 def shortest_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(step, node): the smallest shortest path from node 1 to node 2 within six hops."""
     return ops.shortest_path(_edges(spark, data_dir), START_NODE, DEST_NODE, MAX_HOPS)
 
 

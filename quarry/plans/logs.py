@@ -43,18 +43,22 @@ def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(file_name, line): the lines the ingest rejects, kept apart with their source file."""
     return ops.log_rejects(_lines(spark, data_dir))
 
 
 def log_bytes_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(total_bytes): bytes served over every accepted log line."""
     return ops.bytes_total(ops.accepted_lines(_lines(spark, data_dir)))
 
 
 def log_bytes_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(host, requests, total_bytes): requests and bytes per client host."""
     return ops.bytes_by_host(ops.accepted_lines(_lines(spark, data_dir)))
 
 
 def log_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(n, x, x2, y, y2, xy): exact sums over hosts behind the requests-versus-bytes correlation."""
     return ops.moments(ops.bytes_by_host(ops.accepted_lines(_lines(spark, data_dir))))
 
 
@@ -69,6 +73,7 @@ def log_correlation_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_daily_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(day, requests, hosts, total_bytes) per calendar day of the logged wall-clock time."""
     return ops.daily_requests(ops.parse_log_lines(_lines(spark, data_dir)))
 
 

@@ -28,6 +28,7 @@ def store_orders_parts(orders_parts: DataFrame, path: str, fmt: str = "parquet",
 
 
 def order_parts_report(spark: SparkSession, data_dir: str, keys: Iterable[int] = REPORT_KEYS) -> DataFrame:
+    """(orderkey, totalprice, part_names, line): the printable report of the listed orders with their part names."""
     return ops.order_parts_report(
         _t(spark, data_dir, "order_headers"), _t(spark, data_dir, "order_lines"), _t(spark, data_dir, "part_catalog"), keys
     )

@@ -17,26 +17,32 @@ def _pagecounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_max_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(hour, views): the largest view count of an English page per hour, main and special pages left out."""
     return ops.hourly_max_views(_pagecounts(spark, data_dir))
 
 
 def hourly_top_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(hour, title, views): the single most viewed English page per hour; ties go to the smallest title."""
     return ops.hourly_top_page(_pagecounts(spark, data_dir))
 
 
 def hourly_top_pages_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(hour, title, views): every English page tied for the most views in its hour."""
     return ops.hourly_top_pages_with_ties(_pagecounts(spark, data_dir))
 
 
 def hourly_top_pages_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(hour, title, views, rank): English pages ranked in the top 10 of their hour, ties kept."""
     return ops.hourly_top_pages_k(_pagecounts(spark, data_dir), TOP_K)
 
 
 def hourly_language_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(hour, language, pages, views, bytes): rows and summed views and bytes per hour and project, every page included."""
     return ops.hourly_language_views(_pagecounts(spark, data_dir))
 
 
 def page_total_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(language, title, hours, views): hours with a row and total views per page, most viewed first."""
     return ops.page_total_views(_pagecounts(spark, data_dir))
 
 

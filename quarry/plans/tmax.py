@@ -16,10 +16,12 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tmax_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows with location, day of year, tmax and the previous calendar day's tmax."""
     return ml.features(_daily(spark, data_dir))
 
 
 def tmax_features_basic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows with location, day of year and tmax, one per station-day."""
     return ml.features_basic(_daily(spark, data_dir))
 
 
@@ -32,6 +34,7 @@ def _fit_saved(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
 
 
 def tmax_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(model, n_train, n_validation, rmse, r2) of the boosted-tree temperature model, saved in the shared folder."""
     return _fit_saved(spark, data_dir)[1]
 
 
@@ -56,12 +59,14 @@ def tmax_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tmax_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(feature, importance): split-gain share of each feature in the boosted-tree temperature model."""
     path, _ = _fit_saved(spark, data_dir)
     pairs = ml.feature_importance(PipelineModel.load(path), ml.WITH_YESTERDAY)
     return spark.createDataFrame(pairs, "feature string, importance double")
 
 
 def tmax_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(station, date, prediction): tomorrow's maximum per station from a saved model."""
     path, _ = _fit_saved(spark, data_dir)
     return ml.forecast(PipelineModel.load(path), _daily(spark, data_dir))
 

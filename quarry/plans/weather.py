@@ -19,22 +19,27 @@ def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(station, date, tmax): unflagged daily maxima of stations starting with 'CA', in degrees."""
     return ops.weather_etl(_observations(spark, data_dir), STATION_PREFIX)
 
 
 def station_day_temp_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(station, date, tmax, tmin, range): every unflagged maximum paired with every unflagged minimum of its station-day."""
     return ops.station_day_ranges(_observations(spark, data_dir))
 
 
 def daily_max_temp_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(date, station, range): per date, the station-day pairs with the largest temperature range."""
     return ops.daily_max_range(_observations(spark, data_dir))
 
 
 def daily_max_temp_range_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """daily_max_temp_range written as SQL over a named view; the same rows."""
     return ops.daily_max_range_sql(spark, _observations(spark, data_dir))
 
 
 def precipitation_threshold_crossing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(trials, mean_steps): readings each station needs for its running precipitation to reach 100 mm."""
     return ops.precipitation_threshold_crossing(_observations(spark, data_dir), PRECIPITATION_THRESHOLD)
 
 

@@ -39,6 +39,7 @@ def wall_clock(text: Column) -> Column:
     def part(start: int, length: int) -> Column:
         return F.substring(text, start, length).try_cast("int")
 
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.substring(text, 4, 3)).cast("int")
+    # Month names match in any letter case, as in common date parsers.
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.initcap(F.substring(text, 4, 3))).cast("int")
     valid = text.rlike(LOG_TIME_PATTERN) & (month > 0) & (part(19, 2) < 60)
     return F.when(valid, F.try_make_timestamp_ntz(part(8, 4), month, part(1, 2), part(13, 2), part(16, 2), part(19, 2)))

@@ -234,21 +234,25 @@ def test_log_parsing(spark):
             ("f1", 'h2 - - [01/Aug/1995:00:00:02 -0400] "GET /b HTTP/1.0" 200 -'),
             ("f2", 'h3 - - [01/Aug/1995:00:00:03 -0400] "GET /c" 200 10'),
             ("f2", 'h4 - - [32/Aug/1995:10:11:12 +0530] "POST /d HTTP/1.1" 404 7'),
+            ("f3", 'h5 - - [02/AUG/1995:00:00:00 +0000] "GET /e HTTP/1.0" 200 1'),
+            ("f3", 'h6 - - [02/Xyz/1995:00:00:00 +0000] "GET /e HTTP/1.0" 200 1'),
             ("f2", ""),
             ("f2", "\x01\x02garbage"),
         ],
         "file_name string, line string",
     )
     parsed = logs.log_ingest(lines).collect()
-    assert len(parsed) == 3
-    assert len({r.id for r in parsed}) == 3
+    assert len(parsed) == 5
+    assert len({r.id for r in parsed}) == 5
+    assert [r.datetime for r in parsed if r.host == "h5"] == [dt.datetime(1995, 8, 2)]
+    assert [r.datetime for r in parsed if r.host == "h6"] == [None]
     first = [r for r in parsed if r.host == "h1"][0]
     assert first.datetime == dt.datetime(1995, 8, 1, 0, 0, 1) and first.path == "/a.html" and first.bytes == 1839
     assert [r.datetime for r in parsed if r.host == "h4"] == [None]
     rejects = logs.log_rejects(lines).collect()
     assert len(rejects) == 4 and {r.file_name for r in rejects} == {"f1", "f2"}
     days = {r.day: (r.requests, r.hosts, r.total_bytes) for r in logs.daily_requests(logs.parse_log_lines(lines)).collect()}
-    assert days == {dt.date(1995, 8, 1): (2, 1, 3678), None: (1, 1, 7)}
+    assert days == {dt.date(1995, 8, 1): (2, 1, 3678), dt.date(1995, 8, 2): (1, 1, 1), None: (2, 2, 8)}
 
 
 def test_log_time_is_wall_clock_in_any_session_zone(spark):

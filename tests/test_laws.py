@@ -63,3 +63,41 @@ def test_label_index_is_contiguous(spark, sf001):
 
 def test_relative_score_variants_equal(spark, sf001):
     assert _rows(comments.relative_score(spark, sf001)) == _rows(comments.relative_score_broadcast(spark, sf001))
+
+
+def test_log_parse_equals_a_python_parse_of_every_line(spark, sf001):
+    import datetime as dt
+    import re
+
+    from quarry.functions.logs import LOG_PATTERN
+
+    pattern = re.compile(LOG_PATTERN, re.ASCII)
+    expected = Counter()
+    for r in tables.load(spark, sf001, "log_lines").select("line").collect():
+        m = pattern.match(r.line)
+        if not m or r.line.endswith("\n"):
+            continue
+        try:
+            when = dt.datetime.strptime(m.group(2), "%d/%b/%Y:%H:%M:%S")
+        except ValueError:
+            when = None
+        expected[(m.group(1), when, m.group(3), int(m.group(4)))] += 1
+    got = _rows(log_ops.parse_log_lines(tables.load(spark, sf001, "log_lines")))
+    assert got == expected
+
+
+def test_word_counts_equal_a_python_tokenizer(spark, sf001):
+    import re
+    import string
+
+    from quarry.operators.text import word_count
+
+    separators = re.compile("[%s\\s]+" % re.escape(string.punctuation))
+    for table, column in (("comments", "body"), ("documents", "text")):
+        df = tables.load(spark, sf001, table).select(column)
+        expected = Counter()
+        for r in df.collect():
+            if r[0] is not None:
+                expected.update(w for w in separators.split(r[0].lower()) if w)
+        got = {r.word: r["count"] for r in word_count(df, column).collect()}
+        assert got == dict(expected), table

@@ -75,3 +75,16 @@ def test_incremental_ingest_resumes_without_loss_or_repeats(spark, scratch):
     batch = sorted(tuple(r) for r in log_ops.parse_log_lines(lines).collect())
     stream = sorted(tuple(r) for r in again.drop("id").collect())
     assert stream == batch
+
+
+def test_command_line_streams(spark, scratch):
+    from quarry.__main__ import main
+
+    src = f"{scratch}/points"
+    _messages(spark, src, [(0, 0, "0 1"), (0, 1, "1 3"), (0, 2, "2 5")])
+    main(["stream-regression", f"{scratch}/cp", f"{scratch}/line", "--folder", src])
+    got = spark.read.parquet(f"{scratch}/line").collect()[0]
+    assert got.slope == pytest.approx(2.0) and got.intercept == pytest.approx(1.0)
+    _log_file(f"{scratch}/logs", "a.log.gz", [LINE.format(1), "junk"])
+    main(["log-ingest-stream", f"{scratch}/logs", f"{scratch}/table", f"{scratch}/cp2"])
+    assert spark.read.parquet(f"{scratch}/table").count() == 1

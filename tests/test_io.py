@@ -204,3 +204,15 @@ def test_model_jobs_from_csv(spark, sf001, scratch):
     assert spark.read.csv(f"{scratch}/fc").count() == stations
     e = tmax.run_tmax_evaluate(spark, f"{scratch}/tmodel", f"{scratch}/daily").collect()[0]
     assert e.n > 0 and e.r2 > 0
+
+
+def test_stored_tables_pass_format_and_options_to_the_data_source(spark, sf001, scratch):
+    from quarry.operators import logs as log_ops
+
+    parsed = log_ops.log_ingest(tables.load(spark, sf001, "log_lines"))
+    logs.store_log_table(parsed, f"{scratch}/orc", fmt="orc", compression="zlib")
+    back = logs.read_log_table(spark, f"{scratch}/orc", fmt="orc")
+    assert back.count() == log_ops.parse_log_lines(tables.load(spark, sf001, "log_lines")).count()
+    assert glob.glob(f"{scratch}/orc/*.zlib.orc")
+    r = logs.run_log_correlation_stored(spark, f"{scratch}/orc", fmt="orc").collect()[0]
+    assert r.r == logs.log_correlation(spark, sf001).collect()[0].r

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.tables import changed_keys, keyed_upsert, latest_per_key
 from quarry.sources.schemas import ORDER_COLUMNS
 from quarry.workspace import shared_dir
 
@@ -91,32 +92,18 @@ def order_lookup(orders_parts: DataFrame, keys: Iterable[int]) -> DataFrame:
 def latest_changes(order_changes: DataFrame) -> DataFrame:
     """(orderkey, op, nine order columns) of each key's change with the largest
     change_seq.  Redelivered copies share a change_seq and are identical."""
-    cols = [c for c in ORDER_COLUMNS if c != "orderkey"]
-    last = F.max(F.struct("change_seq", "op", *cols)).alias("c")
-    return order_changes.groupBy("orderkey").agg(last).select("orderkey", "c.op", *[f"c.{c}" for c in cols])
-
-
-def _changed(order_changes: DataFrame, max_broadcast: int) -> tuple[DataFrame, DataFrame]:
-    """The latest change per key, materialized once in the shared checkpoint
-    folder, and its key column, marked for broadcast when the number of
-    changed keys is within ``max_broadcast``.  Joining the large tables
-    against broadcast keys reads them in place instead of shuffling them."""
-    shared_dir(order_changes.sparkSession)
-    latest = latest_changes(order_changes).checkpoint(eager=True)
-    keys = latest.select("orderkey")
-    if latest.count() <= max_broadcast:
-        keys = F.broadcast(keys)
-    return latest, keys
+    return latest_per_key(order_changes, ["orderkey"], "change_seq", [*ORDER_COLUMNS, "op"]).select(
+        "orderkey", "op", *[c for c in ORDER_COLUMNS if c != "orderkey"]
+    )
 
 
 def order_upsert(base: DataFrame, order_changes: DataFrame, max_broadcast: int = MAX_BROADCAST_CHANGES) -> DataFrame:
     """Apply the change feed: the latest change per key wins, 'U' replaces or
     adds the order and 'D' removes it; untouched keys keep their base row.
     The base table is not shuffled while the changed keys fit a broadcast."""
-    latest, keys = _changed(order_changes, max_broadcast)
-    kept = base.select(*ORDER_COLUMNS).join(keys, "orderkey", "left_anti")
-    upserts = latest.where(F.col("op") == "U").select(*ORDER_COLUMNS)
-    return kept.unionByName(upserts)
+    return keyed_upsert(
+        base.select(*ORDER_COLUMNS), order_changes, ["orderkey"], "change_seq", op="op", max_broadcast=max_broadcast
+    )
 
 
 def denormalized_refresh(
@@ -132,7 +119,7 @@ def denormalized_refresh(
     the stored table nor the order lines are shuffled: both are filtered
     against the broadcast keys where they are read.  Equals
     orders_denormalize over order_upsert."""
-    latest, keys = _changed(order_changes, max_broadcast)
+    latest, keys = changed_keys(latest_changes(order_changes), ["orderkey"], max_broadcast)
     kept = orders_parts.select(*ORDER_COLUMNS, "part_names").join(keys, "orderkey", "left_anti")
     upserts = latest.where(F.col("op") == "U").select(*ORDER_COLUMNS)
     lines = order_lines.join(keys, "orderkey", "left_semi")

@@ -386,3 +386,15 @@ def test_threshold_crossing_on_uniform_draws_estimates_e(spark):
     assert got.trials == len(steps)
     assert got.mean_steps == pytest.approx(sum(steps) / len(steps), rel=1e-12)
     assert 2.5 < got.mean_steps < 2.95
+
+
+def test_keyed_upsert_with_composite_key_and_no_op_column(spark):
+    from quarry.operators.tables import keyed_upsert
+
+    base = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", 1, "z")], "k1 string, k2 int, v string")
+    changes = spark.createDataFrame(
+        [("a", 2, "y2", 5), ("a", 2, "y1", 3), ("c", 1, "w", 1)], "k1 string, k2 int, v string, ver int"
+    )
+    for bound in (0, 10):
+        got = sorted(tuple(r) for r in keyed_upsert(base, changes, ["k1", "k2"], "ver", max_broadcast=bound).collect())
+        assert got == [("a", 1, "x"), ("a", 2, "y2"), ("b", 1, "z"), ("c", 1, "w")]

@@ -33,7 +33,8 @@ def _parser() -> argparse.ArgumentParser:
     job("hourly-max-views", "largest hourly view count", "input", "output")
     job("hourly-top-page", "most viewed page per hour", "input", "output")
     job("hourly-top-pages-with-ties", "every page tied for most views per hour", "input", "output")
-    job("weather-etl", "unflagged daily maxima of matching stations", "input", "output").add_argument("--prefix", default="CA")
+    etl = job("weather-etl", "unflagged daily maxima of matching stations", "input", "output")
+    etl.add_argument("--prefix", default="CA")
     job("daily-max-range", "stations with the day's largest temperature range", "input", "output").add_argument(
         "--sql", action="store_true"
     )

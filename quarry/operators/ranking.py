@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_with_ties(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int = 1, rank_col: str | None = None) -> DataFrame:
+def top_with_ties(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int = 1, rank_col: str | None = None
+) -> DataFrame:
     """Rows whose rank in their group is at most ``k`` (ties all kept)."""
     w = Window.partitionBy(*group).orderBy(*order)
     ranked = df.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") <= k)

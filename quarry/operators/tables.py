@@ -30,7 +30,9 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str], version: str, column
     return changes.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_c.{c}").alias(c) for c in rest])
 
 
-def changed_keys(latest: DataFrame, keys: Sequence[str], max_broadcast: int = MAX_BROADCAST_KEYS) -> tuple[DataFrame, DataFrame]:
+def changed_keys(
+    latest: DataFrame, keys: Sequence[str], max_broadcast: int = MAX_BROADCAST_KEYS
+) -> tuple[DataFrame, DataFrame]:
     """``latest`` materialized in the shared checkpoint folder, and its key
     columns, marked for broadcast when there are at most ``max_broadcast`` of
     them, so large tables are filtered against the keys where they are read."""

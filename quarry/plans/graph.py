@@ -110,4 +110,5 @@ def run_shortest_path(
     """Adjacency text in; the path as 'step node' text lines out."""
     edges = ops.adjacency_edges(readers.read_text_lines(spark, adjacency_path), "value")
     path = ops.shortest_path(edges, start, dest, max_hops)
-    sinks.write_text_lines(path, F.concat_ws(" ", F.col("step").cast("string"), F.col("node").cast("string")), out_path, order_by=["step"])
+    line = F.concat_ws(" ", F.col("step").cast("string"), F.col("node").cast("string"))
+    sinks.write_text_lines(path, line, out_path, order_by=["step"])

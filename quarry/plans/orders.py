@@ -129,7 +129,10 @@ def run_order_report(
     """Stored orders, lines and parts in (any table format Spark reads; Parquet
     by default); the report lines for ``keys`` out as text sorted by orderkey."""
     report = ops.order_parts_report(
-        readers.read_table(spark, orders_path), readers.read_table(spark, lines_path), readers.read_table(spark, parts_path), keys
+        readers.read_table(spark, orders_path),
+        readers.read_table(spark, lines_path),
+        readers.read_table(spark, parts_path),
+        keys,
     )
     sinks.write_text_lines(report, "line", out_path, order_by=["orderkey"])
 
@@ -148,7 +151,13 @@ def _new_snapshot(out_path: str, *inputs: str) -> None:
 
 
 def run_orders_denormalize(
-    spark: SparkSession, orders_path: str, lines_path: str, parts_path: str, out_path: str, fmt: str = "parquet", **options: str
+    spark: SparkSession,
+    orders_path: str,
+    lines_path: str,
+    parts_path: str,
+    out_path: str,
+    fmt: str = "parquet",
+    **options: str,
 ) -> None:
     """Stored orders, lines and parts in; the orders-with-part-names table out,
     keyed by orderkey, replacing earlier contents."""

@@ -3,6 +3,7 @@ rows to one task."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -16,9 +17,9 @@ def threshold_crossing(
     """(trials, mean_steps) over keys whose running sum of ``value`` reaches
     ``threshold``.
 
-    Rows of a key are taken in ``order`` and then by ascending ``value``;
-    steps is the 1-based position of the first row where the running sum is
-    >= threshold.  Values must be non-negative, so the running sum never
+    Rows of a key are taken in ``order`` and then by ascending ``value``
+    (rows with a null value are ignored); steps is the 1-based position of
+    the first row where the running sum is >= threshold.  Values must be non-negative, so the running sum never
     falls.  Integer values are summed exactly; fractional values (uniform
     draws in [0, 1) with threshold 1 give a mean of about e) are summed in
     double precision.
@@ -33,7 +34,11 @@ def threshold_crossing(
     key = list(key)
     integral = isinstance(df.schema[value].dataType, T.IntegralType)
     num = "bigint" if integral else "double"
+    if integral:
+        # An integer running sum reaches a fractional threshold at its ceiling.
+        threshold = math.ceil(threshold)
     t = F.lit(threshold).cast(num)
+    df = df.where(F.col(value).isNotNull())
     if threshold <= 0:
         # The first reading already reaches a non-positive threshold.
         firsts = df.select(*key).distinct()

@@ -195,6 +195,9 @@ def test_threshold_crossing_example(spark):
     assert (none.trials, none.mean_steps) == (0, None)
     first = threshold_crossing(df, ["k"], "o", "v", 0).collect()[0]
     assert (first.trials, first.mean_steps) == (3, 1.0)
+    # 9.5 on integer readings is reached where the sum reaches 10.
+    half = threshold_crossing(df, ["k"], "o", "v", 9.5).collect()[0]
+    assert (half.trials, half.mean_steps) == (2, 2.5)
 
 
 def test_threshold_crossing_equals_brute_force_on_skewed_random_rows(spark):

@@ -38,9 +38,10 @@ def adjacency_edges(lines: DataFrame, column: str = "line") -> DataFrame:
     return edges.where(F.col("dst").isNotNull())
 
 
-def _prepared_edges(edges: DataFrame) -> DataFrame:
-    """Distinct (src, dst), hash-partitioned on src into the session's shuffle
-    partition count, sorted on src within each partition and cached.
+def _prepared_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Distinct (src, dst), hash-partitioned on src into ``partitions`` (by
+    default the session's shuffle partition count), sorted on src within each
+    partition and cached.
 
     A cached plan keeps that partitioning and order, so every round's join
     with the frontier shuffles only the frontier and reads the edges in
@@ -49,7 +50,7 @@ def _prepared_edges(edges: DataFrame) -> DataFrame:
     partitions, which would drop the partitioning.  Lost cache blocks are
     recomputed from the edges' own lineage."""
     shared_dir(edges.sparkSession)
-    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     e = (
         edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint"))
         .repartition(n, "src")
@@ -62,14 +63,19 @@ def _prepared_edges(edges: DataFrame) -> DataFrame:
 
 
 def bfs_distances(
-    edges: DataFrame, start: int, max_hops: int = 6, snapshot_dir: str | None = None
+    edges: DataFrame,
+    start: int,
+    max_hops: int = 6,
+    snapshot_dir: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """(node, source, distance): each node within ``max_hops`` of ``start`` with
     every predecessor on a shortest path; the start has one row with a null
     source.  With ``snapshot_dir`` the known nodes are written after each round
-    to ``<snapshot_dir>/iter-<round>``."""
+    to ``<snapshot_dir>/iter-<round>``.  ``partitions`` sizes the cached edge
+    set (default: the session's shuffle partition count)."""
     spark = edges.sparkSession
-    e = _prepared_edges(edges)
+    e = _prepared_edges(edges, partitions)
     try:
         return _bfs_rounds(spark, e, start, max_hops, snapshot_dir)
     finally:
@@ -117,14 +123,17 @@ def reachable_by_distance(distances: DataFrame) -> DataFrame:
 PATH_SCHEMA = T.StructType([T.StructField("step", T.IntegerType()), T.StructField("node", T.LongType())])
 
 
-def shortest_path(edges: DataFrame, start: int, dest: int, max_hops: int = 6) -> DataFrame:
+def shortest_path(
+    edges: DataFrame, start: int, dest: int, max_hops: int = 6, partitions: int | None = None
+) -> DataFrame:
     """(step, node) of a shortest path from ``start`` to ``dest`` within
     ``max_hops``; among several, the one whose node sequence is smallest.
 
     Each reached node carries the smallest path to it: all paths to nodes of
     one round have equal length, so min(path to predecessor) + [node] is the
     lexicographically smallest path to the node.  The search stops in the
-    round that reaches ``dest``; no rows when it is not reached."""
+    round that reaches ``dest``; no rows when it is not reached.  ``partitions``
+    sizes the cached edge set as in bfs_distances."""
     spark = edges.sparkSession
     start_row = spark.range(1).select(
         F.lit(start).cast("bigint").alias("node"), F.array(F.lit(start).cast("bigint")).alias("path")
@@ -133,7 +142,7 @@ def shortest_path(edges: DataFrame, start: int, dest: int, max_hops: int = 6) ->
     if start == dest:
         found = start_row
     else:
-        e = _prepared_edges(edges)
+        e = _prepared_edges(edges, partitions)
         try:
             found = _path_rounds(e, start_row, dest, max_hops)
         finally:

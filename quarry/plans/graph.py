@@ -95,20 +95,32 @@ WHERE path IS NOT NULL
 
 
 def run_bfs_distances(
-    spark: SparkSession, adjacency_path: str, out_path: str, start: int, max_hops: int = MAX_HOPS, snapshots: bool = False
+    spark: SparkSession,
+    adjacency_path: str,
+    out_path: str,
+    start: int,
+    max_hops: int = MAX_HOPS,
+    snapshots: bool = False,
+    partitions: int | None = None,
 ) -> None:
     """Adjacency text in; (node, source, distance) JSON out, with the known
     nodes after each round in ``<out_path>-iter-<round>/...`` when asked."""
     edges = ops.adjacency_edges(readers.read_text_lines(spark, adjacency_path), "value")
     snapshot_dir = f"{out_path}-snapshots" if snapshots else None
-    ops.bfs_distances(edges, start, max_hops, snapshot_dir).write.mode("overwrite").json(out_path)
+    ops.bfs_distances(edges, start, max_hops, snapshot_dir, partitions).write.mode("overwrite").json(out_path)
 
 
 def run_shortest_path(
-    spark: SparkSession, adjacency_path: str, out_path: str, start: int, dest: int, max_hops: int = MAX_HOPS
+    spark: SparkSession,
+    adjacency_path: str,
+    out_path: str,
+    start: int,
+    dest: int,
+    max_hops: int = MAX_HOPS,
+    partitions: int | None = None,
 ) -> None:
     """Adjacency text in; the path as 'step node' text lines out."""
     edges = ops.adjacency_edges(readers.read_text_lines(spark, adjacency_path), "value")
-    path = ops.shortest_path(edges, start, dest, max_hops)
+    path = ops.shortest_path(edges, start, dest, max_hops, partitions)
     line = F.concat_ws(" ", F.col("step").cast("string"), F.col("node").cast("string"))
     sinks.write_text_lines(path, line, out_path, order_by=["step"])

@@ -401,3 +401,13 @@ def test_keyed_upsert_with_composite_key_and_no_op_column(spark):
     for bound in (0, 10):
         got = sorted(tuple(r) for r in keyed_upsert(base, changes, ["k1", "k2"], "ver", max_broadcast=bound).collect())
         assert got == [("a", 1, "x"), ("a", 2, "y2"), ("b", 1, "z"), ("c", 1, "w")]
+
+
+def test_search_results_do_not_depend_on_edge_partitions(spark):
+    e = _edges(spark, [(1, 2), (1, 3), (2, 4), (3, 4), (4, 5), (5, 1)])
+    want = sorted(tuple(r) for r in graph.bfs_distances(e, 1).collect())
+    for n in (1, 3):
+        got = sorted(tuple(r) for r in graph.bfs_distances(e, 1, partitions=n).collect())
+        assert got == want
+        path = [tuple(r) for r in graph.shortest_path(e, 1, 5, partitions=n).orderBy("step").collect()]
+        assert path == [(0, 1), (1, 2), (2, 4), (3, 5)]

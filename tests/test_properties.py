@@ -123,3 +123,72 @@ def test_top_k_per_hour_equals_brute_force(spark, rows, k):
             want[(h, t, v, rank)] += 1
     got = Counter(tuple(r) for r in pageviews.hourly_top_pages_k(df, k).collect())
     assert got == want
+
+
+version_st = st.lists(
+    st.tuples(
+        st.sampled_from(["a", "b", "c"]),
+        st.integers(1, 3),
+        st.one_of(st.none(), st.integers(-2, 2)),
+        st.sampled_from(["x", "y", None]),
+    ),
+    min_size=1,
+    max_size=15,
+)
+
+
+@SETTINGS
+@given(rows=version_st)
+def test_latest_versions_pick_a_newest_row_per_id(spark, rows):
+    from pyspark.sql import Row
+
+    from quarry.operators import comments
+    from quarry.sources.schemas import COMMENT_SCHEMA
+
+    blank = {f.name: None for f in COMMENT_SCHEMA.fields}
+    data = [Row(**(blank | {"id": i, "retrieved_on": r, "score": s, "body": b})) for i, r, s, b in rows]
+    df = spark.createDataFrame(data * 2, COMMENT_SCHEMA)
+    got = {r.id: (r.retrieved_on, r.score, r.body) for r in comments.latest_versions(df).collect()}
+    assert set(got) == {i for i, _, _, _ in rows}
+    for i, (r, s, b) in got.items():
+        mine = [(rr, ss, bb) for ii, rr, ss, bb in rows if ii == i]
+        best_r = max(rr for rr, _, _ in mine)
+        scores = [ss for rr, ss, _ in mine if rr == best_r]
+        best_s = max((x for x in scores if x is not None), default=None)
+        assert r == best_r and s == best_s
+        assert (r, s, b) in mine
+
+
+obs_st = st.lists(
+    st.tuples(
+        st.sampled_from(["S1", "S2", "S3"]),
+        st.sampled_from(["d1", "d2"]),
+        st.sampled_from(["TMAX", "TMIN", "PRCP"]),
+        st.integers(-50, 50),
+        st.sampled_from([None, None, None, "X"]),
+    ),
+    max_size=25,
+)
+
+
+@SETTINGS
+@given(rows=obs_st)
+def test_daily_range_leaders_equal_brute_force(spark, rows):
+    from quarry.operators import weather
+    from quarry.sources.schemas import OBSERVATION_SCHEMA
+
+    df = spark.createDataFrame([(s, d, o, v, None, q, None, None) for s, d, o, v, q in rows], OBSERVATION_SCHEMA)
+    kept = [(s, d, o, v) for s, d, o, v, q in rows if q is None]
+    pairs = [
+        (d, s, hi - lo)
+        for s, d, o, hi in kept
+        if o == "TMAX"
+        for s2, d2, o2, lo in kept
+        if o2 == "TMIN" and (s2, d2) == (s, d)
+    ]
+    best = {}
+    for d, _, diff in pairs:
+        best[d] = max(best.get(d, diff), diff)
+    want = Counter((d, s, diff / 10) for d, s, diff in pairs if diff == best[d])
+    assert Counter(tuple(r) for r in weather.daily_max_range(df).collect()) == want
+    assert Counter(tuple(r) for r in weather.daily_max_range_sql(spark, df).collect()) == want

@@ -192,3 +192,85 @@ def test_daily_range_leaders_equal_brute_force(spark, rows):
     want = Counter((d, s, diff / 10) for d, s, diff in pairs if diff == best[d])
     assert Counter(tuple(r) for r in weather.daily_max_range(df).collect()) == want
     assert Counter(tuple(r) for r in weather.daily_max_range_sql(spark, df).collect()) == want
+
+
+token_st = st.sampled_from(["1", "2", "17", "+3", "-4", "x", "1.5", "", " ", "\t", "  "])
+line_st = st.one_of(
+    st.builds(lambda s, ts: s + ":" + "".join(ts), st.sampled_from(["1", "22", " 3", "a", "", "+5"]), st.lists(token_st, max_size=6)),
+    st.sampled_from(["", "no colon", "7", "::"]),
+)
+
+
+@SETTINGS
+@given(lines=st.lists(line_st, max_size=12))
+def test_adjacency_edges_equal_python_parse(spark, lines):
+    import re
+
+    def node(t):
+        return int(t) if re.fullmatch(r"[+-]?[0-9]+", t) else None
+
+    want = Counter()
+    for line in lines:
+        if ":" not in line:
+            continue
+        head, rest = line.split(":", 1)
+        src = node(head)
+        if src is None:
+            continue
+        for tok in re.split(r"[ \t]+", rest):
+            dst = node(tok)
+            if dst is not None:
+                want[(src, dst)] += 1
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert Counter(tuple(r) for r in graph.adjacency_edges(df).collect()) == want
+
+
+value_st = st.lists(
+    st.sampled_from(["1 2", "0 1", "2 5", "-1.5 2e1", "NaN 1", "1,5 2", "3", "", "4 5 6", " 1 2", "1  2", "7 -0"]),
+    max_size=12,
+)
+
+
+@SETTINGS
+@given(values=value_st)
+def test_decoded_points_equal_python_parse(spark, values):
+    import re
+
+    from quarry.sources.schemas import MESSAGE_SCHEMA
+    from quarry.streaming.regression import decode_points
+
+    number = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+    want = Counter()
+    for v in values:
+        f = v.split(" ")
+        if len(f) >= 2 and number.fullmatch(f[0]) and number.fullmatch(f[1]):
+            want[(float(f[0]), float(f[1]))] += 1
+    df = spark.createDataFrame([(0, i, None, None, v.encode()) for i, v in enumerate(values)], MESSAGE_SCHEMA)
+    assert Counter(tuple(r) for r in decode_points(df).collect()) == want
+
+
+@SETTINGS
+@given(hosts=st.lists(st.tuples(st.integers(1, 50), st.integers(0, 10**12)), max_size=10))
+def test_moments_and_correlation_equal_exact_arithmetic(spark, hosts):
+    import math
+
+    from quarry.operators import logs
+
+    df = spark.createDataFrame([(f"h{i}", x, y) for i, (x, y) in enumerate(hosts)], "host string, requests bigint, total_bytes bigint")
+    m = logs.moments(df).collect()[0]
+    n = len(hosts)
+    sx, sy = sum(x for x, _ in hosts), sum(y for _, y in hosts)
+    sx2, sy2 = sum(x * x for x, _ in hosts), sum(y * y for _, y in hosts)
+    sxy = sum(x * y for x, y in hosts)
+    if n == 0:
+        assert tuple(m) == (0, None, None, None, None, None)
+    else:
+        assert (m.n, m.x, int(m.x2), m.y, int(m.y2), int(m.xy)) == (n, sx, sx2, sy, sy2, sxy)
+    r = logs.correlation(df).collect()[0].r
+    vx, vy = n * sx2 - sx * sx, n * sy2 - sy * sy
+    if n < 2 or vx == 0 or vy == 0:
+        assert r is None
+    else:
+        want = (n * sxy - sx * sy) / (math.sqrt(vx) * math.sqrt(vy))
+        assert abs(r - max(-1.0, min(1.0, want))) <= 1e-9
+        assert -1.0 <= r <= 1.0

@@ -60,6 +60,9 @@ def _parser() -> argparse.ArgumentParser:
     job("tmax-train", "fit and save the temperature model", "input", "model")
     job("tmax-forecast", "forecast tomorrow's maximum per station", "model", "input", "output")
     job("tmax-evaluate", "score a saved temperature model", "model", "input")
+    one = job("tmax-predict-one", "forecast one station's next-day maximum", "model", "station", "date")
+    for name in ("latitude", "longitude", "elevation", "tmax"):
+        one.add_argument(name, type=float)
     sr = job("stream-regression", "least-squares line over a message stream", "checkpoint", "result")
     sr.add_argument("--folder", help="a folder of Parquet message files")
     sr.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
@@ -120,6 +123,16 @@ def main(argv: list[str] | None = None) -> None:
         tmax.run_tmax_forecast(spark, a.model, a.input, a.output)
     elif a.job == "tmax-evaluate":
         tmax.run_tmax_evaluate(spark, a.model, a.input).show()
+    elif a.job == "tmax-predict-one":
+        import datetime as dt
+
+        from pyspark.ml import PipelineModel
+
+        from quarry.ml.tmax import forecast_station
+
+        model = PipelineModel.load(a.model)
+        day = dt.date.fromisoformat(a.date)
+        forecast_station(spark, model, a.station, day, a.latitude, a.longitude, a.elevation, a.tmax).show()
     elif a.job == "stream-regression":
         if a.kafka:
             messages = stream_sources.kafka_messages(spark, a.kafka[0], a.kafka[1])

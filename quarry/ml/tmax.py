@@ -150,3 +150,23 @@ def forecast(model: PipelineModel, daily: DataFrame, cols: list[str] = WITH_YEST
     scored = model.transform(rows.where(has_all)).select("station", "date", F.col("prediction").cast("double"))
     missing = rows.where(~has_all).select("station", "date", F.lit(None).cast("double").alias("prediction"))
     return scored.unionByName(missing)
+
+
+def forecast_station(
+    spark,
+    model: PipelineModel,
+    station: str,
+    day,
+    latitude: float,
+    longitude: float,
+    elevation: float,
+    tmax: float,
+) -> DataFrame:
+    """(station, date, prediction) for the day after ``day`` at one station,
+    from its location and the maximum on ``day``: the single-station use of a
+    saved model, with the row supplied by the caller."""
+    row = spark.createDataFrame(
+        [(station, day, float(latitude), float(longitude), float(elevation), float(tmax))],
+        "station string, date date, latitude float, longitude float, elevation float, tmax float",
+    )
+    return forecast(model, row)

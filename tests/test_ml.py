@@ -107,8 +107,9 @@ def test_tmax_regressor_save_load_importance_and_exact_scores(spark, daily, scra
     assert s.n == len(pdf)
     assert s.rmse == pytest.approx(math.sqrt((err**2).mean()), rel=1e-9)
     assert s.r2 == pytest.approx(1 - (err**2).sum() / ((pdf.tmax - mean) ** 2).sum(), rel=1e-9)
-    one = tmax_ml.forecast_station(spark, loaded, "X", dt.date(2019, 11, 9), 49.2771, -122.9146, 330.0, 12.0).collect()
-    assert [(r.station, r.date) for r in one] == [("X", dt.date(2019, 11, 10))] and one[0].prediction is not None
+    # A made-up station row for the test.
+    one = tmax_ml.forecast_station(spark, loaded, "X", dt.date(2024, 3, 9), 45.0, -75.0, 100.0, 10.0).collect()
+    assert [(r.station, r.date) for r in one] == [("X", dt.date(2024, 3, 10))] and one[0].prediction is not None
     fc = tmax_ml.forecast(loaded, daily)
     assert fc.count() == daily.select("station").distinct().count()
     assert fc.where("prediction is null").count() == tmax_ml.next_day_rows(daily).where("elevation is null").count()

@@ -174,3 +174,14 @@ def test_sorted_output_spreads_a_hot_key_over_partitions(spark):
     assert max(sizes) < 10000
     keys = [r.k for r in ordered(df, ["k"]).select("k").collect()]
     assert keys == sorted(keys)
+
+
+def test_json_comment_scan_reads_only_the_needed_fields(spark, sf001, scratch):
+    from quarry.operators import comments as comment_ops
+    from quarry.sources import readers, tables
+
+    tables.load(spark, sf001, "comments").limit(50).write.json(f"{scratch}/json")
+    p = plan(comment_ops.average_score(readers.read_comments(spark, f"{scratch}/json")))
+    schema = [line for line in p.splitlines() if "ReadSchema" in line][0]
+    read = schema[schema.index("ReadSchema: struct<"):]
+    assert "subreddit" in read and "score" in read and "body" not in read and "author" not in read

@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 
 from quarry.workspace import shared_dir
 
-# One or more integer digits with an optional sign: an accepted node id.
-NODE_ID = r"^[+-]?[0-9]+$"
+# One or more integer digits with an optional sign: an accepted node id
+# (\z: the token ends there, with no trailing line break).
+NODE_ID = r"^[+-]?[0-9]+\z"
 
 
 def _node_id(text):

@@ -88,3 +88,8 @@ def test_command_line_streams(spark, scratch):
     _log_file(f"{scratch}/logs", "a.log.gz", [LINE.format(1), "junk"])
     main(["log-ingest-stream", f"{scratch}/logs", f"{scratch}/table", f"{scratch}/cp2"])
     assert spark.read.parquet(f"{scratch}/table").count() == 1
+
+
+def test_a_field_with_a_trailing_line_break_is_not_a_number(spark):
+    df = spark.createDataFrame([(0, 0, None, None, b"1 2\n"), (0, 1, None, None, b"3 4")], MESSAGE_SCHEMA)
+    assert [tuple(r) for r in decode_points(df).collect()] == [(3.0, 4.0)]

@@ -18,19 +18,26 @@ MAX_BROADCAST_CHANGES = 2_000_000
 # Largest number of order lines of a report's listed keys sent to every
 # worker, so the part catalog is joined where it is read.
 MAX_BROADCAST_REPORT_LINES = 2_000_000
+# Largest part catalog sent to every worker, so all order lines are joined
+# with the part names where they are read instead of being shuffled by part.
+MAX_BROADCAST_PARTS = 1_000_000
 
 
 def _keys(keys: Iterable[int]) -> list[int]:
     return sorted({int(k) for k in keys})
 
 
-def part_names(order_lines: DataFrame, part_catalog: DataFrame) -> DataFrame:
+def part_names(order_lines: DataFrame, part_catalog: DataFrame, max_broadcast_parts: int = 0) -> DataFrame:
     """(orderkey, part_names): distinct names of each order's catalogued parts,
     exact text, sorted in code-point order.  Lines of unknown parts drop out
     in the inner join; collect_set is combined per task before the shuffle.
-    ``order_lines`` may carry a broadcast hint, which the join keeps."""
+    ``order_lines`` may carry a broadcast hint, which the join keeps.  With
+    ``max_broadcast_parts``, the catalog is counted and, when it has at most
+    that many parts, broadcast, so the lines are not shuffled by part."""
     lines = order_lines.select("orderkey", "partkey")
     parts = part_catalog.select("partkey", "name")
+    if max_broadcast_parts and parts.count() <= max_broadcast_parts:
+        parts = F.broadcast(parts)
     named = lines.join(parts, "partkey")
     return named.groupBy("orderkey").agg(F.array_sort(F.collect_set("name")).alias("part_names"))
 
@@ -77,9 +84,11 @@ def order_parts_report(
 
 def orders_denormalize(order_headers: DataFrame, order_lines: DataFrame, part_catalog: DataFrame) -> DataFrame:
     """The nine order columns plus part_names, for orders with at least one
-    catalogued part.  The names are grouped by orderkey, so the join with the
+    catalogued part.  A catalog within MAX_BROADCAST_PARTS is broadcast to
+    the order lines; the names are grouped by orderkey, so the join with the
     orders reuses that partitioning and shuffles only the orders."""
-    return order_headers.select(*ORDER_COLUMNS).join(part_names(order_lines, part_catalog), "orderkey")
+    names = part_names(order_lines, part_catalog, MAX_BROADCAST_PARTS)
+    return order_headers.select(*ORDER_COLUMNS).join(names, "orderkey")
 
 
 def order_lookup(orders_parts: DataFrame, keys: Iterable[int]) -> DataFrame:
@@ -123,5 +132,5 @@ def denormalized_refresh(
     kept = orders_parts.select(*ORDER_COLUMNS, "part_names").join(keys, "orderkey", "left_anti")
     upserts = latest.where(F.col("op") == "U").select(*ORDER_COLUMNS)
     lines = order_lines.join(keys, "orderkey", "left_semi")
-    fresh = upserts.join(part_names(lines, part_catalog), "orderkey")
+    fresh = upserts.join(part_names(lines, part_catalog, MAX_BROADCAST_PARTS), "orderkey")
     return kept.unionByName(fresh)

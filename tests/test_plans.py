@@ -185,3 +185,20 @@ def test_json_comment_scan_reads_only_the_needed_fields(spark, sf001, scratch):
     schema = [line for line in p.splitlines() if "ReadSchema" in line][0]
     read = schema[schema.index("ReadSchema: struct<"):]
     assert "subreddit" in read and "score" in read and "body" not in read and "author" not in read
+
+
+def test_denormalize_broadcasts_a_bounded_catalog(spark, sf001):
+    from quarry.operators import orders as order_ops
+    from quarry.sources import tables
+
+    def t(name):
+        return tables.load(spark, sf001, name)
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(order_ops.orders_denormalize(t("order_headers"), t("order_lines"), t("part_catalog")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin [partkey" in p
+    assert "Exchange hashpartitioning(partkey" not in p

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 2_000_000
 
 _RANDOM = np.random.default_rng(20240229)
-_BYTE_CODES = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
+UNIT_CODES = _RANDOM.integers(0, 2**64, 4096, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: dict[str, np.ndarray] = {}
 
@@ -78,7 +78,7 @@ def hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each of the given stretches, whatever stands around them."""
     up, down = _powers(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=total[1:])
+    np.cumsum(UNIT_CODES[data] * up[: len(data)], out=total[1:])
     return mix((total[end] - total[begin]) * down[begin])
 
 

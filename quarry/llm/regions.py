@@ -28,7 +28,7 @@ from quarry.workspace import shared_dir
 #: Bits of the ordering key that hold a unit's place; a chunk or single text has fewer units than that.
 PLACE_BITS = 28
 #: Bytes of segments judged at once; segments of one anchor stay together.
-BLOCK_BYTES = 6_000_000
+BLOCK_BYTES = 2_000_000
 
 
 class Segments(NamedTuple):

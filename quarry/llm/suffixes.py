@@ -21,7 +21,7 @@ from quarry.llm import flat, regions
 from quarry.sources import tables
 
 LENGTH = 100
-GRAM = 24
+GRAM = 40
 #: Distinct names of substrings up to which the reduced text is sorted by buckets again.
 MOST_BUCKETS = 2048
 
@@ -31,7 +31,7 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, size: int)
     counts = np.bincount(text, minlength=size)
     end = np.cumsum(counts)
     begin = end - counts
-    out = np.full(len(text), -1, np.int64)
+    out = np.full(len(text), -1, np.int32)
     letters = text[seeds]
     order = np.argsort(letters, kind="stable")
     seeded = np.bincount(letters, minlength=size)
@@ -93,7 +93,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
     size = int(text.max()) + 1
     order = _induce(text, smaller, leftmost, size)
-    place = np.full(len(text), -1, np.int64)
+    place = np.full(len(text), -1, np.int32)
     place[leftmost] = np.arange(len(leftmost))
     order = place[order]
     order = order[order >= 0]

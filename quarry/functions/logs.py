@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 # An accepted access-log line: host, bracketed time with a zone offset, a
 # request with an HTTP/d.d protocol, a status and a numeric byte count.
-# Groups: 1 host, 2 time, 3 path, 4 bytes.
-LOG_PATTERN = r'^(\S+) - - \[(\S+) [+-]\d+\] "[A-Z]+ (\S+) HTTP/\d\.\d" \d+ (\d+)$'
+# Groups: 1 host, 2 time, 3 path, 4 bytes.  \z ends the line where $ would
+# also match before a final line break.
+LOG_PATTERN = r'^(\S+) - - \[(\S+) [+-]\d+\] "[A-Z]+ (\S+) HTTP/\d\.\d" \d+ (\d+)\z'
 
 # The time field, dd/MMM/yyyy:HH:mm:ss.
-LOG_TIME_PATTERN = r"^\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}$"
+LOG_TIME_PATTERN = r"^\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}\z"
 
 # English month abbreviations in calendar order.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]

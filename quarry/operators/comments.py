@@ -3,14 +3,16 @@ de-duplication of re-crawled comments."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.sources.schemas import COMMENT_SCHEMA
 from quarry.sources.sinks import ordered
+from quarry.workspace import shared_dir
 
-# Largest number of community means sent to every worker; above it the
-# relative score falls back to a shuffle join (AQE splits a hot community).
+# Largest number of community means sent to every worker at once.
 MAX_BROADCAST_COMMUNITIES = 1_000_000
 
 
@@ -70,13 +72,14 @@ def relative_score_broadcast(
     comments are joined where they are read and never shuffled for the join.
 
     The means are materialized once in the shared checkpoint folder (one row
-    per community) and counted; only when the count is within
-    ``max_communities`` are they broadcast.  Beyond that bound the job uses
-    the shuffle join of ``relative_score`` instead."""
+    per community) and counted.  More than ``max_communities`` of them are split
+    by hash into parts that each fit, and every part is broadcast in turn."""
+    shared_dir(comments.sparkSession)
     means = positive_means(comments).checkpoint(eager=True)
-    if means.count() <= max_communities:
-        means = F.broadcast(means)
-    return ordered(_relative(_scored(comments), means), [F.desc("rel_score")])
+    parts = max(1, -(-means.count() // max_communities))
+    part = F.pmod(F.xxhash64("subreddit"), F.lit(parts))
+    joined = [_relative(_scored(comments), F.broadcast(means.where(part == i))) for i in range(parts)]
+    return ordered(reduce(DataFrame.unionByName, joined), [F.desc("rel_score")])
 
 
 def latest_versions(comments: DataFrame) -> DataFrame:

@@ -96,12 +96,15 @@ def _bfs_rounds(spark, e: DataFrame, start: int, max_hops: int, snapshot_dir: st
         reached = frontier.join(e, frontier["node"] == e["src"]).select(
             F.col("dst").alias("node"), F.col("src").alias("source")
         )
-        new = reached.join(visited, "node", "left_anti").checkpoint(eager=True)
+        # Spark would push an anti-join below the join with the edges and shuffle
+        # all of them; a left join against distinct nodes stays above it.
+        seen = visited.select(F.col("node").alias("seen")).distinct()
+        new = reached.join(seen, F.col("node") == F.col("seen"), "left").where("seen is null").drop("seen").checkpoint(eager=True)
         if new.isEmpty():
             break
         levels.append(new.withColumn("distance", F.lit(hop)))
         # Both derive from the checkpointed round, so their lineage stays one
-        # step long; an anti-join needs no distinct keys on its right side.
+        # step long.
         frontier = new.select("node").distinct()
         visited = visited.unionByName(new.select("node"))
         if snapshot_dir:

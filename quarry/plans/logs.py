@@ -31,6 +31,9 @@ def store_log_table(
 
 
 def read_log_table(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
+    """The stored log table, with the sub-folders that streams have added to it."""
+    if path:
+        options = {"recursiveFileLookup": "true", **options}
     return readers.read_table(spark, path, LOG_SCHEMA, fmt, **options)
 
 
@@ -139,7 +142,7 @@ def run_log_ingest(
     """A folder of (gzip) access-log files in; the accepted rows stored as the
     log table keyed by (host, id); rejected lines, with their file name,
     written apart as JSON when ``rejects_path`` is given."""
-    lines = readers.read_text_lines(spark, log_dir, partitions, with_file_name=True)
+    lines = readers.read_text_lines(spark, log_dir, partitions, with_file_name=True, any_line_end=True)
     store_log_table(ops.log_ingest(lines, "value"), table_path)
     if rejects_path:
         rejects = ops.log_rejects(lines, "value").withColumnRenamed("value", "line")
@@ -148,7 +151,7 @@ def run_log_ingest(
 
 def run_log_correlation(spark: SparkSession, log_dir: str) -> DataFrame:
     """(r, r2) from a folder of raw log files."""
-    lines = readers.read_text_lines(spark, log_dir)
+    lines = readers.read_text_lines(spark, log_dir, any_line_end=True)
     return ops.correlation(ops.bytes_by_host(ops.accepted_lines(lines, "value")))
 
 

@@ -43,10 +43,13 @@ def read_text_lines(
     path: str,
     partitions: int | None = None,
     with_file_name: bool = False,
+    any_line_end: bool = False,
 ) -> DataFrame:
     """Text files as one row per line in column ``value``; lines end at ``\\n``
-    only, so a stray carriage return stays inside its line."""
-    df = spark.read.option("lineSep", "\n").text(path)
+    only, so a stray carriage return stays inside its line.  With
+    ``any_line_end`` they also end at ``\\r\\n`` and ``\\r``."""
+    reader = spark.read if any_line_end else spark.read.option("lineSep", "\n")
+    df = reader.text(path)
     if with_file_name:
         df = df.select("value", F.col("_metadata.file_name").alias("file_name"))
     if partitions:

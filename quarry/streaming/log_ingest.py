@@ -3,6 +3,8 @@ accepted rows appended to the stored log table."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.logs import log_ingest
@@ -19,17 +21,18 @@ def run_log_ingest_stream(
     """Append the parsed rows of a stream of (file_name, line) rows to the
     Parquet log table at ``table_path`` and return the table.
 
-    The file sink commits each micro-batch in its metadata log and the source
-    records which files it has read in ``checkpoint``, so after a stop a
-    restart resumes after the last stored file and never stores one twice."""
+    Each micro-batch is a sub-folder of the table, named for the checkpoint and
+    the batch: rows that the table already holds stay readable, and a batch
+    that is repeated after a stop replaces its own output.  The source records
+    in ``checkpoint`` which files it has read, so none is stored twice."""
     spark: SparkSession = lines.sparkSession
     parsed = log_ingest(lines, "line").select(*LOG_SCHEMA.fieldNames())
-    writer = (
-        parsed.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint)
-    )
+    stream = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table_path}/stream-{stream}-{batch_id}")
+
+    writer = parsed.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     if until_drained:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -39,4 +42,4 @@ def run_log_ingest_stream(
         query.stop()
     if query.exception():
         raise query.exception()
-    return spark.read.schema(LOG_SCHEMA).parquet(table_path)
+    return spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(table_path)

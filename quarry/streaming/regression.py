@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,4 +74,10 @@ def run_stream_regression(
         query.stop()
     if query.exception():
         raise query.exception()
-    return spark.read.parquet(result_path)
+    try:
+        return spark.read.parquet(result_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # Nothing has arrived yet: the regression over no points, one row of nulls.
+        return regression(spark.createDataFrame([], "x double, y double"))

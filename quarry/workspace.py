@@ -3,14 +3,11 @@
 Iterative jobs cut their lineage with ``DataFrame.checkpoint()`` and stored
 tables (log table, orders with part names, fitted models) need a folder every
 executor can read.  Both use the folder the cluster names in
-``spark.checkpoint.dir``.  Only a single-machine session (``local`` master),
-where every executor shares the machine's disk, falls back to a new
-temporary folder when none is configured.
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,9 +21,6 @@ def shared_dir(spark: SparkSession) -> str:
         if folder:
             spark.sparkContext.setCheckpointDir(folder)
             folder = spark.sparkContext.getCheckpointDir()
-    if not folder and spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-checkpoints-"))
-        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: configure a folder shared by all executors"

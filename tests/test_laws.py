@@ -71,11 +71,11 @@ def test_log_parse_equals_a_python_parse_of_every_line(spark, sf001):
 
     from quarry.functions.logs import LOG_PATTERN
 
-    pattern = re.compile(LOG_PATTERN, re.ASCII)
+    pattern = re.compile(LOG_PATTERN.removesuffix(r"\z"), re.ASCII)
     expected = Counter()
     for r in tables.load(spark, sf001, "log_lines").select("line").collect():
-        m = pattern.match(r.line)
-        if not m or r.line.endswith("\n"):
+        m = pattern.fullmatch(r.line)
+        if not m:
             continue
         try:
             when = dt.datetime.strptime(m.group(2), "%d/%b/%Y:%H:%M:%S")
@@ -86,18 +86,24 @@ def test_log_parse_equals_a_python_parse_of_every_line(spark, sf001):
     assert got == expected
 
 
-def test_word_counts_equal_a_python_tokenizer(spark, sf001):
-    import re
-    import string
+def _walk_words(text):
+    """Words of a text, read character by character."""
+    word = ""
+    for c in text.lower():
+        if c.isspace() or (c.isascii() and c.isprintable() and not c.isalnum()):
+            if word:
+                yield word
+            word = ""
+        else:
+            word += c
+    if word:
+        yield word
+
 
+def test_word_counts_equal_a_walk_over_the_characters(spark, sf001):
     from quarry.operators.text import word_count
 
-    separators = re.compile("[%s\\s]+" % re.escape(string.punctuation))
     for table, column in (("comments", "body"), ("documents", "text")):
         df = tables.load(spark, sf001, table).select(column)
-        expected = Counter()
-        for r in df.collect():
-            if r[0] is not None:
-                expected.update(w for w in separators.split(r[0].lower()) if w)
-        got = {r.word: r["count"] for r in word_count(df, column).collect()}
-        assert got == dict(expected), table
+        expected = Counter(w for r in df.collect() if r[0] is not None for w in _walk_words(r[0]))
+        assert {r.word: r["count"] for r in word_count(df, column).collect()} == dict(expected), table

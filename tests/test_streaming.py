@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators import logs as log_ops
 from quarry.sources.schemas import MESSAGE_SCHEMA
+from quarry.operators.logs import log_ingest
+from quarry.plans import logs
 from quarry.streaming.log_ingest import run_log_ingest_stream
 from quarry.streaming.regression import decode_points, regression, run_stream_regression
 from quarry.streaming.sources import log_files, message_files
@@ -87,9 +89,27 @@ def test_command_line_streams(spark, scratch):
     assert got.slope == pytest.approx(2.0) and got.intercept == pytest.approx(1.0)
     _log_file(f"{scratch}/logs", "a.log.gz", [LINE.format(1), "junk"])
     main(["log-ingest-stream", f"{scratch}/logs", f"{scratch}/table", f"{scratch}/cp2"])
-    assert spark.read.parquet(f"{scratch}/table").count() == 1
+    assert logs.read_log_table(spark, f"{scratch}/table").count() == 1
 
 
 def test_a_field_with_a_trailing_line_break_is_not_a_number(spark):
     df = spark.createDataFrame([(0, 0, None, None, b"1 2\n"), (0, 1, None, None, b"3 4")], MESSAGE_SCHEMA)
     assert [tuple(r) for r in decode_points(df).collect()] == [(3.0, 4.0)]
+
+
+def test_streamed_rows_join_those_already_stored(spark, scratch):
+    # Made-up log lines.
+    line = 'h{} - - [01/May/2024:00:00:0{} -0400] "GET /p HTTP/1.0" 200 {}'
+    table, source = f"{scratch}/table", f"{scratch}/in"
+    stored = spark.createDataFrame([(line.format(i, i, i),) for i in range(3)], "line string")
+    logs.store_log_table(log_ingest(stored, "line"), table)
+    for day in (3, 5):
+        spark.createDataFrame([(line.format(day + i, i, i),) for i in range(2)], "value string").coalesce(1).write.mode("append").text(source)
+        run_log_ingest_stream(log_files(spark, source), table, f"{scratch}/cp")
+    assert sorted(r.host for r in logs.read_log_table(spark, table).collect()) == [f"h{i}" for i in range(7)]
+
+
+def test_no_messages_give_one_row_of_nulls(spark, scratch):
+    os.makedirs(f"{scratch}/none")
+    got = run_stream_regression(message_files(spark, f"{scratch}/none"), f"{scratch}/cp", f"{scratch}/out").collect()
+    assert [tuple(r) for r in got] == [(None, None)]

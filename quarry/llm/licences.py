@@ -71,13 +71,13 @@ def _pairs(words: str) -> Column:
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """(doc_id, paragraph, text, words) for each line of a document; a null text has none.
+    """(doc_id, paragraph, text, words) for each line of a document; a null text has one empty line.
 
     The words come out of the generator with the line: later filters then work
     on them as they are, where Spark would otherwise split the text anew.
     """
-    lines = F.transform(F.split("text", "\n"), lambda line: F.struct(line.alias("text"), _words(line).alias("words")))
-    return docs.select("doc_id", F.posexplode_outer(lines).alias("paragraph", "line")).select("doc_id", "paragraph", "line.text", "line.words").filter("text is not null")
+    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.struct(line.alias("text"), _words(line).alias("words")))
+    return docs.select("doc_id", F.posexplode_outer(lines).alias("paragraph", "line")).select("doc_id", "paragraph", "line.text", "line.words")
 
 
 def _featured(rows: DataFrame) -> DataFrame:

@@ -114,6 +114,20 @@ def train_and_score(
     return model, metrics
 
 
+def fit_check(model: PipelineModel, rows: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """(split, predictor, n, rmse, r2): the model and the plain guess that
+    tomorrow is like today, each on the rows it was fitted on and on the others.
+    A model much better on its own rows than on the others is over-fitted."""
+    scored = model.transform(split(complete(rows, WITH_YESTERDAY), seed))
+    guesses = F.array(
+        F.struct(F.lit("model").alias("predictor"), F.col("prediction").cast("double").alias("prediction")),
+        F.struct(F.lit("yesterday").alias("predictor"), F.col("yd_tmax").cast("double").alias("prediction")),
+    )
+    side = F.when(F.col("training"), "training").otherwise("validation").alias("split")
+    each = scored.select(side, "tmax", F.explode(guesses).alias("guess")).select("split", "tmax", "guess.*")
+    return each.groupBy("split", "predictor").agg(*_metrics(F.lit(True)))
+
+
 def feature_importance(model: PipelineModel, cols: list[str]) -> list[tuple[str, float]]:
     """(feature, importance) of a tree-based pipeline model; sums to 1."""
     values = model.stages[-1].featureImportances.toArray()
@@ -143,7 +157,11 @@ def next_day_rows(daily: DataFrame) -> DataFrame:
 def forecast(model: PipelineModel, daily: DataFrame, cols: list[str] = WITH_YESTERDAY) -> DataFrame:
     """(station, date, prediction) for the day after each station's latest
     reading; null prediction where a feature is null."""
-    rows = next_day_rows(daily)
+    return predict(model, next_day_rows(daily), cols)
+
+
+def predict(model: PipelineModel, rows: DataFrame, cols: list[str] = WITH_YESTERDAY) -> DataFrame:
+    """(station, date, prediction) of feature rows; null prediction where a feature is null."""
     has_all = F.lit(True)
     for c in cols:
         has_all = has_all & F.col(c).isNotNull()
@@ -157,16 +175,18 @@ def forecast_station(
     model: PipelineModel,
     station: str,
     day,
-    latitude: float,
-    longitude: float,
-    elevation: float,
-    tmax: float,
+    latitude: float | None,
+    longitude: float | None,
+    elevation: float | None,
+    tmax: float | None,
 ) -> DataFrame:
     """(station, date, prediction) for the day after ``day`` at one station,
     from its location and the maximum on ``day``: the single-station use of a
-    saved model, with the row supplied by the caller."""
+    saved model, with the row supplied by the caller.  The prediction is null
+    when one of the numbers is."""
     row = spark.createDataFrame(
-        [(station, day, float(latitude), float(longitude), float(elevation), float(tmax))],
-        "station string, date date, latitude float, longitude float, elevation float, tmax float",
+        [(station, day, *(None if x is None else float(x) for x in (latitude, longitude, elevation, tmax)))],
+        "station string, today date, latitude float, longitude float, elevation float, yd_tmax float",
     )
-    return forecast(model, row)
+    tomorrow = F.date_add("today", 1)
+    return predict(model, row.withColumn("date", tomorrow).withColumn("day", F.dayofyear(tomorrow)))

@@ -5,9 +5,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.text import words
 from quarry.sources.schemas import COMMENT_SCHEMA
 from quarry.sources.sinks import ordered
 from quarry.workspace import shared_dir
@@ -91,3 +92,33 @@ def latest_versions(comments: DataFrame) -> DataFrame:
     best = F.max(F.struct("retrieved_on", "score", *others)).alias("best")
     picked = comments.groupBy("id").agg(best)
     return picked.select("id", "best.*").select(*[f.name for f in COMMENT_SCHEMA.fields])
+
+
+def community_keywords(comments: DataFrame, k: int = 10) -> DataFrame:
+    """(subreddit, rank, word, count, score): the ``k`` words most typical of
+    each community, by the log-likelihood ratio of their share there against
+    their share everywhere else.  Words no more frequent there than overall are
+    no candidates; equal scores rank by word.  Comments without a community are
+    left out."""
+    tokens = comments.where(F.col("subreddit").isNotNull()).select("subreddit", F.explode(words(F.col("body"))).alias("word"))
+    counts = tokens.where(F.col("word") != "").groupBy("subreddit", "word").agg(F.count(F.lit(1)).alias("count"))
+    by_word = counts.groupBy("word").agg(F.sum("count").alias("t"))
+    by_community = counts.groupBy("subreddit").agg(F.sum("count").alias("n"))
+    total = counts.agg(F.sum("count")).scalar()
+    a, t, n, m = F.col("count"), F.col("t"), F.col("n"), F.col("m").cast("double")
+    typical = counts.join(by_word, "word").join(by_community, "subreddit").withColumn("m", total).where(a / n > t / m)
+    elsewhere = F.when(t > a, (t - a) * F.ln((t - a) * m / ((m - n) * t))).otherwise(0.0)
+    scored = typical.select("subreddit", "word", "count", (2 * (a * F.ln(a * m / (n * t)) + elsewhere)).alias("score"))
+    best = Window.partitionBy("subreddit").orderBy(F.desc("score"), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("subreddit", "rank", "word", "count", "score")
+
+
+def reply_network(comments: DataFrame) -> DataFrame:
+    """(author, replied_to, replies): how many comments of one author answer
+    comments of another, or their own.  Copies of a comment count once, and
+    comments without a known author are left out on both sides."""
+    known = comments.where(F.col("author").isNotNull() & (F.col("author") != "[deleted]"))
+    parents = known.select(F.col("name").alias("parent_id"), F.col("author").alias("replied_to")).distinct()
+    answers = known.select("id", "parent_id", "author").distinct()
+    return answers.join(parents, "parent_id").groupBy("author", "replied_to").agg(F.count_distinct("id").alias("replies"))

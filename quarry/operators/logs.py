@@ -3,7 +3,7 @@ the requests-versus-bytes correlation across hosts."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.logs import is_log_line, log_fields, wall_clock
@@ -133,3 +133,35 @@ def correlation(by_host: DataFrame) -> DataFrame:
     # A CASE, not least/greatest, which would turn a null into a bound.
     r = F.when(raw > 1.0, 1.0).when(raw < -1.0, -1.0).otherwise(raw)
     return sums.select(r.alias("r")).select("r", (F.col("r") * F.col("r")).alias("r2"))
+
+
+def sessions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """(host, session_start, session_end, requests, total_bytes): each host's
+    requests grouped into visits.  A visit ends where the next request comes
+    more than ``gap_minutes`` later; rows without a time are left out.
+
+    Requests in one clock window of ``gap_minutes`` always belong to the same
+    visit, so they are aggregated first.  Only those totals, at most one per
+    host and window, are then put in order per host."""
+    parts = logs.where(F.col("datetime").isNotNull()).groupBy("host", F.window("datetime", f"{gap_minutes} minutes")).agg(
+        F.min("datetime").alias("first"),
+        F.max("datetime").alias("last"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("bytes").alias("bytes"),
+    )
+    in_time = Window.partitionBy("host").orderBy("first")
+    pause = F.col("first") - F.lag("last").over(in_time)
+    begins = F.coalesce(pause > F.expr(f"make_dt_interval(0, 0, {gap_minutes})"), F.lit(True)).cast("int")
+    numbered = parts.withColumn("begins", begins).withColumn("visit", F.sum("begins").over(in_time))
+    return numbered.groupBy("host", "visit").agg(
+        F.min("first").alias("session_start"),
+        F.max("last").alias("session_end"),
+        F.sum("n").alias("requests"),
+        F.sum("bytes").alias("total_bytes"),
+    ).drop("visit")
+
+
+def host_rows(stored: DataFrame, host: str) -> DataFrame:
+    """Every stored row of one host, compared exactly.  The filter reaches the
+    scan, where a table clustered by host is opened only at that host's files."""
+    return stored.where(F.col("host") == host).select("host", "datetime", "path", "bytes", "id")

@@ -134,3 +134,25 @@ def denormalized_refresh(
     lines = order_lines.join(keys, "orderkey", "left_semi")
     fresh = upserts.join(part_names(lines, part_catalog, MAX_BROADCAST_PARTS), "orderkey")
     return kept.unionByName(fresh)
+
+
+def parts_bought_together(lines: DataFrame, parts: DataFrame, min_orders: int = 5) -> DataFrame:
+    """(part_a, part_b, name_a, name_b, orders, lift): pairs of catalog parts
+    that at least ``min_orders`` orders hold together.  lift is how many times
+    more often that is than by chance.  Parts in too few orders can't form such
+    a pair and are left out before the orders are joined with themselves."""
+    names = parts.select("partkey", "name")
+    baskets = lines.select("orderkey", "partkey").distinct().join(names.select("partkey"), "partkey", "left_semi")
+    total = baskets.agg(F.count_distinct("orderkey")).scalar()
+    common = baskets.groupBy("partkey").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
+    items = baskets.join(common.select("partkey"), "partkey", "left_semi")
+    first = items.select("orderkey", F.col("partkey").alias("part_a"))
+    second = items.select("orderkey", F.col("partkey").alias("part_b"))
+    pairs = first.join(second, "orderkey").where(F.col("part_a") < F.col("part_b"))
+    frequent = pairs.groupBy("part_a", "part_b").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
+    about = common.join(names, "partkey")
+    for side in ("a", "b"):
+        own = about.select(F.col("partkey").alias(f"part_{side}"), F.col("name").alias(f"name_{side}"), F.col("n").alias(f"n_{side}"))
+        frequent = frequent.join(own, f"part_{side}")
+    lift = F.col("orders") * total.cast("double") / (F.col("n_a").cast("double") * F.col("n_b"))
+    return frequent.select("part_a", "part_b", "name_a", "name_b", "orders", lift.alias("lift"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_one, top_with_ties
@@ -83,3 +83,19 @@ def page_total_views(pagecounts: DataFrame) -> DataFrame:
         .agg(F.count_distinct("hour").alias("hours"), F.sum("views").alias("views"))
     )
     return ordered(totals, [F.desc_nulls_last("views")])
+
+
+def daily_trending_pages(pagecounts: DataFrame, k: int = 10, language: str = "en") -> DataFrame:
+    """(day, title, views, rise, rank): per day, the pages whose views rose most
+    since the day before, ``k`` of them and all that tie with the last.  A day
+    counts only if the day before has views of any page; a page without views
+    on that day before rose from 0."""
+    day = F.to_date(F.substring("hour", 1, 8), "yyyyMMdd")
+    pages = ranked_pages(pagecounts, language).where(F.col("hour") != "")
+    totals = pages.groupBy(day.alias("day"), "title").agg(F.sum("views").alias("views"))
+    by_title = Window.partitionBy("title").orderBy("day")
+    before = F.when(F.lag("day").over(by_title) == F.date_sub("day", 1), F.lag("views").over(by_title))
+    rises = totals.withColumn("rise", F.col("views") - F.coalesce(before, F.lit(0))).where("rise > 0")
+    followed = totals.select(F.date_add("day", 1).alias("day")).distinct()
+    ranked = top_with_ties(rises.join(followed, "day", "left_semi"), ["day"], [F.desc("rise")], k, "rank")
+    return ranked.select("day", "title", "views", "rise", "rank")

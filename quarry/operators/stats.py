@@ -20,9 +20,9 @@ def threshold_crossing(
     Rows of a key are taken in ``order`` and then by ascending ``value``
     (rows with a null value are ignored); steps is the 1-based position of
     the first row where the running sum is >= threshold.  Values must be non-negative, so the running sum never
-    falls.  Integer values are summed exactly; fractional values (uniform
-    draws in [0, 1) with threshold 1 give a mean of about e) are summed in
-    double precision.
+    falls.  Sums are exact: integers as such, fractional values (uniform
+    draws in [0, 1) with threshold 1 give a mean of about e) as decimals with
+    twelve places.  Values that aren't finite numbers are ignored like nulls.
 
     A key with a huge number of rows never lands in one task: rows are first
     counted per (key, order, value), then summed per (key, order), and only
@@ -33,12 +33,12 @@ def threshold_crossing(
     """
     key = list(key)
     integral = isinstance(df.schema[value].dataType, T.IntegralType)
-    num = "bigint" if integral else "double"
+    num = "bigint" if integral else "decimal(24,12)"
     if integral:
         # An integer running sum reaches a fractional threshold at its ceiling.
         threshold = math.ceil(threshold)
     t = F.lit(threshold).cast(num)
-    df = df.where(F.col(value).isNotNull())
+    df = df.withColumn(value, F.col(value).try_cast(num)).where(F.col(value).isNotNull())
     if threshold <= 0:
         # The first reading already reaches a non-positive threshold.
         firsts = df.select(*key).distinct()
@@ -47,9 +47,11 @@ def threshold_crossing(
             F.when(F.count(F.lit(1)) > 0, F.lit(1.0)).alias("mean_steps"),
         )
 
-    by_value = df.groupBy(*key, order, value).agg(F.count(F.lit(1)).alias("n"))
+    # Thirteen digits for a count leave room for all twelve places in the product.
+    count = F.count(F.lit(1)).cast("bigint" if integral else "decimal(13,0)")
+    by_value = df.groupBy(*key, order, value).agg(count.alias("n"))
     by_order = by_value.groupBy(*key, order).agg(
-        F.sum(F.col(value).cast(num) * F.col("n")).alias("total"),
+        F.sum(F.col(value) * F.col("n")).alias("total"),
         F.sum("n").alias("rows"),
     )
     before = Window.partitionBy(*key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -68,17 +70,15 @@ def threshold_crossing(
     cand = by_value.join(crossing, [*key, order])
     cand = cand.select(
         *key,
-        F.col(value).cast(num).alias("v"),
+        F.col(value).alias("v"),
         "n",
-        (F.col("sum_before") + F.coalesce(F.sum(F.col(value).cast(num) * F.col("n")).over(within), F.lit(0))).alias("acc"),
+        (F.col("sum_before") + F.coalesce(F.sum(F.col(value) * F.col("n")).over(within), F.lit(0))).alias("acc"),
         (F.col("rows_before") + F.coalesce(F.sum("n").over(within), F.lit(0))).alias("pos"),
     )
     hit = cand.where((F.col("acc") < t) & (F.col("acc") + F.col("v") * F.col("n") >= t))
     # Within a run of n equal values v, the m-th reaches the threshold where
     # m = ceil((threshold - acc) / v); v > 0 here because the run crosses.
-    if integral:
-        m = F.expr(f"({int(threshold)} - acc + v - 1) div v")
-    else:
-        m = F.least(F.col("n"), F.greatest(F.lit(1), F.ceil((t - F.col("acc")) / F.col("v"))))
-    steps = F.col("pos") + m
+    hit = hit.withColumn("missing", t - F.col("acc"))
+    m = F.expr("missing div v") + (F.col("missing") % F.col("v") > 0).cast("bigint")
+    steps = F.col("pos").cast("bigint") + m
     return hit.agg(F.count(F.lit(1)).alias("trials"), F.avg(steps).alias("mean_steps"))

@@ -63,6 +63,46 @@ WHERE contains(subreddit, 'e') AND score IS NOT NULL
 """
 
 
+def community_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(subreddit, rank, word, count, score): the ten words most typical of each community."""
+    return ops.community_keywords(_comments(spark, data_dir))
+
+
+COMMUNITY_KEYWORDS_SQL = r"""
+WITH tokens AS (
+    SELECT subreddit, unnest(regexp_split_to_array(lower(body), '[[:punct:]\s\x0b\x1c-\x1f\x85\p{Z}]+')) AS word
+    FROM comments WHERE subreddit IS NOT NULL
+),
+counts AS (SELECT subreddit, word, count(*) AS a FROM tokens WHERE word <> '' GROUP BY subreddit, word),
+shares AS (
+    SELECT subreddit, word, a, CAST(sum(a) OVER (PARTITION BY word) AS DOUBLE) AS t,
+           CAST(sum(a) OVER (PARTITION BY subreddit) AS DOUBLE) AS n, CAST(sum(a) OVER () AS DOUBLE) AS m
+    FROM counts
+),
+scored AS (
+    SELECT subreddit, word, a AS count,
+           2 * (a * ln(a * m / (n * t)) + CASE WHEN t > a THEN (t - a) * ln((t - a) * m / ((m - n) * t)) ELSE 0 END) AS score
+    FROM shares WHERE a / n > t / m
+)
+SELECT subreddit, CAST(row_number() OVER (PARTITION BY subreddit ORDER BY score DESC, word) AS INTEGER) AS rank, word, count, score
+FROM scored
+QUALIFY row_number() OVER (PARTITION BY subreddit ORDER BY score DESC, word) <= 10
+"""
+
+
+def comment_reply_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(author, replied_to, replies): who replies to whom, and how often."""
+    return ops.reply_network(_comments(spark, data_dir))
+
+
+COMMENT_REPLY_NETWORK_SQL = """
+SELECT c.author, p.author AS replied_to, count(DISTINCT c.id) AS replies
+FROM comments c JOIN (SELECT DISTINCT name, author FROM comments) p ON c.parent_id = p.name
+WHERE c.author <> '[deleted]' AND p.author <> '[deleted]'
+GROUP BY c.author, p.author
+"""
+
+
 def relative_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """(rel_score, author, subreddit), highest first."""
     return ops.relative_score(_comments(spark, data_dir))

@@ -38,6 +38,11 @@ def shortest_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.shortest_path(_edges(spark, data_dir), START_NODE, DEST_NODE, MAX_HOPS)
 
 
+def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(node, rank): every node's importance by the nodes that link to it."""
+    return ops.page_rank(_edges(spark, data_dir))
+
+
 _EDGES = """
 lines AS (
     SELECT split_part(line, ':', 1) AS s, substr(line, instr(line, ':') + 1) AS rest

@@ -14,6 +14,9 @@ from quarry.workspace import fresh_path
 # The stored log table is keyed by (host, id).
 LOG_TABLE_KEY = ["host", "id"]
 
+# Host of the lookup report: the busiest relay.
+LOOKUP_HOST = "cache-gw1.relay.example.net"
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.load(spark, data_dir, "log_lines")
@@ -80,11 +83,23 @@ def log_daily_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.daily_requests(ops.parse_log_lines(_lines(spark, data_dir)))
 
 
+def log_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(host, session_start, session_end, requests, total_bytes): visits, ended by 30 minutes without a request."""
+    return ops.sessions(ops.parse_log_lines(_lines(spark, data_dir)))
+
+
+def log_host_lookup(spark: SparkSession, data_dir: str, host: str = LOOKUP_HOST) -> DataFrame:
+    """(host, datetime, path, bytes, id): all rows of one host, read by key from a log table clustered on it."""
+    path = fresh_path(spark, "log-table")
+    store_log_table(ops.log_ingest(_lines(spark, data_dir)), path, cluster=True)
+    return ops.host_rows(read_log_table(spark, path), host)
+
+
 _P = LOG_PATTERN.replace("'", "''")
 
 _ACCEPTED = f"""
 WITH accepted AS (
-    SELECT regexp_extract(line, '{_P}', 1) AS host,
+    SELECT line, regexp_extract(line, '{_P}', 1) AS host,
            CAST(regexp_extract(line, '{_P}', 4) AS BIGINT) AS bytes,
            try_strptime(regexp_extract(line, '{_P}', 2), '%d/%b/%Y:%H:%M:%S') AS datetime
     FROM log_lines
@@ -135,6 +150,26 @@ FROM accepted
 GROUP BY 1
 """
 
+LOG_SESSIONS_SQL = _ACCEPTED + """,
+timed AS (
+    SELECT host, datetime, bytes,
+           CASE WHEN datetime - lag(datetime) OVER (PARTITION BY host ORDER BY datetime) <= INTERVAL 30 MINUTE
+                THEN 0 ELSE 1 END AS begins
+    FROM accepted WHERE datetime IS NOT NULL
+),
+numbered AS (
+    SELECT *, sum(begins) OVER (PARTITION BY host ORDER BY datetime RANGE UNBOUNDED PRECEDING) AS visit FROM timed
+)
+SELECT host, min(datetime) AS session_start, max(datetime) AS session_end, count(*) AS requests,
+       CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM numbered GROUP BY host, visit
+"""
+
+# Ids are new in every stored table, so only the other columns can be stated.
+LOG_HOST_ROWS_SQL = _ACCEPTED + f"""
+SELECT host, datetime, regexp_extract(line, '{_P}', 3) AS path, bytes FROM accepted WHERE host = '{LOOKUP_HOST}'
+"""
+
 
 def run_log_ingest(
     spark: SparkSession, log_dir: str, table_path: str, rejects_path: str | None = None, partitions: int | None = None
@@ -155,6 +190,11 @@ def run_log_correlation(spark: SparkSession, log_dir: str) -> DataFrame:
     return ops.correlation(ops.bytes_by_host(ops.accepted_lines(lines, "value")))
 
 
+def run_log_host_lookup(spark: SparkSession, table_path: str, host: str, fmt: str = "parquet", **options: str) -> DataFrame:
+    """All rows of one host from the stored log table."""
+    return ops.host_rows(read_log_table(spark, table_path, fmt, **options), host)
+
+
 def run_log_correlation_stored(spark: SparkSession, table_path: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """(r, r2) from the stored log table."""
     return ops.correlation(ops.bytes_by_host(read_log_table(spark, table_path, fmt, **options)))

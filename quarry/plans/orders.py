@@ -72,6 +72,23 @@ def denormalized_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return readers.read_table(spark, path)
 
 
+def parts_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(part_a, part_b, name_a, name_b, orders, lift): pairs of parts that five or more orders hold together."""
+    return ops.parts_bought_together(_t(spark, data_dir, "order_lines"), _t(spark, data_dir, "part_catalog"))
+
+
+PARTS_BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (
+    SELECT DISTINCT orderkey, partkey, name FROM order_lines JOIN part_catalog USING (partkey)
+),
+parts AS (SELECT partkey, count(*) AS n FROM baskets GROUP BY partkey)
+SELECT a.partkey AS part_a, b.partkey AS part_b, a.name AS name_a, b.name AS name_b, count(*) AS orders,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT orderkey) FROM baskets) / (any_value(p.n) * any_value(q.n)) AS lift
+FROM baskets a JOIN baskets b ON a.orderkey = b.orderkey AND a.partkey < b.partkey
+JOIN parts p ON p.partkey = a.partkey JOIN parts q ON q.partkey = b.partkey
+GROUP BY ALL HAVING count(*) >= 5
+"""
+
 _KEYS = ", ".join(str(k) for k in REPORT_KEYS)
 _COLS = ", ".join(ORDER_COLUMNS)
 

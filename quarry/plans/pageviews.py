@@ -46,6 +46,11 @@ def page_total_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.page_total_views(_pagecounts(spark, data_dir))
 
 
+def daily_trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(day, title, views, rise, rank): the 10 English pages per day whose views rose most since the day before."""
+    return ops.daily_trending_pages(_pagecounts(spark, data_dir), TOP_K)
+
+
 _ENGLISH_PAGES = r"""
 WITH pages AS (
     SELECT regexp_extract(file_name, '(\d{8}-\d{2})', 1) AS hour, title, views
@@ -90,6 +95,21 @@ GROUP BY language, title
 ORDER BY views DESC NULLS LAST
 """
 
+DAILY_TRENDING_PAGES_SQL = _ENGLISH_PAGES + f""",
+totals AS (
+    SELECT CAST(strptime(substr(hour, 1, 8), '%Y%m%d') AS DATE) AS day, title, CAST(sum(views) AS BIGINT) AS views
+    FROM pages GROUP BY 1, 2
+),
+rises AS (
+    SELECT t.day, t.title, t.views, t.views - coalesce(b.views, 0) AS rise
+    FROM totals t LEFT JOIN totals b ON b.title = t.title AND b.day = t.day - 1
+    WHERE t.day - 1 IN (SELECT day FROM totals)
+)
+SELECT day, title, views, rise, CAST(rank() OVER (PARTITION BY day ORDER BY rise DESC) AS INTEGER) AS rank
+FROM rises WHERE rise > 0
+QUALIFY rank() OVER (PARTITION BY day ORDER BY rise DESC) <= {TOP_K}
+"""
+
 
 def run_hourly_max_views(spark: SparkSession, in_path: str, out_path: str) -> None:
     """Page-count files in (hour from each file name); one 'hour views' line per

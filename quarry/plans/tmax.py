@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +81,27 @@ def tmax_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.scores(PipelineModel.load(path), rows)
 
 
+def tmax_fit_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(split, predictor, n, rmse, r2): the saved model against yesterday's value, on training and validation rows."""
+    path, _ = _fit_saved(spark, data_dir)
+    return ml.fit_check(PipelineModel.load(path), ml.features(_daily(spark, data_dir)))
+
+
+def tmax_forecast_station(
+    spark: SparkSession,
+    data_dir: str,
+    station: str = "STATION1",
+    today: date = date(2019, 11, 9),
+    latitude: float | None = 49.2771,
+    longitude: float | None = -122.9146,
+    elevation: float | None = 330.0,
+    tmax: float | None = 12.0,
+) -> DataFrame:
+    """(station, date, prediction): tomorrow's maximum at one given place from today's, by a saved model."""
+    path, _ = _fit_saved(spark, data_dir)
+    return ml.forecast_station(spark, PipelineModel.load(path), station, today, latitude, longitude, elevation, tmax)
+
+
 _CLEAN = """
 WITH d AS (SELECT DISTINCT * FROM daily_tmax WHERE tmax IS NOT NULL)
 """

@@ -80,27 +80,24 @@ def anchored(codes: np.ndarray, first: np.ndarray, end: np.ndarray, window: int,
 def repeated_anchors(docs: DataFrame, segment: Callable[[list[bytes]], Segments]) -> DataFrame:
     """(doc_id, codes): the anchors of each document that occur more than once in the corpus."""
 
-    def run(known: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in flat.chunks(batches):
-                found, names = segment(flat.texts(batch)), batch.column("doc_id").to_numpy()
-                code, first, place, times = np.unique(found.code, return_index=True, return_inverse=True, return_counts=True)
-                if known:
-                    many = np.flatnonzero(times[place] > 1)
-                    code, doc, again = found.code[many], names[found.row[many]], np.ones(len(many), bool)
-                else:
-                    doc, again = names[found.row[first]], times > 1
-                yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(doc), pa.array(again)], ["code", "doc_id", "again"])
-
-        return rows
-
-    schema = "code long, doc_id long, again boolean"
-    # Anchors that a task sees twice are known to repeat; of each it sends one row to be counted with those of other tasks.
-    once = docs.mapInArrow(run(False), schema)
-    total = F.sum(F.when(F.col("again"), 2).otherwise(1)).over(Window.partitionBy("code"))
-    across = once.withColumn("times", total).filter("times > 1 and not again")
-    within = docs.mapInArrow(run(True), schema)
-    return across.select("doc_id", "code").union(within.select("doc_id", "code")).groupBy("doc_id").agg(F.collect_set("code").alias("codes"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in flat.chunks(batches):
+            found, names = segment(flat.texts(batch)), batch.column("doc_id").to_numpy()
+            code, first, place, times = np.unique(found.code, return_index=True, return_inverse=True, return_counts=True)
+            many = np.flatnonzero(times[place] > 1)
+            codes = np.concatenate([code, found.code[many]]).view(np.int64)
+            docs_of = names[np.concatenate([found.row[first], found.row[many]])]
+            known = np.arange(len(codes)) >= len(code)
+            again = np.concatenate([times > 1, np.ones(len(many), bool)])
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, (codes, docs_of, again, known))), ["code", "doc_id", "again", "known"])
+
+    # Of each anchor a chunk sends one row to be counted with those of other
+    # chunks.  Where it repeats within the chunk, that is known at once: those
+    # documents' rows need no counting and are dealt by document.
+    found = docs.mapInArrow(run, "code long, doc_id long, again boolean, known boolean")
+    alike = Window.partitionBy("code", F.when(F.col("known"), F.col("doc_id")))
+    counted = found.withColumn("times", F.sum(F.when(F.col("again"), 2).otherwise(1)).over(alike))
+    return counted.filter("known or (times > 1 and not again)").groupBy("doc_id").agg(F.collect_set("code").alias("codes"))
 
 
 def judged_segments(docs: DataFrame, segment: Callable[[list[bytes]], Segments], judge: Callable[[list[Piece]], Iterator[tuple[int, int, list[int]]]]) -> DataFrame:

@@ -115,7 +115,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             items = flat.texts(batch)
             words = [item.split() for item in items]
             bounds = np.append(0, np.cumsum([len(w) for w in words]))
-            gone = regions.covered(_segment(items), batch, bounds, int(bounds[-1]))
+            gone = regions.covered(_segment, items, batch, bounds, int(bounds[-1]))
             total = np.append(0, np.cumsum(gone))[bounds]
             kept = [b" ".join([w for w, x in zip(of, gone[a : a + len(of)].tolist()) if not x]) if n else b" ".join(of) for of, a, n in zip(words, bounds.tolist(), np.diff(total).tolist())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(np.diff(total)), pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])

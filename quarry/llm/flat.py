@@ -82,6 +82,14 @@ def hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix((total[end] - total[begin]) * down[begin])
 
 
+def rolling(codes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of `size` neighbours, like `grams`, in one pass for any size."""
+    up, down = _powers(len(codes) + 1)
+    total = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * up[: len(codes)], out=total[1:])
+    return mix((total[size:] - total[:-size]) * down[: max(0, len(codes) - size + 1)])
+
+
 def grams(codes: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of `size` neighbours, at its first; the last size - 1 have none."""
     out, width, rest, done = codes, 1, size, None

@@ -29,6 +29,8 @@ from quarry.workspace import shared_dir
 PLACE_BITS = 28
 #: Bytes of segments judged at once; segments of one anchor stay together.
 BLOCK_BYTES = 2_000_000
+#: Windows whose anchors are worked out at once; the arrays for them fit a processor's cache.
+STRETCH = 1 << 17
 
 
 class Segments(NamedTuple):
@@ -54,24 +56,29 @@ class Piece(NamedTuple):
 
 def anchored(codes: np.ndarray, first: np.ndarray, end: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
     """(anchor code, text row, first window, last window) for the texts whose units are codes[first:end]."""
-    grams = flat.grams(codes, gram)
     if len(codes) < window:
         return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
+    grams = np.empty(len(codes), np.uint64)
+    places = np.empty(len(codes) - window + 1, np.int32)
     mask = np.uint64((1 << PLACE_BITS) - 1)
-    low = flat.mix(grams) & ~mask | np.arange(len(grams), dtype=np.uint64)
-    width, done = window - gram + 1, 1
-    while 2 * done <= width:
-        low, done = np.minimum(low[:-done], low[done:]), 2 * done
-    if done < width:
-        low = np.minimum(low[: len(low) - width + done], low[width - done :])
+    for begin in range(0, len(places), STRETCH):
+        part = flat.rolling(codes[begin : begin + STRETCH + window - 1], gram)
+        grams[begin : begin + len(part)] = part
+        low = part & ~mask | np.arange(len(part), dtype=np.uint64)
+        width, done = window - gram + 1, 1
+        while 2 * done <= width:
+            low, done = np.minimum(low[:-done], low[done:]), 2 * done
+        if done < width:
+            low = np.minimum(low[: len(low) - width + done], low[width - done :])
+        places[begin : begin + len(low)] = (low & mask).astype(np.int32) + begin
     full = np.flatnonzero(end - first >= window)
     change = np.zeros(len(codes) + 1, np.int8)
     change[first[full]] += 1
     change[end[full] - window + 1] -= 1
-    at = np.flatnonzero(np.cumsum(change[: len(low)], dtype=np.int8))
+    at = np.flatnonzero(np.cumsum(change[: len(places)], dtype=np.int8))
     if not len(at):
         return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
-    place = (low[at] & mask).astype(np.int64)
+    place = places[at]
     fresh = np.flatnonzero((np.diff(place, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))
     last = at[np.append(fresh[1:], len(at)) - 1]
     return grams[place[fresh]], full[np.searchsorted(first[full], at[fresh], "right") - 1], at[fresh], last
@@ -161,12 +168,14 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
         yield [Piece(key[1], *value) for key, value in merged.items()]
 
 
-def covered(found: Segments, batch: pa.RecordBatch, first: np.ndarray, units: int) -> np.ndarray:
+def covered(segment: Callable[[list[bytes]], Segments], items: list[bytes], batch: pa.RecordBatch, first: np.ndarray, units: int) -> np.ndarray:
     """Which of the chunk's units are removed; first is where each text's units begin.
 
     A segment with a verdict loses the spans that it names.  One without is a
-    further copy of an equal segment and goes as a whole.
+    further copy of an equal segment and goes as a whole.  Only texts with
+    repeated anchors are cut into segments again.
     """
+    found = segment([item if codes else b"" for item, codes in zip(items, batch.column("codes").is_valid().to_pylist())])
     change = np.zeros(units + 1, np.int32)
     kept = {(row, v["start"]): v["spans"] for row, found_in in enumerate(batch.column("verdicts").to_pylist()) for v in found_in or ()}
     for i in np.flatnonzero(wanted(found, batch)).tolist():

@@ -69,17 +69,25 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, size: int)
     return out
 
 
-def _by_doubling(names: np.ndarray) -> np.ndarray:
-    """Suffixes in order, by ranks of twice the length in each round; for texts of very many letters."""
-    rank, reach = names.astype(np.int64), 1
+def _by_doubling(names: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Suffixes in order, from their order by first letter; for texts of very many letters.
+
+    Each round doubles the length that is compared.  A suffix's rank is the
+    place where its group of equals begins, so settled ones are left alone.
+    """
+    order, rank, reach = order.copy(), np.empty(len(names), np.int64), 1
+    unsettled, key = np.arange(len(names)), names[order]
     while True:
-        after = np.zeros(len(rank), np.int64)
-        after[:-reach] = rank[reach:] + 1
-        key = rank * (len(rank) + 1) + after
-        order = np.argsort(key, kind="stable")
-        rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[0]]) != 0)
-        if rank[order[-1]] == len(rank) - 1:
+        fresh = np.append(np.diff(key, prepend=-1) != 0, True)
+        rank[order[unsettled]] = unsettled[np.maximum.accumulate(np.where(fresh[:-1], np.arange(len(key)), 0))]
+        unsettled = unsettled[~(fresh[:-1] & fresh[1:])]
+        if not len(unsettled):
             return order
+        at = order[unsettled]
+        after = np.where(at + reach < len(rank), rank[np.minimum(at + reach, len(rank) - 1)] + 1, 0)
+        key = rank[at] * (len(rank) + 1) + after
+        sorted_ = np.argsort(key)
+        order[unsettled], key = at[sorted_], key[sorted_]
         reach *= 2
 
 
@@ -103,7 +111,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     if names[-1] < len(names) - 1:
         reduced = np.empty(len(names), np.int64)
         reduced[order] = names
-        order = suffix_array(reduced.astype(np.int16)) if names[-1] < MOST_BUCKETS else _by_doubling(reduced)
+        order = suffix_array(reduced.astype(np.int16)) if names[-1] < MOST_BUCKETS else _by_doubling(reduced, order)
     return _induce(text, smaller, leftmost[order], size)
 
 
@@ -185,7 +193,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
         for batch in flat.chunks(batches):
             items = flat.texts(batch)
             data, starts = flat.join(items)
-            gone = regions.covered(_segment(items), batch, starts, len(data))
+            gone = regions.covered(_segment, items, batch, starts, len(data))
             total = np.append(0, np.cumsum(gone))
             spans = np.append(0, np.cumsum(np.diff(gone.view(np.int8), prepend=np.int8(0)) == 1))
             kept = [data[a : b - 1][~gone[a : b - 1]].tobytes() for a, b in zip(starts[:-1], starts[1:])]

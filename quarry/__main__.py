@@ -10,8 +10,7 @@ import datetime as dt
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from quarry.ml.tmax import forecast_station
-
+from quarry.ml.tmax import MODEL_KINDS, forecast_station
 from quarry.plans import colour, comments, graph, logs, orders, pageviews, tmax, weather
 from quarry.streaming import sources as stream_sources
 from quarry.streaming.log_ingest import run_log_ingest_stream
@@ -42,7 +41,9 @@ def _parser() -> argparse.ArgumentParser:
     job("daily-max-range", "stations with the day's largest temperature range", "input", "output").add_argument(
         "--sql", action="store_true"
     )
-    job("log-ingest", "parse access logs into the stored log table", "input", "table").add_argument("--rejects")
+    ingest = job("log-ingest", "parse access logs into the stored log table", "input", "table")
+    ingest.add_argument("--rejects")
+    ingest.add_argument("--partitions", type=int)
     job("log-correlation", "requests-versus-bytes correlation of raw logs", "input")
     job("log-correlation-stored", "the correlation from the stored log table", "table")
     rep = job("order-report", "orders with their part names", "orders", "lines", "parts", "output")
@@ -61,7 +62,8 @@ def _parser() -> argparse.ArgumentParser:
     cc = job("colour-train", "fit and save a colour classifier", "input", "model")
     cc.add_argument("--lab", action="store_true")
     job("colour-predict", "name the colour of every sample", "model", "input", "output")
-    job("tmax-train", "fit and save the temperature model", "input", "model")
+    train = job("tmax-train", "fit and save the temperature model", "input", "model")
+    train.add_argument("--kind", choices=MODEL_KINDS, default="gbt")
     job("tmax-forecast", "forecast tomorrow's maximum per station", "model", "input", "output")
     job("tmax-evaluate", "score a saved temperature model", "model", "input")
     one = job("tmax-predict-one", "forecast one station's next-day maximum", "model", "station", "date")
@@ -73,6 +75,8 @@ def _parser() -> argparse.ArgumentParser:
     sr.add_argument("--timeout", type=float, help="seconds to run; without it the stream is drained and stops")
     li = job("log-ingest-stream", "append new log files to the stored log table", "input", "table", "checkpoint")
     li.add_argument("--timeout", type=float, help="seconds to run; without it the folder is drained and stops")
+    for name in ("order-report", "order-lookup", "orders-denormalize", "order-upsert", "denormalized-refresh"):
+        jobs.choices[name].add_argument("--format", default="parquet", help="data source of the stored tables")
     return p
 
 
@@ -98,31 +102,31 @@ def main(argv: list[str] | None = None) -> None:
     elif a.job == "daily-max-range":
         weather.run_daily_max_range(spark, a.input, a.output, a.sql)
     elif a.job == "log-ingest":
-        logs.run_log_ingest(spark, a.input, a.table, a.rejects)
+        logs.run_log_ingest(spark, a.input, a.table, a.rejects, a.partitions)
     elif a.job == "log-correlation":
         logs.run_log_correlation(spark, a.input).show()
     elif a.job == "log-correlation-stored":
         logs.run_log_correlation_stored(spark, a.table).show()
     elif a.job == "order-report":
-        orders.run_order_report(spark, a.orders, a.lines, a.parts, a.output, a.keys)
+        orders.run_order_report(spark, a.orders, a.lines, a.parts, a.output, a.keys, a.format)
     elif a.job == "order-lookup":
-        orders.run_order_lookup(spark, a.table, a.output, a.keys)
+        orders.run_order_lookup(spark, a.table, a.output, a.keys, a.format)
     elif a.job == "bfs":
         graph.run_bfs_distances(spark, a.input, a.output, a.start, snapshots=a.snapshots)
     elif a.job == "shortest-path":
         graph.run_shortest_path(spark, a.input, a.output, a.start, a.dest)
     elif a.job == "orders-denormalize":
-        orders.run_orders_denormalize(spark, a.orders, a.lines, a.parts, a.output)
+        orders.run_orders_denormalize(spark, a.orders, a.lines, a.parts, a.output, a.format)
     elif a.job == "order-upsert":
-        orders.run_order_upsert(spark, a.orders, a.changes, a.output)
+        orders.run_order_upsert(spark, a.orders, a.changes, a.output, a.format)
     elif a.job == "denormalized-refresh":
-        orders.run_denormalized_refresh(spark, a.stored, a.changes, a.lines, a.parts, a.output)
+        orders.run_denormalized_refresh(spark, a.stored, a.changes, a.lines, a.parts, a.output, a.format)
     elif a.job == "colour-train":
         colour.run_colour_classifier(spark, a.input, a.model, "lab" if a.lab else "rgb").show()
     elif a.job == "colour-predict":
         colour.run_colour_predictions(spark, a.model, a.input, a.output)
     elif a.job == "tmax-train":
-        tmax.run_tmax_train(spark, a.input, a.model).show()
+        tmax.run_tmax_train(spark, a.input, a.model, a.kind).show()
     elif a.job == "tmax-forecast":
         tmax.run_tmax_forecast(spark, a.model, a.input, a.output)
     elif a.job == "tmax-evaluate":

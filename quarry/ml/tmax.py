@@ -19,6 +19,8 @@ from quarry.ml.split import is_training
 WITH_YESTERDAY = ["latitude", "longitude", "elevation", "day", "yd_tmax"]
 WITHOUT_YESTERDAY = ["latitude", "longitude", "elevation", "day"]
 SPLIT_SEED = 70
+#: Feature rows in one task while a model is fitted.
+ROWS_PER_PARTITION = 100_000
 MODEL_KINDS = ("tree", "forest", "gbt", "glm")
 
 
@@ -71,14 +73,8 @@ def split(rows: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
 
 
 def fit(rows: DataFrame, cols: list[str], kind: str = "gbt", seed: int = SPLIT_SEED) -> PipelineModel:
-    """Fit assembler + regressor on ``rows`` (cached for the iterations)."""
-    train = rows.persist()
-    try:
-        return Pipeline(
-            stages=[VectorAssembler(inputCols=cols, outputCol="features"), estimator(kind, seed)]
-        ).fit(train)
-    finally:
-        train.unpersist()
+    """Fit assembler + regressor on ``rows``, which the caller caches for the iterations."""
+    return Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"), estimator(kind, seed)]).fit(rows)
 
 
 def _metrics(mask) -> list:
@@ -101,16 +97,27 @@ def train_and_score(
 ) -> tuple[PipelineModel, DataFrame]:
     """Split, fit on the training side, score the validation side; returns the
     model and (model, n_train, n_validation, rmse, r2).  Saves the model to
-    ``model_path`` when given, replacing an earlier one."""
-    sided = split(complete(rows, cols), seed)
-    model = fit(sided.where("training"), cols, kind, seed)
+    ``model_path`` when given, replacing an earlier one.
+
+    The feature rows are built once, for fitting and scoring.  Their number
+    alone decides how they are partitioned, so that the same table and seed give
+    the same model whatever the session's settings."""
+    built = split(complete(rows, cols), seed).persist()
+    parts = 1 + built.count() // ROWS_PER_PARTITION
+    sided = built.repartition(parts, "station", "date").sortWithinPartitions("station", "date").persist()
+    try:
+        model = fit(sided.where("training"), cols, kind, seed)
+        n, rmse, r2 = _metrics(~F.col("training"))
+        metrics = model.transform(sided).agg(
+            F.lit(kind).alias("model"), F.count_if(F.col("training")).alias("n_train"), n.alias("n_validation"), rmse, r2
+        )
+        # One row, taken while the feature rows are cached.
+        metrics = rows.sparkSession.createDataFrame(metrics.collect(), metrics.schema)
+    finally:
+        sided.unpersist()
+        built.unpersist()
     if model_path:
         model.write().overwrite().save(model_path)
-    valid = ~F.col("training")
-    n, rmse, r2 = _metrics(valid)
-    metrics = model.transform(sided).agg(
-        F.lit(kind).alias("model"), F.count_if(F.col("training")).alias("n_train"), n.alias("n_validation"), rmse, r2
-    )
     return model, metrics
 
 

@@ -49,6 +49,10 @@ def threshold_crossing(
 
     # Thirteen digits for a count leave room for all twelve places in the product.
     count = F.count(F.lit(1)).cast("bigint" if integral else "decimal(13,0)")
+    # The join below drops null keys; without them here as well, both of its
+    # sides ask for the same counts and Spark works those out once.
+    for column in (*key, order):
+        df = df.where(F.col(column).isNotNull())
     by_value = df.groupBy(*key, order, value).agg(count.alias("n"))
     by_order = by_value.groupBy(*key, order).agg(
         F.sum(F.col(value) * F.col("n")).alias("total"),

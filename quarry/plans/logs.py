@@ -172,13 +172,19 @@ SELECT host, datetime, regexp_extract(line, '{_P}', 3) AS path, bytes FROM accep
 
 
 def run_log_ingest(
-    spark: SparkSession, log_dir: str, table_path: str, rejects_path: str | None = None, partitions: int | None = None
+    spark: SparkSession,
+    log_dir: str,
+    table_path: str,
+    rejects_path: str | None = None,
+    partitions: int | None = None,
+    fmt: str = "parquet",
+    **options: str,
 ) -> None:
     """A folder of (gzip) access-log files in; the accepted rows stored as the
     log table keyed by (host, id); rejected lines, with their file name,
     written apart as JSON when ``rejects_path`` is given."""
     lines = readers.read_text_lines(spark, log_dir, partitions, with_file_name=True, any_line_end=True)
-    store_log_table(ops.log_ingest(lines, "value"), table_path)
+    store_log_table(ops.log_ingest(lines, "value"), table_path, fmt, **options)
     if rejects_path:
         rejects = ops.log_rejects(lines, "value").withColumnRenamed("value", "line")
         rejects.write.mode("overwrite").json(rejects_path)

@@ -141,22 +141,27 @@ DENORMALIZED_REFRESH_SQL = (
 
 
 def run_order_report(
-    spark: SparkSession, orders_path: str, lines_path: str, parts_path: str, out_path: str, keys: Iterable[int]
+    spark: SparkSession,
+    orders_path: str,
+    lines_path: str,
+    parts_path: str,
+    out_path: str,
+    keys: Iterable[int],
+    fmt: str = "parquet",
+    **options: str,
 ) -> None:
-    """Stored orders, lines and parts in (any table format Spark reads; Parquet
-    by default); the report lines for ``keys`` out as text sorted by orderkey."""
-    report = ops.order_parts_report(
-        readers.read_table(spark, orders_path),
-        readers.read_table(spark, lines_path),
-        readers.read_table(spark, parts_path),
-        keys,
-    )
-    sinks.write_text_lines(report, "line", out_path, order_by=["orderkey"])
+    """Stored orders, lines and parts in; the report lines for ``keys`` out as
+    text sorted by orderkey.  ``fmt`` and ``options`` name the data source of
+    the stored tables, here and in the jobs below."""
+    stored = [readers.read_table(spark, path, fmt=fmt, **options) for path in (orders_path, lines_path, parts_path)]
+    sinks.write_text_lines(ops.order_parts_report(*stored, keys), "line", out_path, order_by=["orderkey"])
 
 
-def run_order_lookup(spark: SparkSession, orders_parts_path: str, out_path: str, keys: Iterable[int]) -> None:
+def run_order_lookup(
+    spark: SparkSession, orders_parts_path: str, out_path: str, keys: Iterable[int], fmt: str = "parquet", **options: str
+) -> None:
     """The stored orders-with-part-names table in; report lines for ``keys`` out."""
-    report = ops.order_lookup(readers.read_table(spark, orders_parts_path), keys)
+    report = ops.order_lookup(readers.read_table(spark, orders_parts_path, fmt=fmt, **options), keys)
     sinks.write_text_lines(report, "line", out_path, order_by=["orderkey"])
 
 
@@ -178,31 +183,36 @@ def run_orders_denormalize(
 ) -> None:
     """Stored orders, lines and parts in; the orders-with-part-names table out,
     keyed by orderkey, replacing earlier contents."""
-    _new_snapshot(out_path, orders_path, lines_path, parts_path)
-    denorm = ops.orders_denormalize(
-        readers.read_table(spark, orders_path), readers.read_table(spark, lines_path), readers.read_table(spark, parts_path)
-    )
-    store_orders_parts(denorm, out_path, fmt, **options)
+    inputs = (orders_path, lines_path, parts_path)
+    _new_snapshot(out_path, *inputs)
+    stored = [readers.read_table(spark, path, fmt=fmt, **options) for path in inputs]
+    store_orders_parts(ops.orders_denormalize(*stored), out_path, fmt, **options)
 
 
-def run_order_upsert(spark: SparkSession, orders_path: str, changes_path: str, out_path: str) -> None:
+def run_order_upsert(
+    spark: SparkSession, orders_path: str, changes_path: str, out_path: str, fmt: str = "parquet", **options: str
+) -> None:
     """The orders table and its change feed in; the upserted orders out as a
     new snapshot at ``out_path``, which must differ from the input."""
-    _new_snapshot(out_path, orders_path, changes_path)
-    upserted = ops.order_upsert(readers.read_table(spark, orders_path), readers.read_table(spark, changes_path))
-    sinks.write_keyed_table(upserted, out_path, ["orderkey"])
+    inputs = (orders_path, changes_path)
+    _new_snapshot(out_path, *inputs)
+    stored = [readers.read_table(spark, path, fmt=fmt, **options) for path in inputs]
+    sinks.write_keyed_table(ops.order_upsert(*stored), out_path, ["orderkey"], fmt, **options)
 
 
 def run_denormalized_refresh(
-    spark: SparkSession, stored_path: str, changes_path: str, lines_path: str, parts_path: str, out_path: str
+    spark: SparkSession,
+    stored_path: str,
+    changes_path: str,
+    lines_path: str,
+    parts_path: str,
+    out_path: str,
+    fmt: str = "parquet",
+    **options: str,
 ) -> None:
     """The stored orders-with-part-names table and the change feed in; the
     refreshed table out as a new snapshot at ``out_path``."""
-    _new_snapshot(out_path, stored_path, changes_path, lines_path, parts_path)
-    refreshed = ops.denormalized_refresh(
-        readers.read_table(spark, stored_path),
-        readers.read_table(spark, changes_path),
-        readers.read_table(spark, lines_path),
-        readers.read_table(spark, parts_path),
-    )
-    store_orders_parts(refreshed, out_path)
+    inputs = (stored_path, changes_path, lines_path, parts_path)
+    _new_snapshot(out_path, *inputs)
+    stored = [readers.read_table(spark, path, fmt=fmt, **options) for path in inputs]
+    store_orders_parts(ops.denormalized_refresh(*stored), out_path, fmt, **options)

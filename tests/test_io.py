@@ -5,6 +5,7 @@ import gzip
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import comments as comment_ops
@@ -113,17 +114,18 @@ def test_log_folder_ingest_rejects_and_stored_correlation(spark, sf001, scratch)
     assert raw.r == back.r
 
 
-def test_order_report_text_and_lookup(spark, sf001, scratch):
+@pytest.mark.parametrize("fmt", ["parquet", "orc"])
+def test_order_report_text_and_lookup(spark, sf001, scratch, fmt):
     paths = {}
     for name in ("order_headers", "order_lines", "part_catalog"):
         paths[name] = f"{scratch}/{name}"
-        tables.load(spark, sf001, name).write.parquet(paths[name])
+        tables.load(spark, sf001, name).write.format(fmt).save(paths[name])
     keys = [8, 1, 3]
-    orders.run_order_report(spark, paths["order_headers"], paths["order_lines"], paths["part_catalog"], f"{scratch}/report", keys)
+    orders.run_order_report(spark, paths["order_headers"], paths["order_lines"], paths["part_catalog"], f"{scratch}/report", keys, fmt)
     report = _text_files(f"{scratch}/report")
     assert [int(x.split(" ")[1].lstrip("#")) for x in report] == [1, 3, 8]
-    orders.store_orders_parts(orders.orders_denormalize(spark, sf001), f"{scratch}/op")
-    orders.run_order_lookup(spark, f"{scratch}/op", f"{scratch}/lookup", keys)
+    orders.store_orders_parts(orders.orders_denormalize(spark, sf001), f"{scratch}/op", fmt)
+    orders.run_order_lookup(spark, f"{scratch}/op", f"{scratch}/lookup", keys, fmt)
     assert _text_files(f"{scratch}/lookup") == report
 
 
@@ -171,13 +173,13 @@ def test_command_line_word_count(spark, scratch):
 
 
 def test_snapshot_jobs_refuse_to_overwrite_their_input(spark, sf001, scratch):
-    import pytest as _pytest
+
 
     paths = {}
     for name in ("order_headers", "order_changes", "order_lines", "part_catalog"):
         paths[name] = f"{scratch}/{name}"
         tables.load(spark, sf001, name).write.parquet(paths[name])
-    with _pytest.raises(ValueError):
+    with pytest.raises(ValueError):
         orders.run_order_upsert(spark, paths["order_headers"], paths["order_changes"], paths["order_headers"] + "/")
     orders.run_order_upsert(spark, paths["order_headers"], paths["order_changes"], f"{scratch}/snap")
     assert spark.read.parquet(f"{scratch}/snap").count() == orders.order_upsert(spark, sf001).count()

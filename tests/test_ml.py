@@ -123,3 +123,12 @@ def test_model_comparison_has_eight_fits(spark, sf001):
     for r in rows:
         if r.model != "glm":
             assert r.r2 > 0
+
+
+def test_scores_do_not_depend_on_the_shuffle_partitions(spark, daily):
+    rows, got = tmax_ml.features(daily), []
+    for partitions in ("3", "8"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        got.append(tmax_ml.train_and_score(rows, tmax_ml.WITH_YESTERDAY, "tree")[1].first())
+    assert got[0].rmse == pytest.approx(got[1].rmse, rel=1e-12)
+    assert got[0].n_train == got[1].n_train

@@ -12,8 +12,13 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def optimized(df) -> str:
-    return df._jdf.queryExecution().optimizedPlan().toString()
+@pytest.fixture()
+def hints_only(spark):
+    """Spark broadcasts nothing of its own accord, however small the test's tables are."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
 def test_order_report_pushes_key_list_into_both_scans(spark, sf001):
@@ -42,17 +47,11 @@ def test_average_score_reads_only_two_columns(spark, sf001):
     assert "HashAggregate" in p and "partial_avg" in p
 
 
-def test_broadcast_variant_never_shuffles_comments(spark, sf001):
-    p = plan(comments.relative_score_broadcast(spark, sf001))
+@pytest.mark.parametrize("bound", [1_000_000, 20])
+def test_broadcast_variant_never_shuffles_comments(spark, sf001, hints_only, bound):
+    p = plan(comment_ops.relative_score_broadcast(spark.read.parquet(f"{sf001}/comments.parquet"), bound))
     assert "BroadcastHashJoin" in p
-    assert "SortMergeJoin" not in p
-
-
-def test_broadcast_variant_falls_back_beyond_the_bound(spark, sf001):
-    df = comment_ops.relative_score_broadcast(
-        spark.read.parquet(f"{sf001}/comments.parquet"), max_communities=0
-    )
-    assert "ResolvedHint (strategy=broadcast)" not in optimized(df)
+    assert "SortMergeJoin" not in p and "Exchange hashpartitioning" not in p
 
 
 def test_top_k_is_limited_per_task_before_the_shuffle(spark, sf001):
@@ -112,7 +111,7 @@ def test_search_rounds_shuffle_only_the_frontier(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
-def test_refresh_reads_large_tables_in_place(spark, sf001):
+def test_refresh_reads_large_tables_in_place(spark, sf001, hints_only):
     from quarry.operators import orders as order_ops
     from quarry.sources import tables
 
@@ -132,12 +131,12 @@ def test_refresh_reads_large_tables_in_place(spark, sf001):
     assert "LeftSemi" in plan(refreshed) and "BroadcastHashJoin" in plan(refreshed)
 
 
-def test_upsert_falls_back_to_shuffle_beyond_the_bound(spark, sf001):
+def test_upsert_falls_back_to_shuffle_beyond_the_bound(spark, sf001, hints_only):
     from quarry.operators import orders as order_ops
     from quarry.sources import tables
 
     df = order_ops.order_upsert(tables.load(spark, sf001, "order_headers"), tables.load(spark, sf001, "order_changes"), 0)
-    assert "ResolvedHint (strategy=broadcast)" not in optimized(df)
+    assert "BroadcastHashJoin" not in plan(df)
 
 
 def test_order_report_reads_the_catalog_in_place(spark, sf001):
@@ -202,3 +201,10 @@ def test_denormalize_broadcasts_a_bounded_catalog(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "BroadcastHashJoin [partkey" in p
     assert "Exchange hashpartitioning(partkey" not in p
+
+
+def test_threshold_crossing_reads_its_table_once(spark, sf001):
+    df = weather.precipitation_threshold_crossing(spark, sf001)
+    df.collect()
+    final = plan(df).split("Initial Plan")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final

@@ -173,8 +173,6 @@ def test_command_line_word_count(spark, scratch):
 
 
 def test_snapshot_jobs_refuse_to_overwrite_their_input(spark, sf001, scratch):
-
-
     paths = {}
     for name in ("order_headers", "order_changes", "order_lines", "part_catalog"):
         paths[name] = f"{scratch}/{name}"

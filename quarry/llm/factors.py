@@ -94,11 +94,12 @@ def _segment(items: list[bytes]) -> regions.Segments:
     data, starts = flat.join(items)
     begin, end = flat.words(data)
     bounds = np.searchsorted(begin, starts)
-    code, row, low, high = regions.anchored(flat.hashes(data, begin, end), bounds[:-1], bounds[1:], WINDOW, GRAM)
+    units = flat.hashes(data, begin, end)
+    code, row, low, high = regions.anchored(units, bounds[:-1], bounds[1:], WINDOW, GRAM)
     first = bounds[row]
     if not len(code):
-        return regions.Segments(code, row, low, high, low, high, data)
-    return regions.Segments(code, row, low - first, high + WINDOW - first, begin[low], end[high + WINDOW - 1], data)
+        return regions.Segments(code, row, low, high, low, high, data, units, low)
+    return regions.Segments(code, row, low - first, high + WINDOW - first, begin[low], end[high + WINDOW - 1], data, units, low)
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -115,12 +116,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             items = flat.texts(batch)
             words = [item.split() for item in items]
             bounds = np.append(0, np.cumsum([len(w) for w in words]))
-            gone = regions.covered(_segment, items, batch, bounds, int(bounds[-1]))
+            gone = regions.covered(_segment, items, batch, bounds, int(bounds[-1]), WINDOW, common)
             total = np.append(0, np.cumsum(gone))[bounds]
             kept = [b" ".join([w for w, x in zip(of, gone[a : a + len(of)].tolist()) if not x]) if n else b" ".join(of) for of, a, n in zip(words, bounds.tolist(), np.diff(total).tolist())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(np.diff(total)), pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    return regions.judged_segments(docs, _segment, factor).mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string")
+    judged, common = regions.judged_segments(docs, _segment, factor, WINDOW, first_stays=False)
+    return judged.mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def documents_without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -76,9 +76,14 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each of the given stretches, whatever stands around them."""
-    up, down = _powers(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(UNIT_CODES[data] * up[: len(data)], out=total[1:])
+    return hashes_of_units(UNIT_CODES[data], begin, end)
+
+
+def hashes_of_units(codes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The same for stretches of units that have 64-bit codes of their own."""
+    up, down = _powers(len(codes) + 1)
+    total = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * up[: len(codes)], out=total[1:])
     return mix((total[end] - total[begin]) * down[begin])
 
 

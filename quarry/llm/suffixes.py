@@ -174,9 +174,10 @@ def later_repeats(pieces: list[regions.Piece], length: int = LENGTH) -> Iterator
 
 def _segment(items: list[bytes]) -> regions.Segments:
     data, starts = flat.join(items)
-    code, row, low, high = regions.anchored(flat.UNIT_CODES[data], starts[:-1], starts[1:] - 1, LENGTH, GRAM)
+    units = flat.UNIT_CODES[data]
+    code, row, low, high = regions.anchored(units, starts[:-1], starts[1:] - 1, LENGTH, GRAM)
     first = starts[row]
-    return regions.Segments(code, row, low - first, high + LENGTH - first, low, high + LENGTH, data)
+    return regions.Segments(code, row, low - first, high + LENGTH - first, low, high + LENGTH, data, units, low)
 
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
@@ -193,14 +194,14 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
         for batch in flat.chunks(batches):
             items = flat.texts(batch)
             data, starts = flat.join(items)
-            gone = regions.covered(_segment, items, batch, starts, len(data))
+            gone = regions.covered(_segment, items, batch, starts, len(data), LENGTH, common)
             total = np.append(0, np.cumsum(gone))
             spans = np.append(0, np.cumsum(np.diff(gone.view(np.int8), prepend=np.int8(0)) == 1))
             kept = [data[a : b - 1][~gone[a : b - 1]].tobytes() for a, b in zip(starts[:-1], starts[1:])]
             counts = [np.diff(starts) - 1, np.diff(total[starts]), np.diff(spans[starts])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, counts), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    judged = regions.judged_segments(docs, _segment, later_repeats)
+    judged, common = regions.judged_segments(docs, _segment, later_repeats, LENGTH, first_stays=True)
     return judged.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -1,8 +1,10 @@
 """Packing of documents into token sequences next to related ones.
 
-Texts are tokenized once into a table.  Its rows are then packed shard by
-shard: a shard is a run of documents of bounded size, with an inverted index of
-its documents' rarest tokens.  A seed document opens a sequence, and the
+Texts are tokenized once into a table.  Its rows are then brought into an order
+in which related documents stand close together, whatever files they come from:
+each goes to the nearest of some mean vectors of sampled documents.  They are
+packed shard by shard: a shard is a run of that order of bounded size, with an
+inverted index of its documents' rarest tokens.  A seed document opens a sequence, and the
 neighbours that score best under BM25 among those not yet used fill it up.
 Document frequencies and the mean length are those of the whole corpus.
 """
@@ -31,6 +33,10 @@ SHARD_TOKENS = 4_000_000
 #: Terms of each document in the index: those with the highest weights.
 TERMS = 12
 K1, B = 1.2, 0.75
+#: Documents that the mean vectors are worked out from, about, and how many means there are.
+SAMPLE, MEANS = 8192, 256
+#: Random directions onto which the terms' weights are projected.
+DIRECTIONS = 64
 END_OF_DOCUMENT = 0
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -81,14 +87,68 @@ def terms(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[at], np.diff(at, append=len(ordered))
 
 
+def weights(ids: np.ndarray, rarity: np.ndarray, mean_length: float) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids and their BM25 weights."""
+    term, times = terms(ids)
+    return term, rarity[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * len(ids) / mean_length))
+
+
+def vectors(docs: list[np.ndarray], rarity: np.ndarray, mean_length: float) -> np.ndarray:
+    """Each document's weights, projected and scaled to length 1."""
+    directions = np.random.default_rng(5).standard_normal((1 << 16, DIRECTIONS), np.float32)
+    found = np.zeros((len(docs), DIRECTIONS), np.float32)
+    for i, ids in enumerate(docs):
+        term, weight = weights(ids, rarity, mean_length)
+        found[i] = weight.astype(np.float32) @ directions[term]
+    return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
+
+
+def mean_vectors(sample: np.ndarray) -> np.ndarray:
+    """The means of groups of alike vectors, in the order of their main direction."""
+    means = sample[np.linspace(0, len(sample) - 1, min(MEANS, len(sample))).astype(int)]
+    for _ in range(8):
+        nearest = (sample @ means.T).argmax(1)
+        total = np.zeros_like(means)
+        np.add.at(total, nearest, sample)
+        size = np.linalg.norm(total, axis=1, keepdims=True)
+        means = np.where(size > 0, total / np.maximum(size, 1e-9), means)
+    return means[np.argsort(means @ np.linalg.svd(means - means.mean(0), full_matrices=False)[2][0], kind="stable")]
+
+
+def related_together(stored: DataFrame, rarity: np.ndarray, mean_length: float, documents: int) -> DataFrame:
+    """The (doc_id, ids) rows, dealt and sorted by their nearest and second nearest mean vector.
+
+    Very many alike documents are spread over partitions by a hash of doc_id.
+    """
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in flat.chunks(batches, "ids"):
+            found = vectors([np.frombuffer(x, np.uint16) for x in batch.column("ids").to_pylist()], rarity, mean_length)
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in found], pa.binary())], ["vector"])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in flat.chunks(batches, "ids"):
+            near = vectors([np.frombuffer(x, np.uint16) for x in batch.column("ids").to_pylist()], rarity, mean_length) @ means.T
+            first = near.argmax(1)
+            near[np.arange(len(near)), first] = -2
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first * MEANS + near.argmax(1))], ["doc_id", "ids", "place"])
+
+    mixed = F.xxhash64(F.col("doc_id").cast("string"))
+    sample = stored.filter(F.pmod(mixed, F.lit(max(1, documents // SAMPLE))) == 0).select("ids").mapInArrow(project, "vector binary").collect()
+    if not sample:
+        return stored
+    means = mean_vectors(np.frombuffer(b"".join(sorted(bytes(r.vector) for r in sample)), np.float32).reshape(-1, DIRECTIONS))
+    placed = stored.mapInArrow(place, f"doc_id {stored.schema['doc_id'].dataType.simpleString()}, ids binary, place long")
+    return placed.repartitionByRange("place", mixed).sortWithinPartitions("place", mixed).select("doc_id", "ids")
+
+
 class Shard:
     """Documents with an inverted index of their weightiest terms."""
 
     def __init__(self, docs: list[np.ndarray], rarity: np.ndarray, mean_length: float):
         found = []
         for ids in docs:
-            term, times = terms(ids)
-            weight = rarity[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * len(ids) / mean_length))
+            term, weight = weights(ids, rarity, mean_length)
             best = np.argpartition(weight, -TERMS)[-TERMS:] if len(term) > TERMS else slice(None)
             found.append((term[best], weight[best]))
         self.terms = [t for t, _ in found]
@@ -191,7 +251,7 @@ def pack_documents(docs: DataFrame, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([names_of.take(pa.array(columns[0])), *map(pa.array, columns[1:])], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return stored.mapInArrow(run, f"doc_id {kind}, " + ", ".join(f"{n} bigint" for n in names[1:]))
+    return related_together(stored, rarity, mean_length, int(documents)).mapInArrow(run, f"doc_id {kind}, " + ", ".join(f"{n} bigint" for n in names[1:]))
 
 
 def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:

@@ -4,7 +4,7 @@ Texts are tokenized once into a table.  Its rows are then brought into an order
 in which related documents stand close together, whatever files they come from:
 each goes to the nearest of some mean vectors of sampled documents.  They are
 packed shard by shard: a shard is a run of that order of bounded size, with an
-inverted index of its documents' rarest tokens.  A seed document opens a sequence, and the
+inverted index of all its documents' tokens.  A seed document opens a sequence, and the
 neighbours that score best under BM25 among those not yet used fill it up.
 Document frequencies and the mean length are those of the whole corpus.
 """
@@ -15,6 +15,7 @@ import base64
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ from quarry.workspace import fresh_path
 WINDOW = 1024
 #: Tokens of a shard, which one task holds at a time.
 SHARD_TOKENS = 4_000_000
-#: Terms of each document in the index: those with the highest weights.
-TERMS = 12
+#: Neighbours that are ranked at once; more are ranked when those are used up.
+AT_ONCE = 64
 K1, B = 1.2, 0.75
 #: Documents that the mean vectors are worked out from, about, and how many means there are.
 SAMPLE, MEANS = 8192, 256
@@ -93,13 +94,17 @@ def weights(ids: np.ndarray, rarity: np.ndarray, mean_length: float) -> tuple[np
     return term, rarity[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * len(ids) / mean_length))
 
 
+@lru_cache(1)
+def directions() -> np.ndarray:
+    return np.random.default_rng(5).standard_normal((1 << 16, DIRECTIONS), np.float32)
+
+
 def vectors(docs: list[np.ndarray], rarity: np.ndarray, mean_length: float) -> np.ndarray:
     """Each document's weights, projected and scaled to length 1."""
-    directions = np.random.default_rng(5).standard_normal((1 << 16, DIRECTIONS), np.float32)
-    found = np.zeros((len(docs), DIRECTIONS), np.float32)
+    found, of_term = np.zeros((len(docs), DIRECTIONS), np.float32), directions()
     for i, ids in enumerate(docs):
         term, weight = weights(ids, rarity, mean_length)
-        found[i] = weight.astype(np.float32) @ directions[term]
+        found[i] = weight.astype(np.float32) @ of_term[term]
     return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
 
 
@@ -143,30 +148,47 @@ def related_together(stored: DataFrame, rarity: np.ndarray, mean_length: float,
 
 
 class Shard:
-    """Documents with an inverted index of their weightiest terms."""
+    """Documents with an index of all their terms.
+
+    Terms that more than half of the documents have are kept as columns of a
+    matrix, the others as lists of documents.
+    """
 
     def __init__(self, docs: list[np.ndarray], rarity: np.ndarray, mean_length: float):
-        found = []
-        for ids in docs:
-            term, weight = weights(ids, rarity, mean_length)
-            best = np.argpartition(weight, -TERMS)[-TERMS:] if len(term) > TERMS else slice(None)
-            found.append((term[best], weight[best]))
+        found = [weights(ids, rarity, mean_length) for ids in docs]
         self.terms = [t for t, _ in found]
-        term = np.concatenate(self.terms)
+        term, weight = np.concatenate(self.terms), np.concatenate([w for _, w in found])
+        doc = np.repeat(np.arange(len(docs)), [len(t) for t in self.terms])
+        having = np.bincount(term, minlength=1 << 16)
+        common = np.flatnonzero(2 * having > len(docs))
+        self.column = np.full(1 << 16, -1)
+        self.column[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(common), len(docs)))
+        often = self.column[term] >= 0
+        self.matrix[self.column[term[often]], doc[often]] = weight[often]
+        term, doc, weight = term[~often], doc[~often], weight[~often]
         order = np.argsort(term, kind="stable")
-        self.doc = np.repeat(np.arange(len(docs)), [len(t) for t in self.terms])[order]
-        self.weight = np.concatenate([w for _, w in found])[order]
-        self.bounds = np.searchsorted(term[order], np.arange((1 << 16) + 1))
+        self.doc, self.weight = doc[order], weight[order]
+        self.bounds = np.searchsorted(term[order], np.arange((1 << 16) + 1)).tolist()
+
+    def scores(self, seed: int) -> np.ndarray:
+        """The BM25 score of every document for the seed's terms."""
+        column = self.column[self.terms[seed]]
+        asked = np.zeros(len(self.matrix))
+        asked[column[column >= 0]] = 1
+        total = asked @ self.matrix
+        slices = [slice(self.bounds[t], self.bounds[t + 1]) for t in self.terms[seed][column < 0].tolist()]
+        if slices:
+            total += np.bincount(np.concatenate([self.doc[s] for s in slices]), np.concatenate([self.weight[s] for s in slices]), len(total))
+        return total
+
 
-    def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """The unused documents that share terms with the seed, best first."""
-        slices = [slice(self.bounds[t], self.bounds[t + 1]) for t in self.terms[seed].tolist()]
-        doc = np.concatenate([self.doc[s] for s in slices])
-        weight = np.concatenate([self.weight[s] for s in slices])[free := unused[doc]]
-        if not len(weight):
-            return doc[:0]
-        one, place = np.unique(doc[free], return_inverse=True)
-        return one[np.argsort(-np.bincount(place, weight), kind="stable")]
+def best(scores: np.ndarray, unused: np.ndarray) -> np.ndarray:
+    """The unused documents with the highest scores, best first; those that share no term are left out."""
+    left = np.flatnonzero(unused & (scores > 0))
+    if len(left) > AT_ONCE:
+        left = left[np.argpartition(-scores[left], AT_ONCE)[:AT_ONCE]]
+    return left[np.lexsort((left, -scores[left]))]
 
 
 def pack(docs: list[np.ndarray], rarity: np.ndarray, mean_length: float, window: int = WINDOW) -> list[list[tuple[int, int, int]]]:
@@ -187,7 +209,7 @@ def pack(docs: list[np.ndarray], rarity: np.ndarray, mean_length: float, window:
             after += 1
         if after == len(docs):
             break
-        row, room, queue = [], window, [after]
+        row, room, queue, scores = [], window, [after], None
         while room and queue:
             for d in queue:
                 length = min(room, int(sizes[d] - start[d]))
@@ -198,7 +220,8 @@ def pack(docs: list[np.ndarray], rarity: np.ndarray, mean_length: float, window:
                 if not room:
                     break
             if room:
-                queue = shard.neighbours(row[0][0], unused).tolist()
+                scores = shard.scores(row[0][0]) if scores is None else scores
+                queue = best(scores, unused).tolist()
                 if not queue:
                     while after < len(docs) and not unused[after]:
                         after += 1

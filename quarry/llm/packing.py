@@ -12,10 +12,11 @@ Document frequencies and the mean length are those of the whole corpus.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -43,10 +44,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 
 def load_tokenizer(folder: str) -> tiktoken.Encoding:
-    """The byte-level BPE vocabulary of byte_bpe_50k; names of special tokens in a text are ordinary text."""
+    """The byte-level BPE vocabulary of byte_bpe_50k with the added tokens of its JSON file."""
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as settings:
+        added = {token["content"]: token["id"] for token in json.load(settings)["added_tokens"]}
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def tokenize(docs: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray, float]:
@@ -57,7 +60,7 @@ def tokenize(docs: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray, float
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, having, total = load_tokenizer(folder).encode_ordinary, np.zeros(1 << 16, np.int64), 0
+        encode, having, total = partial(load_tokenizer(folder).encode, allowed_special="all"), np.zeros(1 << 16, np.int64), 0
         for batch in flat.chunks(batches):
             rows = []
             for text in batch.column("text").to_pylist():

@@ -32,12 +32,10 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{24,}")
 NAMES = ("passw", "secret", "token", "api_key", "apikey")
-#: Long strings of letters, digits and key characters; both letters and digits must occur.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z+/_=-]*[0-9][A-Za-z0-9+/_=-]{7,}(?![A-Za-z0-9+/_=-])")
+#: Strings of 16 or more letters, digits and key characters, with or without digits.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 #: MD5, SHA-1, SHA-256 and SHA-512 digests, UUIDs, and plain numbers with marks.
 KNOWN = re.compile(r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+")
-SHORTEST = 16
-DIGIT = re.compile("[0-9]")
 
 
 def load_vocabulary(folder: str) -> tiktoken.Encoding:
@@ -61,10 +59,9 @@ def scanner(folder: str) -> Callable[[str], list[tuple[int, int, int]]]:
         if "AKIA" in text:
             found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
         found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-        if DIGIT.search(text):
-            for m in CANDIDATE.finditer(text):
-                if len(m[0]) >= SHORTEST and re.search("[A-Za-z]", m[0]) and not KNOWN.fullmatch(m[0]) and is_random(m[0]):
-                    found.append((m.start(), 3, m.end()))
+        for m in CANDIDATE.finditer(text):
+            if not KNOWN.fullmatch(m[0]) and is_random(m[0]):
+                found.append((m.start(), 3, m.end()))
         return sorted(found)
 
     return run

@@ -35,6 +35,11 @@ FOUND = re.compile(
     r"|(?P<phone>(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![\w-]|[ ][0-9]))"
     r"|(?P<card>(?<!\w)[0-9](?:[ -]?[0-9]){12,18}(?!\w))"
 )
+#: Numbers written in groups, which short numbers or capital words beside them can seem to belong to.
+GROUPED = {
+    "iban": re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"),
+    "card": re.compile(r"[0-9](?:[ -]?[0-9]){12,18}"),
+}
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ")
 ALPHABET_OF = {c: a for a in ALPHABETS for c in a}
 
@@ -159,25 +164,38 @@ def _email(text: str, key: bytes) -> str | None:
 KINDS = {"email": _email, "iban": _iban, "ip": _ip, "iso": _iso, "day": _day, "ssn": _ssn, "phone": _phone, "card": _card}
 
 
+def _replace(kind: str, value: str, key: bytes) -> tuple[int, int, str] | None:
+    """Where the valid number in a match begins and ends, and its pseudonym; whole groups beside it may be left out."""
+    if (new := KINDS[kind](value, key)) is not None:
+        return 0, len(value), new
+    if kind in GROUPED:
+        gaps = [m.start() for m in re.finditer("[ -]", value)]
+        for begin in [0, *(gap + 1 for gap in gaps)]:
+            for end in [len(value), *reversed(gaps)]:
+                part = value[begin:end]
+                if GROUPED[kind].fullmatch(part) and (new := KINDS[kind](part, key)) is not None:
+                    return begin, end, new
+    return None
+
+
 def pseudonymiser(key: bytes) -> Callable[[str], tuple[str, int]]:
     """A function from a text to the text with pseudonyms, and how many there are."""
 
     @lru_cache(100_000)
-    def of(kind: str, value: str) -> str | None:
-        return KINDS[kind](value, key)
+    def of(kind: str, value: str) -> tuple[int, int, str] | None:
+        return _replace(kind, value, key)
 
     def run(text: str) -> tuple[str, int]:
         if not ANY.search(text):
             return text, 0
-        found = 0
-
-        def put(match: re.Match) -> str:
-            nonlocal found
-            new = of(match.lastgroup, match[0])
-            found += new is not None
-            return match[0] if new is None else new
-
-        return FOUND.sub(put, text), found
+        out, done, at = [], 0, 0
+        while match := FOUND.search(text, at):
+            at = match.end()
+            if replaced := of(match.lastgroup, match[0]):
+                begin, end, new = replaced
+                out += text[done : match.start() + begin], new
+                done = at = match.start() + end
+        return "".join([*out, text[done:]]), len(out) // 2
 
     return run
 

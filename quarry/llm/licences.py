@@ -71,13 +71,26 @@ def _pairs(words: str) -> Column:
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """(doc_id, paragraph, text, words) for each line of a document; a null text has one empty line.
+    """(doc_id, paragraph, lines, text, words) for each line of a document; a null text has one empty line.
+
+    A sentence that is wrapped over several lines has a further row, with all of
+    them joined: it goes on until a line ends in a full stop or a blank one comes.
+    paragraph is the first line's number from 0, and lines how many there are.
 
     The words come out of the generator with the line: later filters then work
     on them as they are, where Spark would otherwise split the text anew.
     """
-    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.struct(line.alias("text"), _words(line).alias("words")))
-    return docs.select("doc_id", F.posexplode_outer(lines).alias("paragraph", "line")).select("doc_id", "paragraph", "line.text", "line.words")
+    filled = lambda line: line.rlike(r"[\p{L}\p{N}]")
+    stops = lambda line: F.substring(line, -8, 8).rlike(r"[.!?][^\p{L}\p{N}]*$")
+    row = lambda text, first, count: F.struct(first.alias("paragraph"), count.alias("lines"), text.alias("text"), _words(text).alias("words"))
+    goes_on = lambda line, i: filled(line) & ~stops(line) & F.coalesce(filled(F.get("all_lines", i + 1)), F.lit(False))
+    split = docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), "\n").alias("all_lines"))
+    ends = split.withColumn("ends", F.filter(F.transform("all_lines", lambda line, i: F.when(~goes_on(line, i), i)), lambda i: i.isNotNull()))
+    first = lambda k: F.coalesce(F.get("ends", k - 1) + 1, F.lit(0))
+    spans = F.filter(F.transform("ends", lambda end, k: F.struct(first(k).alias("first"), (end - first(k) + 1).alias("count"))), lambda span: span["count"] > 1)
+    joined = F.transform(spans, lambda span: row(F.array_join(F.slice("all_lines", span["first"] + 1, span["count"]), " "), span["first"], span["count"]))
+    single = F.transform("all_lines", lambda line, i: row(line, i, F.lit(1)))
+    return ends.select("doc_id", F.explode(F.concat(single, joined)).alias("line")).select("doc_id", "line.*")
 
 
 def _featured(rows: DataFrame) -> DataFrame:
@@ -94,7 +107,7 @@ def fit(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LicenceMod
     """Train on the notices and on the paragraphs of the documents with the smallest hashed ids."""
     notices = _notices(docs.sparkSession)
     chosen = docs.select("doc_id").orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id").limit(sample_documents)
-    ordinary = paragraphs(docs.join(F.broadcast(chosen), "doc_id", "left_semi"))
+    ordinary = paragraphs(docs.join(F.broadcast(chosen), "doc_id", "left_semi")).filter("lines = 1")
     # Sampled paragraphs that speak of licences aren't ordinary text.
     ordinary = ordinary.filter(~F.arrays_overlap("words", F.array(*map(F.lit, ("licensed", "license", "licence", "rights", "copyright", "permission"))))).dropDuplicates(["text"]).withColumn("place", F.xxhash64("text")).cache()
     count = sum(map(len, NOTICES.values()))
@@ -113,19 +126,25 @@ def fit(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LicenceMod
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """(doc_id, paragraph, family, probability, overlap) for each paragraph with a licence notice.
 
-    paragraph counts lines from 0.  family is `unknown` where the classifier
+    paragraph counts lines from 0; a notice wrapped over several lines has the
+    number of the first line of its sentence.  family is `unknown` where the classifier
     sees a licence but no notice of the family it names is in the paragraph.
     Null and empty texts have no paragraphs with notices.
     """
-    scored = model.classifier.transform(_featured(paragraphs(docs.select("doc_id", "text"))).select("doc_id", "paragraph", "pairs", "features"))
+    scored = model.classifier.transform(_featured(paragraphs(docs.select("doc_id", "text"))).select("doc_id", "paragraph", "lines", "pairs", "features"))
     chance = vector_to_array("probability")
-    likely = scored.filter("prediction != 0").select("doc_id", "paragraph", "pairs", chance[F.col("prediction").cast("int")].alias("probability"), F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1).alias("named"))
+    likely = scored.filter("prediction != 0").select("doc_id", "paragraph", "lines", "pairs", chance[F.col("prediction").cast("int")].alias("probability"), F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1).alias("named"))
     notices = _notices(docs.sparkSession).withColumn("notice_words", _words(F.col("notice_text"))).withColumn("notice_pairs", F.array_distinct(_pairs("notice_words")))
     notices = notices.groupBy(F.col("family").alias("named")).agg(F.collect_list("notice_pairs").alias("notices"))
     held = F.transform("notices", lambda pairs: F.size(F.array_intersect(pairs, "pairs")) / F.size(pairs))
     compared = likely.filter(F.col("probability") >= model.least).join(F.broadcast(notices), "named").withColumn("overlap", F.array_max(held))
     family = F.when(F.col("overlap") >= OVERLAP, F.col("named")).otherwise("unknown")
-    return compared.select("doc_id", "paragraph", family.alias("family"), "probability", "overlap")
+    found = compared.select("doc_id", F.struct("paragraph", "lines", family.alias("family"), "probability", "overlap").alias("notice"))
+    # Of a wrapped notice and its single lines, the one that names the family counts.
+    found = found.filter("notice.lines = 1 or notice.family != 'unknown'").groupBy("doc_id").agg(F.collect_list("notice").alias("all_found"))
+    holds = lambda long, line: (long["lines"] > 1) & (line["lines"] == 1) & line["paragraph"].between(long["paragraph"], long["paragraph"] + long["lines"] - 1)
+    told = lambda x: F.exists("all_found", lambda y: (holds(y, x) & (x["family"] == "unknown")) | (holds(x, y) & (x["family"] == y["family"])))
+    return found.select("doc_id", F.explode(F.filter("all_found", lambda x: ~told(x))).alias("notice")).select("doc_id", "notice.paragraph", "notice.family", "notice.probability", "notice.overlap")
 
 
 def documents_licences(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -94,9 +94,14 @@ def fit(labelled: DataFrame, per_language: int = 400, landmarks: int = 128, ridg
     return LanguageModel(names, columns, norms, root @ solved)
 
 
+def lettered(items: list[bytes]) -> np.ndarray:
+    """Which texts have a letter."""
+    return np.array([any(map(str.isalpha, x.decode("utf-8", "replace"))) for x in items], bool)
+
+
 def predict(model: LanguageModel, items: list[bytes]) -> tuple[list[str], np.ndarray]:
     """The best language of each text and its score from 0 to 1; `und` and 0 without a letter or a fitted language."""
-    letters = np.array([any(map(str.isalpha, x.decode("utf-8", "replace"))) for x in items], bool)
+    letters = lettered(items)
     if not model.languages:
         return [UNKNOWN] * len(items), np.zeros(len(items))
     scores = _kernel(presence(items), model.landmarks, model.norms) @ model.weights
@@ -121,12 +126,17 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language can be told, with all their columns; those that get `und` go."""
+    """The documents with all their columns, without those that have no letter.
+
+    Only such texts are rejected, whatever the language of the others; they stay
+    too if the model has no language.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in flat.chunks(batches, rows=BLOCK):
-            best, _ = predict(model, flat.texts(batch))
-            yield batch.filter(pa.array([x != UNKNOWN for x in best], pa.bool_()))
+            items = flat.texts(batch)
+            told = [x != UNKNOWN for x in predict(model, items)[0]] if model.languages else lettered(items)
+            yield batch.filter(pa.array(told, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

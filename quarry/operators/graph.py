@@ -10,6 +10,8 @@ round.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +41,34 @@ def adjacency_edges(lines: DataFrame, column: str = "line") -> DataFrame:
     return edges.where(F.col("dst").isNotNull())
 
 
-def _prepared_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Distinct (src, dst), hash-partitioned on src into ``partitions`` (by
-    default the session's shuffle partition count), sorted on src within each
+# Edges of one source that stay in one partition; a larger source is split.
+LINKS_PER_PART = 100_000
+# Largest number of split sources that is sent to every worker.
+MAX_BROADCAST_SOURCES = 1_000_000
+
+
+@dataclass(frozen=True)
+class _Links:
+    """Cached edges (src, dst), partitioned by source.  Sources with very many
+    links are dealt over several partitions by a column ``part``; ``split``
+    holds (split_src, parts) for them, or is None when there are none."""
+
+    edges: DataFrame
+    split: DataFrame | None
+
+    def follow(self, nodes: DataFrame) -> DataFrame:
+        """``nodes`` (node, ...) with each of their links (src, dst); only the nodes are shuffled."""
+        if self.split is None:
+            return nodes.join(self.edges, F.col("node") == F.col("src"))
+        each = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("of_part")
+        dealt = nodes.join(self.split, F.col("node") == F.col("split_src"), "left").select(*nodes.columns, each)
+        met = dealt.join(self.edges, (F.col("node") == F.col("src")) & (F.col("of_part") == F.col("part")))
+        return met.drop("of_part", "part")
+
+
+def _prepared_edges(edges: DataFrame, partitions: int | None = None, links_per_part: int | None = None) -> _Links:
+    """The distinct edges, hash-partitioned on their source into ``partitions``
+    (by default the session's shuffle partition count), sorted within each
     partition and cached.
 
     A cached plan keeps that partitioning and order, so every round's join
@@ -50,17 +77,23 @@ def _prepared_edges(edges: DataFrame, partitions: int | None = None) -> DataFram
     explicit partition count keeps adaptive execution from coalescing the
     partitions, which would drop the partitioning.  Lost cache blocks are
     recomputed from the edges' own lineage."""
-    shared_dir(edges.sparkSession)
-    n = partitions or int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    e = (
-        edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint"))
-        .repartition(n, "src")
-        .distinct()
-        .sortWithinPartitions("src")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    spark = edges.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bound = links_per_part or LINKS_PER_PART
+    e = edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint"))
+    counted = e.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / bound).cast("int").alias("parts"))
+    split = counted.where("parts > 1").withColumnRenamed("src", "split_src").checkpoint(eager=True)
+    many = split.count()
+    keys = ["src"]
+    if many:
+        split = F.broadcast(split) if many <= MAX_BROADCAST_SOURCES else split
+        part = F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1))).cast("int").alias("part")
+        e = e.join(split, F.col("src") == F.col("split_src"), "left").select("src", part, "dst")
+        keys.append("part")
+    e = e.repartition(n, *keys).distinct().sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
     e.count()
-    return e
+    return _Links(e, split if many else None)
 
 
 def bfs_distances(
@@ -76,14 +109,14 @@ def bfs_distances(
     to ``<snapshot_dir>/iter-<round>``.  ``partitions`` sizes the cached edge
     set (default: the session's shuffle partition count)."""
     spark = edges.sparkSession
-    e = _prepared_edges(edges, partitions)
+    links = _prepared_edges(edges, partitions)
     try:
-        return _bfs_rounds(spark, e, start, max_hops, snapshot_dir)
+        return _bfs_rounds(spark, links, start, max_hops, snapshot_dir)
     finally:
-        e.unpersist()
+        links.edges.unpersist()
 
 
-def _bfs_rounds(spark, e: DataFrame, start: int, max_hops: int, snapshot_dir: str | None) -> DataFrame:
+def _bfs_rounds(spark, links: _Links, start: int, max_hops: int, snapshot_dir: str | None) -> DataFrame:
     origin = spark.range(1).select(
         F.lit(start).cast("bigint").alias("node"),
         F.lit(None).cast("bigint").alias("source"),
@@ -93,9 +126,7 @@ def _bfs_rounds(spark, e: DataFrame, start: int, max_hops: int, snapshot_dir: st
     visited = origin.select("node")
     frontier = origin.select("node")
     for hop in range(1, max_hops + 1):
-        reached = frontier.join(e, frontier["node"] == e["src"]).select(
-            F.col("dst").alias("node"), F.col("src").alias("source")
-        )
+        reached = links.follow(frontier).select(F.col("dst").alias("node"), F.col("src").alias("source"))
         # Spark would push an anti-join below the join with the edges and shuffle
         # all of them; a left join against distinct nodes stays above it.
         seen = visited.select(F.col("node").alias("seen")).distinct()
@@ -146,11 +177,11 @@ def shortest_path(
     if start == dest:
         found = start_row
     else:
-        e = _prepared_edges(edges, partitions)
+        links = _prepared_edges(edges, partitions)
         try:
-            found = _path_rounds(e, start_row, dest, max_hops)
+            found = _path_rounds(links, start_row, dest, max_hops)
         finally:
-            e.unpersist()
+            links.edges.unpersist()
     if found is None:
         return spark.createDataFrame([], PATH_SCHEMA)
     return found.select(F.posexplode("path").alias("step", "node")).select(
@@ -158,15 +189,13 @@ def shortest_path(
     )
 
 
-def _path_rounds(e: DataFrame, start_row: DataFrame, dest: int, max_hops: int) -> DataFrame | None:
+def _path_rounds(links: _Links, start_row: DataFrame, dest: int, max_hops: int) -> DataFrame | None:
     """Search rounds of shortest_path; the checkpointed row of ``dest`` with
     its path, or None when it is not reached."""
     visited = start_row.select("node")
     frontier = start_row
     for _ in range(max_hops):
-        reached = frontier.join(e, frontier["node"] == e["src"]).select(
-            F.col("dst").alias("node"), F.array_append("path", F.col("dst")).alias("path")
-        )
+        reached = links.follow(frontier).select(F.col("dst").alias("node"), F.array_append("path", F.col("dst")).alias("path"))
         # Collapse the candidate paths per node first (partial aggregation
         # inside each task), so a hub with many in-links costs one row per
         # task in the anti-join.
@@ -186,8 +215,6 @@ def _path_rounds(e: DataFrame, start_row: DataFrame, dest: int, max_hops: int) -
     return None
 
 
-# Edges of one source that stay in one partition; a larger source is split.
-LINKS_PER_PART = 100_000
 # Ranking rounds between two checkpoints.
 ROUNDS_PER_CHECKPOINT = 4
 

@@ -87,7 +87,8 @@ def test_no_python_evaluation(spark, sf001, job):
         assert node not in p
 
 
-def test_search_rounds_shuffle_only_the_frontier(spark, sf001):
+@pytest.mark.parametrize("links_per_part", [None, 5])
+def test_search_rounds_shuffle_only_the_frontier(spark, sf001, links_per_part):
     from pyspark.sql import functions as F
 
     from quarry.operators import graph as graph_ops
@@ -96,9 +97,9 @@ def test_search_rounds_shuffle_only_the_frontier(spark, sf001):
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        edges = graph_ops._prepared_edges(graph_ops.adjacency_edges(tables.load(spark, sf001, "link_lines")))
+        links = graph_ops._prepared_edges(graph_ops.adjacency_edges(tables.load(spark, sf001, "link_lines")), None, links_per_part)
         frontier = spark.range(50).select(F.col("id").alias("node"))
-        joined = frontier.join(edges, frontier["node"] == edges["src"])
+        joined = links.follow(frontier)
         joined.write.format("noop").mode("overwrite").save()
         # Only the part above the cached edges counts; below it is the plan
         # that built the cache once.
@@ -106,7 +107,7 @@ def test_search_rounds_shuffle_only_the_frontier(spark, sf001):
         assert "InMemoryTableScan" in p
         assert p.count("Exchange hashpartitioning") == 1
         assert "Exchange hashpartitioning(node" in p
-        edges.unpersist()
+        links.edges.unpersist()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 

@@ -92,3 +92,20 @@ def test_fit_check_agrees_with_the_training_scores(spark, sf001):
 def test_station_forecast_without_a_number_is_null(spark, sf001):
     row = tmax_jobs.tmax_forecast_station(spark, sf001, tmax=None).collect()
     assert [tuple(r) for r in row] == [("STATION1", dt.date(2019, 11, 10), None)]
+
+
+@pytest.mark.parametrize("links_per_part", [100_000, 3])
+def test_searches_give_the_same_rows_when_sources_are_split(spark, monkeypatch, links_per_part):
+    monkeypatch.setattr(graph, "LINKS_PER_PART", links_per_part)
+    draw = random.Random(2)
+    edges = {(draw.randrange(40), draw.randrange(60)) for _ in range(90)} | {(0, x) for x in range(5, 20)}
+    rows = spark.createDataFrame([*edges, *list(edges)[:9]], "src long, dst long")
+    distance, level = {0: 0}, [0]
+    while level:
+        level = [b for b in {b for a, b in edges if a in level} if b not in distance]
+        distance |= dict.fromkeys(level, max(distance.values()) + 1)
+    want = {(b, a, d) for b, d in distance.items() for a in distance if (a, b) in edges and distance[a] == d - 1}
+    assert {tuple(r) for r in graph.bfs_distances(rows, 0, 9, partitions=4).collect()} == want | {(0, None, 0)}
+    far = max(distance, key=lambda v: (distance[v], v))
+    path = [r.node for r in graph.shortest_path(rows, 0, far, 9, partitions=4).orderBy("step").collect()]
+    assert len(path) == distance[far] + 1 and set(zip(path, path[1:])) <= edges

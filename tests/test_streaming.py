@@ -3,6 +3,7 @@ results equal the batch computation, also across a stop and restart."""
 
 import gzip
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from quarry.sources.schemas import MESSAGE_SCHEMA
 from quarry.operators.logs import log_ingest
 from quarry.plans import logs
 from quarry.streaming.log_ingest import run_log_ingest_stream
-from quarry.streaming.regression import decode_points, regression, run_stream_regression
+from quarry.streaming.regression import RANGES, decode_points, regression, run_stream_regression
 from quarry.streaming.sources import log_files, message_files
 
 
@@ -113,3 +114,22 @@ def test_no_messages_give_one_row_of_nulls(spark, scratch):
     os.makedirs(f"{scratch}/none")
     got = run_stream_regression(message_files(spark, f"{scratch}/none"), f"{scratch}/cp", f"{scratch}/out").collect()
     assert [tuple(r) for r in got] == [(None, None)]
+
+
+def test_state_is_one_range_per_partition_and_gap(spark, scratch):
+    src, cp, out = f"{scratch}/in", f"{scratch}/cp", f"{scratch}/out"
+    draw = random.Random(3)
+    # Made-up points; copies come in the same batch and in later ones.
+    points = [(p, o, f"{draw.uniform(-9, 9)} {draw.uniform(1e6, 2e6)}") for p in range(3) for o in range(200)]
+    late = points.pop(77)
+    sent = draw.sample(points, len(points)) + draw.choices(points, k=300)
+    for start in range(0, len(sent), 250):
+        _messages(spark, src, sent[start : start + 250])
+        run_stream_regression(message_files(spark, src), cp, out)
+    ranges = spark.read.schema(RANGES).parquet(*[f"{cp}/line/{(len(sent) - 1) // 250 % 2}/ranges"])
+    assert sorted(map(tuple, ranges.collect())) == [(0, 0, 76), (0, 78, 199), (1, 0, 199), (2, 0, 199)]
+    _messages(spark, src, [late, late])
+    got = run_stream_regression(message_files(spark, src), cp, out).first()
+    every = spark.createDataFrame([tuple(map(float, v.split())) for _, _, v in [*points, late]], "x double, y double")
+    want = regression(every).first()
+    assert (got.slope, got.intercept) == (pytest.approx(want.slope, rel=1e-9), pytest.approx(want.intercept, rel=1e-9))

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # also match before a final line break.
 LOG_PATTERN = r'^(\S+) - - \[(\S+) [+-]\d+\] "[A-Z]+ (\S+) HTTP/\d\.\d" \d+ (\d+)\z'
 
+# The status of an accepted line, between the request and the byte count.
+STATUS_PATTERN = r'" (\d+) \d+\z'
+
 # The time field, dd/MMM/yyyy:HH:mm:ss.
 LOG_TIME_PATTERN = r"^\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}\z"
 

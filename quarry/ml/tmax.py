@@ -3,7 +3,11 @@ feature importances and next-day forecasts."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
@@ -11,6 +15,7 @@ from pyspark.ml.regression import (
     GeneralizedLinearRegression,
     RandomForestRegressor,
 )
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,20 +97,29 @@ def scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).agg(*_metrics(F.lit(True)))
 
 
+@contextmanager
+def _built(rows: DataFrame, cols: list[str], seed: int) -> Iterator[DataFrame]:
+    """The complete feature rows with their side, built once and cached for
+    fitting and scoring.  Their number alone decides how they are partitioned, so
+    that the same table and seed give the same model whatever the session's
+    settings."""
+    built = split(complete(rows, cols), seed).persist()
+    parts = 1 + built.count() // ROWS_PER_PARTITION
+    sided = built.repartition(parts, "station", "date").sortWithinPartitions("station", "date").persist()
+    try:
+        yield sided
+    finally:
+        sided.unpersist()
+        built.unpersist()
+
+
 def train_and_score(
     rows: DataFrame, cols: list[str], kind: str = "gbt", seed: int = SPLIT_SEED, model_path: str | None = None
 ) -> tuple[PipelineModel, DataFrame]:
     """Split, fit on the training side, score the validation side; returns the
     model and (model, n_train, n_validation, rmse, r2).  Saves the model to
-    ``model_path`` when given, replacing an earlier one.
-
-    The feature rows are built once, for fitting and scoring.  Their number
-    alone decides how they are partitioned, so that the same table and seed give
-    the same model whatever the session's settings."""
-    built = split(complete(rows, cols), seed).persist()
-    parts = 1 + built.count() // ROWS_PER_PARTITION
-    sided = built.repartition(parts, "station", "date").sortWithinPartitions("station", "date").persist()
-    try:
+    ``model_path`` when given, replacing an earlier one."""
+    with _built(rows, cols, seed) as sided:
         model = fit(sided.where("training"), cols, kind, seed)
         n, rmse, r2 = _metrics(~F.col("training"))
         metrics = model.transform(sided).agg(
@@ -113,14 +127,39 @@ def train_and_score(
         )
         # One row, taken while the feature rows are cached.
         metrics = rows.sparkSession.createDataFrame(metrics.collect(), metrics.schema)
-    finally:
-        sided.unpersist()
-        built.unpersist()
     if model_path:
         model.write().overwrite().save(model_path)
     return model, metrics
 
 
+def tune(
+    rows: DataFrame, cols: list[str], depths: Sequence[int] = (3, 5, 7), folds: int = 3, seed: int = SPLIT_SEED
+) -> tuple[PipelineModel, DataFrame]:
+    """The boosted-tree model with the tree depth that cross-validation finds
+    best, fitted on all training rows, and (depth, cv_rmse, chosen,
+    validation_rmse) for each depth.
+
+    A training row's fold is a hash of the seed, station and date, the same for
+    all depths.  The validation rows only measure the chosen model."""
+    depths = sorted(depths)
+    fold = F.pmod(F.xxhash64(F.lit(f"fold {seed}"), "station", "date"), F.lit(folds)).cast("int").alias("fold")
+    model = estimator("gbt", seed)
+    search = CrossValidator(
+        estimator=Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"), model]),
+        estimatorParamMaps=ParamGridBuilder().addGrid(model.maxDepth, depths).build(),
+        evaluator=RegressionEvaluator(labelCol="tmax", metricName="rmse"),
+        numFolds=folds,
+        foldCol="fold",
+        parallelism=len(depths),
+    )
+    with _built(rows, cols, seed) as sided:
+        found = search.fit(sided.where("training").select("*", fold))
+        rmse = scores(found.bestModel, sided.where("not training")).first().rmse
+    best = found.bestModel.stages[-1].getMaxDepth()
+    table = [(d, float(e), d == best, rmse if d == best else None) for d, e in zip(depths, found.avgMetrics)]
+    return found.bestModel, rows.sparkSession.createDataFrame(table, "depth int, cv_rmse double, chosen boolean, validation_rmse double")
+
+
 def fit_check(model: PipelineModel, rows: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     """(split, predictor, n, rmse, r2): the model and the plain guess that
     tomorrow is like today, each on the rows it was fitted on and on the others.

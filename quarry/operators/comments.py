@@ -122,3 +122,57 @@ def reply_network(comments: DataFrame) -> DataFrame:
     parents = known.select(F.col("name").alias("parent_id"), F.col("author").alias("replied_to")).distinct()
     answers = known.select("id", "parent_id", "author").distinct()
     return answers.join(parents, "parent_id").groupBy("author", "replied_to").agg(F.count_distinct("id").alias("replies"))
+
+
+def threads(comments: DataFrame) -> DataFrame:
+    """(name, root, depth): the comment that opened each comment's thread, and
+    how many replies deep the comment stands.  A comment whose parent is no
+    comment of the table is its own root; root and depth are null for comments
+    that answer each other in a circle, and for those that lead into one.
+
+    Every comment first points to its parent.  In each round it takes over the
+    pointer of the comment it points to, so the distance covered doubles and
+    threads of any depth take few rounds.  Comments that have reached their
+    root no longer take part; if a round brings none there, only circles are
+    left."""
+    shared_dir(comments.sparkSession)
+    parents = comments.groupBy("name").agg(F.min("parent_id").alias("parent"))
+    known = parents.select(F.col("name").alias("parent"), F.lit(True).alias("is_reply"))
+    state = parents.join(known, "parent", "left").select(
+        "name",
+        F.when(F.col("is_reply"), F.col("parent")).otherwise(F.col("name")).alias("root"),
+        F.when(F.col("is_reply"), 1).otherwise(0).alias("depth"),
+        F.col("is_reply").isNull().alias("done"),
+    ).checkpoint(eager=True)
+    left = state.where("not done").count()
+    while left:
+        above = state.select(F.col("name").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), F.col("done").alias("there"))
+        moved = state.where("not done").join(above, "root").select("name", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), F.col("there").alias("done"))
+        state = state.where("done").unionByName(moved).checkpoint(eager=True)
+        before, left = left, state.where("not done").count()
+        if left == before:
+            break
+    return state.select("name", F.when(F.col("done"), F.col("root")).alias("root"), F.when(F.col("done"), F.col("depth")).alias("depth"))
+
+
+def related_communities(comments: DataFrame, k: int = 10) -> DataFrame:
+    """(subreddit, related, rank, shared, similarity): the ``k`` communities
+    whose authors overlap most with those of each community; similarity is the
+    share of common authors among the authors of either.
+
+    Authors who write in the same communities are counted together first, so
+    pairs are formed once per distinct set of communities."""
+    known = comments.where(F.col("subreddit").isNotNull() & F.col("author").isNotNull() & (F.col("author") != "[deleted]"))
+    sets = known.groupBy("author").agg(F.array_sort(F.collect_set("subreddit")).alias("together"))
+    sets = sets.groupBy("together").agg(F.count(F.lit(1)).alias("n"))
+    first = sets.where(F.size("together") > 1).select("n", "together", F.posexplode("together").alias("at", "a"))
+    later = F.slice("together", F.col("at") + 2, F.size("together"))
+    pairs = first.select("n", "a", F.explode(later).alias("b")).groupBy("a", "b").agg(F.sum("n").alias("shared"))
+    sizes = sets.select("n", F.explode("together").alias("subreddit")).groupBy("subreddit").agg(F.sum("n").alias("authors"))
+    both = pairs.union(pairs.select("b", "a", "shared")).toDF("subreddit", "related", "shared")
+    others = sizes.select(F.col("subreddit").alias("related"), F.col("authors").alias("others"))
+    compared = both.join(sizes, "subreddit").join(others, "related")
+    similarity = F.col("shared") / (F.col("authors") + F.col("others") - F.col("shared"))
+    best = Window.partitionBy("subreddit").orderBy(F.desc("similarity"), "related")
+    ranked = compared.withColumn("similarity", similarity).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("subreddit", "related", "rank", "shared", "similarity")

@@ -261,3 +261,94 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4,
     finally:
         links.unpersist()
         nodes.unpersist()
+
+
+def clustering(edges: DataFrame) -> DataFrame:
+    """(node, neighbours, triangles, clustering): how many neighbours a node
+    has, how many pairs of them are neighbours too, and the share of such pairs,
+    null with a single neighbour.  Direction, repeats and self-loops don't matter.
+
+    Each link is followed from the node with fewer neighbours to the one with
+    more.  Then no node has more than sqrt(2 * links) links to follow, so the
+    pairs to look up stay few even around hubs."""
+    a, b = F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")
+    shared_dir(edges.sparkSession)
+    links = edges.where("src <> dst").select(a, b).distinct().checkpoint(eager=True)
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("neighbours"))
+    of_a = degrees.select(F.col("node").alias("a"), F.struct("neighbours", F.col("node").alias("id")).alias("at_a"))
+    of_b = degrees.select(F.col("node").alias("b"), F.struct("neighbours", F.col("node").alias("id")).alias("at_b"))
+    ranked = links.join(of_a, "a").join(of_b, "b")
+    outward = ranked.select(F.least("at_a", "at_b")["id"].alias("low"), F.greatest("at_a", "at_b")["id"].alias("high"))
+    pairs = outward.join(outward.withColumnRenamed("high", "other"), "low").where(F.col("high") < F.col("other"))
+    closed = pairs.join(links, (F.col("high") == F.col("a")) & (F.col("other") == F.col("b")), "left_semi")
+    corners = closed.select(F.explode(F.array("low", "high", "other")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
+    found = degrees.join(corners, "node", "left").fillna(0, ["triangles"])
+    n = F.col("neighbours").cast("double")
+    return found.select("node", "neighbours", "triangles", F.when(n > 1, F.col("triangles") / (n * (n - 1) / 2)).alias("clustering"))
+
+
+def strong_components(edges: DataFrame) -> DataFrame:
+    """(node, component, size): nodes that can all reach each other by directed
+    paths share a component, named by its smallest node.
+
+    Nodes without links in or out of what is left are components of their own
+    and are trimmed away.  Then every node learns the smallest node that reaches
+    it (its colour), and what reaches back to a colour's own node within the
+    colour is a component.  Both repeat on the links that stay within a colour
+    and between nodes not yet placed.  Every step is checkpointed; their number
+    grows with the longest shortest path."""
+    shared_dir(edges.sparkSession)
+    distinct = edges.select("src", "dst").distinct()
+    nodes = distinct.select(F.explode(F.array("src", "dst")).alias("node")).distinct().checkpoint(eager=True)
+    links = distinct.where("src <> dst").checkpoint(eager=True)
+    placed = []
+    while not links.isEmpty():
+        links = _trimmed(links)
+        every = links.select(F.col("src").alias("node")).distinct()
+        colours = _spread(links, every.select("node", F.col("node").alias("colour")))
+        of_src = colours.select(F.col("node").alias("src"), F.col("colour"))
+        of_dst = colours.select(F.col("node").alias("dst"), F.col("colour").alias("dst_colour"))
+        links = links.join(of_src, "src").join(of_dst, "dst").where("colour = dst_colour").select("src", "dst", "colour").checkpoint(eager=True)
+        found = _reaching_back(links).checkpoint(eager=True)
+        placed.append(found)
+        gone = found.select("node")
+        links = links.join(gone.withColumnRenamed("node", "src"), "src", "left_anti").join(gone.withColumnRenamed("node", "dst"), "dst", "left_anti")
+        links = links.select("src", "dst").checkpoint(eager=True)
+    large = _union(placed) if placed else nodes.limit(0).withColumn("component", F.col("node"))
+    components = nodes.join(large, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return components.join(sizes, "component").select("node", "component", "size")
+
+
+def _trimmed(links: DataFrame) -> DataFrame:
+    """The links between nodes that have links both in and out."""
+    before, left = -1, links.count()
+    while left not in (before, 0):
+        from_here, to_here = links.select(F.col("src").alias("dst")).distinct(), links.select(F.col("dst").alias("src")).distinct()
+        links = links.join(from_here, "dst", "left_semi").join(to_here, "src", "left_semi").select("src", "dst").checkpoint(eager=True)
+        before, left = left, links.count()
+    return links
+
+
+def _spread(links: DataFrame, colours: DataFrame) -> DataFrame:
+    """Pass the smallest colour on along the links until no node gets a smaller one.
+    Only nodes whose colour has changed pass it on."""
+    colours = colours.withColumn("changed", F.lit(True)).checkpoint(eager=True)
+    while not colours.where("changed").isEmpty():
+        sent = colours.where("changed").select(F.col("node").alias("src"), "colour")
+        received = links.join(sent, "src").groupBy(F.col("dst").alias("node")).agg(F.min("colour").alias("new"))
+        smaller = F.coalesce(F.col("new") < F.col("colour"), F.lit(False))
+        colours = colours.drop("changed").join(received, "node", "left").select("node", F.when(smaller, F.col("new")).otherwise(F.col("colour")).alias("colour"), smaller.alias("changed")).checkpoint(eager=True)
+    return colours.select("node", "colour")
+
+
+def _reaching_back(links: DataFrame) -> DataFrame:
+    """(node, component): the nodes that reach their colour's own node over links (src, dst, colour)."""
+    new = links.select(F.col("colour").alias("node"), F.col("colour").alias("component")).distinct().checkpoint(eager=True)
+    found = new
+    while not new.isEmpty():
+        back = links.join(new.select(F.col("node").alias("dst")), "dst").select(F.col("src").alias("node"), F.col("colour").alias("component")).distinct()
+        seen = found.select(F.col("node").alias("seen"))
+        new = back.join(seen, F.col("node") == F.col("seen"), "left").where("seen is null").drop("seen").checkpoint(eager=True)
+        found = found.unionByName(new)
+    return found

@@ -1,12 +1,17 @@
-"""Web-server access logs: parsing, rejects, per-host and per-day totals, and
-the requests-versus-bytes correlation across hosts."""
+"""Web-server access logs: parsing, rejects, totals per host, hour and day,
+active hosts, and the requests-versus-bytes correlation across hosts."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.logs import is_log_line, log_fields, wall_clock
+from quarry.functions.logs import STATUS_PATTERN, is_log_line, log_fields, wall_clock
+
+# Binary logarithm of the number of places in a day's summary of its hosts.
+SKETCH_SIZE = 15
 
 
 def _parsed(lines: DataFrame, column: str) -> DataFrame:
@@ -165,3 +170,40 @@ def host_rows(stored: DataFrame, host: str) -> DataFrame:
     """Every stored row of one host, compared exactly.  The filter reaches the
     scan, where a table clustered by host is opened only at that host's files."""
     return stored.where(F.col("host") == host).select("host", "datetime", "path", "bytes", "id")
+
+
+def hourly_traffic(lines: DataFrame, column: str = "line") -> DataFrame:
+    """(hour, requests, client_errors, server_errors, total_bytes) of accepted
+    lines, repeats counted, by the wall-clock hour as written; impossible dates
+    form the null hour.  Works on a stream of lines as well as on a table."""
+    time = wall_clock(F.get("_f", 1))
+    hour = time - F.make_dt_interval(mins=F.minute(time), secs=F.second(time))
+    parsed = _parsed(lines, column).select(
+        hour.alias("hour"),
+        F.regexp_extract(F.col(column), STATUS_PATTERN, 1).try_cast("int").alias("status"),
+        F.get("_f", 3).try_cast("bigint").alias("bytes"),
+    )
+    return parsed.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status").between(400, 499)).alias("client_errors"),
+        F.count_if(F.col("status").between(500, 599)).alias("server_errors"),
+        F.sum("bytes").alias("total_bytes"),
+    )
+
+
+def daily_host_sketches(logs: DataFrame) -> DataFrame:
+    """(day, hosts): a mergeable summary of the distinct hosts of each day, of
+    at most 32 KB however many hosts there are."""
+    dated = logs.where(F.col("datetime").isNotNull())
+    return dated.groupBy(F.to_date("datetime").alias("day")).agg(F.hll_sketch_agg("host", F.lit(SKETCH_SIZE)).alias("hosts"))
+
+
+def active_hosts(sketches: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
+    """(day, span, hosts): about how many distinct hosts were active in the
+    ``span`` days up to each day, merged from stored daily summaries; the usual
+    error is 0.6 %."""
+    days = sketches.select(F.col("day").alias("served")).distinct()
+    each = sketches.select("day", "hosts", F.explode(F.array(*map(F.lit, spans))).alias("span"))
+    served = each.select("span", "hosts", F.explode(F.sequence(F.col("day"), F.expr("date_add(day, span - 1)"))).alias("served"))
+    merged = served.join(days, "served", "left_semi").groupBy(F.col("served").alias("day"), "span").agg(F.hll_union_agg("hosts").alias("hosts"))
+    return merged.select("day", "span", F.hll_sketch_estimate("hosts").alias("hosts"))

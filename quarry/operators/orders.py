@@ -156,3 +156,27 @@ def parts_bought_together(lines: DataFrame, parts: DataFrame, min_orders: int =
         frequent = frequent.join(own, f"part_{side}")
     lift = F.col("orders") * total.cast("double") / (F.col("n_a").cast("double") * F.col("n_b"))
     return frequent.select("part_a", "part_b", "name_a", "name_b", "orders", lift.alias("lift"))
+
+
+def lines_as_shipped(order_lines: DataFrame, order_headers: DataFrame, order_changes: DataFrame) -> DataFrame:
+    """(orderkey, linenumber, shipdate, change_seq, custkey, orderstatus,
+    totalprice, order_priority): every line with its order as it stood at the
+    end of the day the line shipped.
+
+    Of the changes dated up to that day the one with the largest change_seq
+    decides: its values, nulls included, or nulls after a delete.  Without one
+    the stored order does.  Only each day's last change of an order can decide,
+    so an order's changes fit one short array, and a line picks its own from
+    there: the lines are joined by key alone, with no range join."""
+    state = ["custkey", "orderstatus", "totalprice", "order_priority"]
+    day = F.to_date("changed_at").alias("day")
+    daily = order_changes.groupBy("orderkey", day).agg(F.max(F.struct("change_seq", "op", *state)).alias("change"))
+    changes = daily.groupBy("orderkey").agg(F.collect_list(F.struct("day", "change")).alias("changes"))
+    stored = order_headers.select("orderkey", F.struct(*state).alias("stored"))
+    up_to_ship_date = F.filter("changes", lambda c: c["day"] <= F.col("shipdate"))
+    last = F.array_max(F.transform(up_to_ship_date, lambda c: c["change"])).alias("last")
+    lines = order_lines.select("orderkey", "linenumber", "shipdate").join(changes, "orderkey", "left").join(stored, "orderkey", "left")
+    lines = lines.select("orderkey", "linenumber", "shipdate", "stored", last)
+    changed = F.when(F.col("last.op") == "U", F.struct(*[F.col(f"last.{c}").alias(c) for c in state]))
+    shown = F.when(F.col("last").isNull(), F.col("stored")).otherwise(changed).alias("shown")
+    return lines.select("orderkey", "linenumber", "shipdate", "last.change_seq", shown).select("orderkey", "linenumber", "shipdate", "change_seq", "shown.*")

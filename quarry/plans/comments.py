@@ -103,6 +103,46 @@ GROUP BY c.author, p.author
 """
 
 
+def comment_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(name, root, depth): the comment that opened each comment's thread, and how many replies deep it stands."""
+    return ops.threads(_comments(spark, data_dir))
+
+
+COMMENT_THREADS_SQL = """
+WITH RECURSIVE parents AS (SELECT name, min(parent_id) AS parent FROM comments GROUP BY name),
+threads AS (
+    SELECT name, name AS root, 0 AS depth FROM parents WHERE parent NOT IN (SELECT name FROM parents)
+    UNION ALL
+    SELECT p.name, t.root, t.depth + 1 FROM parents p JOIN threads t ON p.parent = t.name
+)
+SELECT p.name, t.root, t.depth FROM parents p LEFT JOIN threads t ON p.name = t.name
+"""
+
+
+def related_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(subreddit, related, rank, shared, similarity): the ten communities with the most authors in common."""
+    return ops.related_communities(_comments(spark, data_dir))
+
+
+RELATED_COMMUNITIES_SQL = """
+WITH authors AS (
+    SELECT DISTINCT subreddit, author FROM comments WHERE subreddit IS NOT NULL AND author <> '[deleted]'
+),
+sizes AS (SELECT subreddit, count(*) AS n FROM authors GROUP BY subreddit),
+pairs AS (
+    SELECT a.subreddit, b.subreddit AS related, count(*) AS shared
+    FROM authors a JOIN authors b ON a.author = b.author AND a.subreddit <> b.subreddit
+    GROUP BY a.subreddit, b.subreddit
+),
+compared AS (
+    SELECT p.*, p.shared / (a.n + b.n - p.shared) AS similarity
+    FROM pairs p JOIN sizes a ON a.subreddit = p.subreddit JOIN sizes b ON b.subreddit = p.related
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY subreddit ORDER BY similarity DESC, related) AS place FROM compared)
+SELECT subreddit, related, CAST(place AS INTEGER) AS rank, shared, similarity FROM ranked WHERE place <= 10
+"""
+
+
 def relative_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """(rel_score, author, subreddit), highest first."""
     return ops.relative_score(_comments(spark, data_dir))

@@ -43,6 +43,16 @@ def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.page_rank(_edges(spark, data_dir))
 
 
+def link_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(node, neighbours, triangles, clustering): how closely knit each node's surroundings are."""
+    return ops.clustering(_edges(spark, data_dir))
+
+
+def link_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(node, component, size): groups of nodes that can all reach each other."""
+    return ops.strong_components(_edges(spark, data_dir))
+
+
 _EDGES = """
 lines AS (
     SELECT split_part(line, ':', 1) AS s, substr(line, instr(line, ':') + 1) AS rest
@@ -99,6 +109,42 @@ WHERE path IS NOT NULL
 """
 
 
+_LINKS = "WITH RECURSIVE " + _EDGES + """,
+edges AS (
+    SELECT DISTINCT src, TRY_CAST(tok AS BIGINT) AS dst FROM tokens
+    WHERE src IS NOT NULL AND regexp_full_match(tok, '[+-]?[0-9]+') AND TRY_CAST(tok AS BIGINT) IS NOT NULL
+)
+"""
+
+LINK_CLUSTERING_SQL = _LINKS + """,
+near AS (SELECT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+corners AS (
+    SELECT x.a AS node, count(*) AS triangles
+    FROM near x JOIN near y ON x.a = y.a AND x.b < y.b JOIN near z ON z.a = x.b AND z.b = y.b
+    GROUP BY x.a
+),
+sizes AS (SELECT a AS node, count(*) AS neighbours FROM near GROUP BY a)
+SELECT node, neighbours, coalesce(triangles, 0) AS triangles,
+       CASE WHEN neighbours > 1 THEN coalesce(triangles, 0) / (neighbours * (neighbours - 1) / 2) END AS clustering
+FROM sizes LEFT JOIN corners USING (node)
+"""
+
+LINK_STRONG_COMPONENTS_SQL = _LINKS + """,
+nodes AS (SELECT src AS node FROM edges UNION SELECT dst FROM edges),
+reach(a, b) AS (
+    SELECT node, node FROM nodes
+    UNION
+    SELECT r.a, e.dst FROM reach r JOIN edges e ON e.src = r.b
+),
+components AS (
+    SELECT r.a AS node, min(r.b) AS component
+    FROM reach r JOIN reach back ON back.a = r.b AND back.b = r.a
+    GROUP BY r.a
+)
+SELECT node, component, count(*) OVER (PARTITION BY component) AS size FROM components
+"""
+
+
 def run_bfs_distances(
     spark: SparkSession,
     adjacency_path: str,

@@ -95,9 +95,16 @@ def log_host_lookup(spark: SparkSession, data_dir: str, host: str = LOOKUP_HOST)
     return ops.host_rows(read_log_table(spark, path), host)
 
 
+def log_active_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(day, span, hosts): distinct hosts in the day, week and four weeks up to each date, from stored daily summaries."""
+    path = fresh_path(spark, "daily-hosts")
+    ops.daily_host_sketches(ops.parse_log_lines(_lines(spark, data_dir))).write.parquet(path)
+    return ops.active_hosts(spark.read.parquet(path))
+
+
 _P = LOG_PATTERN.replace("'", "''")
 
-_ACCEPTED = f"""
+ACCEPTED_LINES_SQL = f"""
 WITH accepted AS (
     SELECT line, regexp_extract(line, '{_P}', 1) AS host,
            CAST(regexp_extract(line, '{_P}', 4) AS BIGINT) AS bytes,
@@ -112,22 +119,22 @@ LOG_LINE_REJECTS_SQL = f"""
 SELECT file_name, line FROM log_lines WHERE NOT regexp_matches(line, '{_P}')
 """
 
-LOG_BYTES_TOTAL_SQL = _ACCEPTED + """
+LOG_BYTES_TOTAL_SQL = ACCEPTED_LINES_SQL + """
 SELECT CAST(sum(bytes) AS BIGINT) AS total_bytes FROM accepted
 """
 
-LOG_BYTES_BY_HOST_SQL = _ACCEPTED + """
+LOG_BYTES_BY_HOST_SQL = ACCEPTED_LINES_SQL + """
 SELECT host, x AS requests, y AS total_bytes FROM hosts
 """
 
-LOG_MOMENTS_SQL = _ACCEPTED + """
+LOG_MOMENTS_SQL = ACCEPTED_LINES_SQL + """
 SELECT count(*) AS n, CAST(sum(x) AS BIGINT) AS x, CAST(sum(CAST(x AS HUGEINT) * x) AS DECIMAL(38,0)) AS x2,
        CAST(sum(y) AS BIGINT) AS y, CAST(sum(CAST(y AS HUGEINT) * y) AS DECIMAL(38,0)) AS y2,
        CAST(sum(CAST(x AS HUGEINT) * y) AS DECIMAL(38,0)) AS xy
 FROM hosts
 """
 
-LOG_CORRELATION_SQL = _ACCEPTED + """,
+LOG_CORRELATION_SQL = ACCEPTED_LINES_SQL + """,
 sums AS (
     SELECT CAST(count(*) AS HUGEINT) AS n, sum(CAST(x AS HUGEINT)) AS sx, sum(CAST(x AS HUGEINT) * x) AS sx2,
            sum(CAST(y AS HUGEINT)) AS sy, sum(CAST(y AS HUGEINT) * y) AS sy2, sum(CAST(x AS HUGEINT) * y) AS sxy
@@ -143,14 +150,14 @@ r AS (
 SELECT r, r * r AS r2 FROM r
 """
 
-LOG_DAILY_REQUESTS_SQL = _ACCEPTED + """
+LOG_DAILY_REQUESTS_SQL = ACCEPTED_LINES_SQL + """
 SELECT CAST(datetime AS DATE) AS day, count(*) AS requests, count(DISTINCT host) AS hosts,
        CAST(sum(bytes) AS BIGINT) AS total_bytes
 FROM accepted
 GROUP BY 1
 """
 
-LOG_SESSIONS_SQL = _ACCEPTED + """,
+LOG_SESSIONS_SQL = ACCEPTED_LINES_SQL + """,
 timed AS (
     SELECT host, datetime, bytes,
            CASE WHEN datetime - lag(datetime) OVER (PARTITION BY host ORDER BY datetime) <= INTERVAL 30 MINUTE
@@ -166,7 +173,7 @@ FROM numbered GROUP BY host, visit
 """
 
 # Ids are new in every stored table, so only the other columns can be stated.
-LOG_HOST_ROWS_SQL = _ACCEPTED + f"""
+LOG_HOST_ROWS_SQL = ACCEPTED_LINES_SQL + f"""
 SELECT host, datetime, regexp_extract(line, '{_P}', 3) AS path, bytes FROM accepted WHERE host = '{LOOKUP_HOST}'
 """
 

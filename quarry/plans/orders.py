@@ -77,6 +77,37 @@ def parts_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.parts_bought_together(_t(spark, data_dir, "order_lines"), _t(spark, data_dir, "part_catalog"))
 
 
+def order_lines_as_shipped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(orderkey, linenumber, shipdate, change_seq, custkey, orderstatus, totalprice, order_priority): every line
+    with its order as it stood on the day the line shipped."""
+    return ops.lines_as_shipped(_t(spark, data_dir, "order_lines"), _t(spark, data_dir, "order_headers"), _t(spark, data_dir, "order_changes"))
+
+
+ORDER_LINES_AS_SHIPPED_SQL = """
+WITH lines AS (SELECT *, row_number() OVER () AS id FROM order_lines),
+changes AS (SELECT DISTINCT ON (change_seq) * FROM order_changes),
+deciding AS (
+    SELECT l.id, max(c.change_seq) AS change_seq
+    FROM lines l JOIN changes c ON c.orderkey = l.orderkey AND CAST(c.changed_at AS DATE) <= l.shipdate
+    GROUP BY l.id
+),
+shown AS (
+    SELECT change_seq, custkey, orderstatus, totalprice, order_priority FROM changes WHERE op = 'U'
+    UNION ALL
+    SELECT change_seq, NULL, NULL, NULL, NULL FROM changes WHERE op <> 'U'
+)
+SELECT l.orderkey, l.linenumber, l.shipdate, d.change_seq,
+       CASE WHEN d.id IS NULL THEN h.custkey ELSE s.custkey END AS custkey,
+       CASE WHEN d.id IS NULL THEN h.orderstatus ELSE s.orderstatus END AS orderstatus,
+       CASE WHEN d.id IS NULL THEN h.totalprice ELSE s.totalprice END AS totalprice,
+       CASE WHEN d.id IS NULL THEN h.order_priority ELSE s.order_priority END AS order_priority
+FROM lines l
+LEFT JOIN deciding d ON d.id = l.id
+LEFT JOIN shown s ON s.change_seq = d.change_seq
+LEFT JOIN order_headers h ON h.orderkey = l.orderkey
+"""
+
+
 PARTS_BOUGHT_TOGETHER_SQL = """
 WITH baskets AS (
     SELECT DISTINCT orderkey, partkey, name FROM order_lines JOIN part_catalog USING (partkey)

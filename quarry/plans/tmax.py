@@ -87,6 +87,14 @@ def tmax_fit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.fit_check(PipelineModel.load(path), ml.features(_daily(spark, data_dir)))
 
 
+def tmax_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(depth, cv_rmse, chosen, validation_rmse): tree depths compared by cross-validation; the model with the best is
+    saved in the shared folder."""
+    model, depths = ml.tune(ml.features(_daily(spark, data_dir)), ml.WITH_YESTERDAY)
+    model.write().save(fresh_path(spark, "tmax-model"))
+    return depths
+
+
 def tmax_forecast_station(
     spark: SparkSession,
     data_dir: str,

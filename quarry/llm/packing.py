@@ -11,27 +11,26 @@ Document frequencies and the mean length are those of the whole corpus.
 
 from __future__ import annotations
 
-import base64
-import json
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import flat
+from quarry.llm import flat, tokens
 from quarry.sources import tables
 from quarry.workspace import fresh_path
 
 WINDOW = 1024
 #: Tokens of a shard, which one task holds at a time.
 SHARD_TOKENS = 4_000_000
+#: Partitions that the shards are dealt to, at most; each then holds several, one after the other.
+MOST_PARTITIONS = 20_000
 #: Neighbours that are ranked at once; more are ranked when those are used up.
 AT_ONCE = 64
 K1, B = 1.2, 0.75
@@ -40,16 +39,6 @@ SAMPLE, MEANS = 8192, 256
 #: Random directions onto which the terms' weights are projected.
 DIRECTIONS = 64
 END_OF_DOCUMENT = 0
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def load_tokenizer(folder: str) -> tiktoken.Encoding:
-    """The byte-level BPE vocabulary of byte_bpe_50k with the added tokens of its JSON file."""
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as settings:
-        added = {token["content"]: token["id"] for token in json.load(settings)["added_tokens"]}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def tokenize(docs: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray, float]:
@@ -60,11 +49,11 @@ def tokenize(docs: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray, float
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, having, total = partial(load_tokenizer(folder).encode, allowed_special="all"), np.zeros(1 << 16, np.int64), 0
+        encode, having, total = tokens.byte_encoder(folder), np.zeros(1 << 16, np.int64), 0
         for batch in flat.chunks(batches):
             rows = []
             for text in batch.column("text").to_pylist():
-                ids = np.array([*encode(text or ""), END_OF_DOCUMENT], np.uint16)
+                ids = np.append(encode(text or ""), np.uint16(END_OF_DOCUMENT))
                 having[terms(ids)[0]] += 1
                 total += len(ids)
                 rows.append(ids.tobytes())
@@ -126,28 +115,44 @@ def mean_vectors(sample: np.ndarray) -> np.ndarray:
 def related_together(stored: DataFrame, rarity: np.ndarray, mean_length: float, documents: int) -> DataFrame:
     """The (doc_id, ids) rows, dealt and sorted by their nearest and second nearest mean vector.
 
-    Very many alike documents are spread over partitions by a hash of doc_id.
+    A partition holds about one shard.  The sample tells where one ends and the
+    next begins, so each document's place is worked out once.  Very many alike
+    documents are spread over partitions by a hash of doc_id.
     """
 
+    def found_vectors(batch: pa.RecordBatch) -> np.ndarray:
+        return vectors([np.frombuffer(x, np.uint16) for x in batch.column("ids").to_pylist()], rarity, mean_length)
+
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in flat.chunks(batches, "ids"):
-            found = vectors([np.frombuffer(x, np.uint16) for x in batch.column("ids").to_pylist()], rarity, mean_length)
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in found], pa.binary())], ["vector"])
+            yield pa.RecordBatch.from_arrays([batch.column("spread"), pa.array([x.tobytes() for x in found_vectors(batch)], pa.binary())], ["spread", "vector"])
+
+    def places(of: np.ndarray, spread: np.ndarray, means: np.ndarray) -> np.ndarray:
+        near = of @ means.T
+        first = near.argmax(1)
+        near[np.arange(len(near)), first] = -2
+        return (first * MEANS + near.argmax(1) << 32) + spread
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in flat.chunks(batches, "ids"):
-            near = vectors([np.frombuffer(x, np.uint16) for x in batch.column("ids").to_pylist()], rarity, mean_length) @ means.T
-            first = near.argmax(1)
-            near[np.arange(len(near)), first] = -2
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first * MEANS + near.argmax(1))], ["doc_id", "ids", "place"])
+            place = places(found_vectors(batch), batch.column("spread").to_numpy(), means)
+            part = np.searchsorted(bounds, place, "right").astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(place), pa.array(part)], ["doc_id", "ids", "place", "part"])
 
     mixed = F.xxhash64(F.col("doc_id").cast("string"))
-    sample = stored.filter(F.pmod(mixed, F.lit(max(1, documents // SAMPLE))) == 0).select("ids").mapInArrow(project, "vector binary").collect()
+    spread = stored.select("doc_id", "ids", F.shiftrightunsigned(mixed, 32).alias("spread"))
+    sample = spread.filter(F.pmod(mixed, F.lit(max(1, documents // SAMPLE))) == 0).select("ids", "spread").mapInArrow(project, "spread long, vector binary").collect()
     if not sample:
         return stored
-    means = mean_vectors(np.frombuffer(b"".join(sorted(bytes(r.vector) for r in sample)), np.float32).reshape(-1, DIRECTIONS))
-    placed = stored.mapInArrow(place, f"doc_id {stored.schema['doc_id'].dataType.simpleString()}, ids binary, place long")
-    return placed.repartitionByRange("place", mixed).sortWithinPartitions("place", mixed).select("doc_id", "ids")
+    sample.sort()
+    known = np.frombuffer(b"".join(bytes(r.vector) for r in sample), np.float32).reshape(-1, DIRECTIONS)
+    means = mean_vectors(known)
+    parts = min(MOST_PARTITIONS, 1 + int(documents * mean_length) // SHARD_TOKENS)
+    ordered = np.sort(places(known, np.array([r.spread for r in sample]), means))
+    bounds = ordered[np.arange(1, parts) * len(ordered) // parts]
+    kind = stored.schema["doc_id"].dataType.simpleString()
+    placed = spread.mapInArrow(deal, f"doc_id {kind}, ids binary, place long, part int")
+    return placed.repartitionById(parts, "part").sortWithinPartitions("place").select("doc_id", "ids")
 
 
 class Shard:

@@ -11,8 +11,9 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
-from functools import lru_cache
+from functools import cache, lru_cache
 from hashlib import blake2b
+from secrets import token_bytes
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -128,20 +129,27 @@ def _days(year: str, month: str, day: str) -> int | None:
     return days if 0 <= days < DAYS else None
 
 
+def _other_day(days: int, key: bytes) -> date:
+    """The pseudonym of a day, the same in every form of writing.
+
+    Days past the 12th stay past it, as only those can be told in a date that
+    begins with its month.
+    """
+    late = lambda x: (FIRST_DAY + timedelta(x)).day > 12
+    return FIRST_DAY + timedelta(permute(days, DAYS, key, "date", lambda x: late(x) == late(days)))
+
+
 def _iso(text: str, key: bytes) -> str | None:
     days = _days(*text.split("-"))
-    return None if days is None else (FIRST_DAY + timedelta(permute(days, DAYS, key, "date"))).isoformat()
+    return None if days is None else _other_day(days, key).isoformat()
 
 
 def _day(text: str, key: bytes) -> str | None:
     first, second, year, mark = text[:2], text[3:5], text[6:], text[2]
     if (days := _days(year, second, first)) is not None:
-        return (FIRST_DAY + timedelta(permute(days, DAYS, key, "date"))).strftime(f"%d{mark}%m{mark}%Y")
-    if (days := _days(year, first, second)) is None:
-        return None
-    # The month stands first: only days past the 12th can be told as such.
-    late = lambda x: (FIRST_DAY + timedelta(x)).day > 12
-    return (FIRST_DAY + timedelta(permute(days, DAYS, key, "month", late))).strftime(f"%m{mark}%d{mark}%Y")
+        return _other_day(days, key).strftime(f"%d{mark}%m{mark}%Y")
+    days = _days(year, first, second)
+    return None if days is None else _other_day(days, key).strftime(f"%m{mark}%d{mark}%Y")
 
 
 def _ssn(text: str, key: bytes) -> str | None:
@@ -165,16 +173,20 @@ KINDS = {"email": _email, "iban": _iban, "ip": _ip, "iso": _iso, "day": _day, "s
 
 
 def _replace(kind: str, value: str, key: bytes) -> tuple[int, int, str] | None:
-    """Where the valid number in a match begins and ends, and its pseudonym; whole groups beside it may be left out."""
-    if (new := KINDS[kind](value, key)) is not None:
-        return 0, len(value), new
+    """Where the valid number in a match begins and ends, and its pseudonym.
+
+    Whole groups beside it may be left out.  As a number beside a card can make
+    a longer valid one with it, the usual 16 digits are tried first.
+    """
+    spans = [(0, len(value))]
     if kind in GROUPED:
         gaps = [m.start() for m in re.finditer("[ -]", value)]
-        for begin in [0, *(gap + 1 for gap in gaps)]:
-            for end in [len(value), *reversed(gaps)]:
-                part = value[begin:end]
-                if GROUPED[kind].fullmatch(part) and (new := KINDS[kind](part, key)) is not None:
-                    return begin, end, new
+        spans = [(begin, end) for begin in [0, *(gap + 1 for gap in gaps)] for end in [len(value), *reversed(gaps)] if GROUPED[kind].fullmatch(value[begin:end])]
+        if kind == "card":
+            spans.sort(key=lambda span: sum(map(str.isdigit, value[slice(*span)])) != 16)
+    for begin, end in spans:
+        if (new := KINDS[kind](value[begin:end], key)) is not None:
+            return begin, end, new
     return None
 
 
@@ -188,10 +200,17 @@ def pseudonymiser(key: bytes) -> Callable[[str], tuple[str, int]]:
     def run(text: str) -> tuple[str, int]:
         if not ANY.search(text):
             return text, 0
-        out, done, at = [], 0, 0
+        out, done, at, run_end = [], 0, 0, 0
         while match := FOUND.search(text, at):
-            at = match.end()
-            if replaced := of(match.lastgroup, match[0]):
+            kind = match.lastgroup
+            # Groups of a long number that is no card aren't phone numbers.
+            replaced = None if kind == "phone" and match.start() < run_end else of(kind, match[0])
+            if not replaced:
+                # Another value may begin with any later group of what was found.
+                gap = re.search(r"\W", match[0])
+                at = match.start() + gap.end() if gap else match.end()
+                run_end = match.end() if kind == "card" else run_end
+            else:
                 begin, end, new = replaced
                 out += text[done : match.start() + begin], new
                 done = at = match.start() + end
@@ -208,7 +227,8 @@ def pseudonymise(docs: DataFrame, key: bytes, count_column: str | None = None) -
     """The documents with pseudonyms in their texts, every row and column kept.
 
     Values that fail their check (a wrong check digit, a 31 February) stay as
-    they are, and so do null and empty texts.  With `count_column`, a column of
+    they are, and so do null and empty texts.  Very long texts are read whole,
+    and repeated rows get the same pseudonyms.  With `count_column`, a column of
     that name at the end holds the number of values replaced.
     """
     if not 1 <= len(key) <= 64:
@@ -231,8 +251,14 @@ def pseudonymise(docs: DataFrame, key: bytes, count_column: str | None = None) -
 
 
 def session_key(spark: SparkSession) -> bytes:
-    """The key that the session's settings hold; without one, pseudonyms are linkable by anyone who has this code."""
-    return spark.conf.get(KEY_SETTING, "unkeyed").encode()
+    """The key that the session's settings hold.  Without one it is drawn at random, so values stay linked until the program ends."""
+    key = spark.conf.get(KEY_SETTING, None)
+    return key.encode() if key else _random_key()
+
+
+@cache
+def _random_key() -> bytes:
+    return token_bytes(32)
 
 
 def documents_pseudonyms(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -126,17 +127,20 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents with all their columns, without those that have no letter.
+    """The documents that have a letter, with all their columns; the model names the language where `lang` is null.
 
-    Only such texts are rejected, whatever the language of the others; they stay
-    too if the model has no language.
+    Documents without a letter are in no language and go.  If the model has no
+    language, or docs no column `lang`, nothing is filled in.  Repeated rows are
+    judged one by one, and an empty table stays empty.
     """
+    at = docs.columns.index("lang") if "lang" in docs.columns else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in flat.chunks(batches, rows=BLOCK):
-            items = flat.texts(batch)
-            told = [x != UNKNOWN for x in predict(model, items)[0]] if model.languages else lettered(items)
-            yield batch.filter(pa.array(told, pa.bool_()))
+            items, columns = flat.texts(batch), batch.columns
+            if at is not None and model.languages and columns[at].null_count:
+                columns[at] = pc.coalesce(columns[at], pa.array(predict(model, items)[0], columns[at].type))
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names).filter(pa.array(lettered(items)))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -27,6 +27,8 @@ PLACES = 1 << 14
 #: Texts whose vectors are multiplied with the landmarks at once.
 BLOCK = 256
 UNKNOWN = "und"
+#: Texts with a lower score are in none of the languages; the shortest clean ones have 0.15 and more.
+LEAST_SCORE = 0.05
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -126,21 +128,26 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents that have a letter, with all their columns; the model names the language where `lang` is null.
+def keep_identified(docs: DataFrame, model: LanguageModel, least: float = LEAST_SCORE) -> DataFrame:
+    """The documents in a language that the model knows, with all their columns; it names the language where `lang` is null.
 
-    Documents without a letter are in no language and go.  If the model has no
-    language, or docs no column `lang`, nothing is filled in.  Repeated rows are
-    judged one by one, and an empty table stays empty.
+    Documents without a letter go, and so do those whose best score is under
+    `least`, such as texts in other scripts.  If the model has no language, all
+    documents with a letter stay as they are.  Repeated rows are judged one by
+    one, and an empty table stays empty.
     """
     at = docs.columns.index("lang") if "lang" in docs.columns else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in flat.chunks(batches, rows=BLOCK):
             items, columns = flat.texts(batch), batch.columns
-            if at is not None and model.languages and columns[at].null_count:
-                columns[at] = pc.coalesce(columns[at], pa.array(predict(model, items)[0], columns[at].type))
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names).filter(pa.array(lettered(items)))
+            if not model.languages:
+                yield batch.filter(pa.array(lettered(items)))
+                continue
+            best, scores = predict(model, items)
+            if at is not None:
+                columns[at] = pc.coalesce(columns[at], pa.array(best, columns[at].type))
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names).filter(pa.array(scores >= least))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -17,7 +17,7 @@ from quarry.workspace import fresh_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go."""
+    """Documents in a language that the labelled ones teach; it is filled in where it is missing."""
     return language.keep_identified(docs, language.fit(language.training_rows(docs)))
 
 

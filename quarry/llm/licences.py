@@ -12,6 +12,7 @@ All of it is DataFrame functions and MLlib.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import permutations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -23,6 +24,10 @@ from quarry.sources import tables
 
 #: The usual short notices of each licence family.
 NOTICES = {
+    "agpl": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+    ],
     "apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
@@ -33,11 +38,18 @@ NOTICES = {
     ],
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "cc-by-nc-nd": ["Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
+    "cc-by-nc-sa": ["Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "cc-by-nd": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
     ],
+    "lgpl": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+    ],
     "mit": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
@@ -47,6 +59,13 @@ NOTICES = {
     "reserved": ["All rights reserved.", "No part of this publication may be reproduced without the prior written permission of the publisher."],
 }
 FAMILIES = ["none", *NOTICES]
+#: Word pairs that tell families with alike notices apart: a notice without one that the paragraph has doesn't fit it.
+TELLING = [
+    *(" ".join(codes) for codes in permutations(("by", "nc", "nd", "sa"), 2)),
+    "attribution noncommercial", "attribution noderivatives", "attribution noderivs", "attribution sharealike",
+    "noncommercial noderivatives", "noncommercial noderivs", "noncommercial sharealike",
+    "gnu affero", "gnu lesser", "gnu library", "gnu free",
+]
 PLACES = 1 << 14
 #: Documents whose paragraphs stand for ordinary text in training and calibration, at most.
 SAMPLE_DOCUMENTS = 400
@@ -128,15 +147,19 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
 
     paragraph counts lines from 0; a notice wrapped over several lines has the
     number of the first line of its sentence.  family is `unknown` where the classifier
-    sees a licence but no notice of the family it names is in the paragraph.
-    Null and empty texts have no paragraphs with notices.
+    sees a licence but no notice of the family it names is in the paragraph, or
+    the paragraph has words that tell it from that family (TELLING).  Null and
+    empty texts have no paragraphs with notices, very long ones are read whole,
+    repeated rows are judged alike, and an empty table gives an empty result.
     """
     scored = model.classifier.transform(_featured(paragraphs(docs.select("doc_id", "text"))).select("doc_id", "paragraph", "lines", "pairs", "features"))
     chance = vector_to_array("probability")
     likely = scored.filter("prediction != 0").select("doc_id", "paragraph", "lines", "pairs", chance[F.col("prediction").cast("int")].alias("probability"), F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1).alias("named"))
     notices = _notices(docs.sparkSession).withColumn("notice_words", _words(F.col("notice_text"))).withColumn("notice_pairs", F.array_distinct(_pairs("notice_words")))
     notices = notices.groupBy(F.col("family").alias("named")).agg(F.collect_list("notice_pairs").alias("notices"))
-    held = F.transform("notices", lambda pairs: F.size(F.array_intersect(pairs, "pairs")) / F.size(pairs))
+    telling = F.array_intersect("pairs", F.array(*map(F.lit, TELLING)))
+    fits = lambda pairs: F.size(F.array_except(telling, pairs)) == 0
+    held = F.transform("notices", lambda pairs: F.when(fits(pairs), F.size(F.array_intersect(pairs, "pairs")) / F.size(pairs)).otherwise(0.0))
     compared = likely.filter(F.col("probability") >= model.least).join(F.broadcast(notices), "named").withColumn("overlap", F.array_max(held))
     family = F.when(F.col("overlap") >= OVERLAP, F.col("named")).otherwise("unknown")
     found = compared.select("doc_id", F.struct("paragraph", "lines", family.alias("family"), "probability", "overlap").alias("notice"))

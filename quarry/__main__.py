@@ -15,6 +15,7 @@ from quarry.plans import colour, comments, graph, logs, orders, pageviews, tmax,
 from quarry.streaming import sources as stream_sources
 from quarry.streaming.log_ingest import run_log_ingest_stream
 from quarry.streaming.regression import run_stream_regression
+from quarry.streaming.traffic import run_live_traffic
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -46,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--partitions", type=int)
     job("log-correlation", "requests-versus-bytes correlation of raw logs", "input")
     job("log-correlation-stored", "the correlation from the stored log table", "table")
+    job("log-host-lookup", "all stored log rows of one host", "table", "host", "output")
     rep = job("order-report", "orders with their part names", "orders", "lines", "parts", "output")
     rep.add_argument("keys", nargs="+", type=int)
     look = job("order-lookup", "the order report from the denormalized table", "table", "output")
@@ -75,7 +77,9 @@ def _parser() -> argparse.ArgumentParser:
     sr.add_argument("--timeout", type=float, help="seconds to run; without it the stream is drained and stops")
     li = job("log-ingest-stream", "append new log files to the stored log table", "input", "table", "checkpoint")
     li.add_argument("--timeout", type=float, help="seconds to run; without it the folder is drained and stops")
-    for name in ("order-report", "order-lookup", "orders-denormalize", "order-upsert", "denormalized-refresh"):
+    lt = job("log-traffic-stream", "requests, errors and bytes per hour of a growing log", "input", "result", "checkpoint")
+    lt.add_argument("--timeout", type=float, help="seconds to run; without it the folder is drained and stops")
+    for name in ("log-ingest", "log-correlation-stored", "log-host-lookup", "order-report", "order-lookup", "orders-denormalize", "order-upsert", "denormalized-refresh"):
         jobs.choices[name].add_argument("--format", default="parquet", help="data source of the stored tables")
     return p
 
@@ -102,11 +106,13 @@ def main(argv: list[str] | None = None) -> None:
     elif a.job == "daily-max-range":
         weather.run_daily_max_range(spark, a.input, a.output, a.sql)
     elif a.job == "log-ingest":
-        logs.run_log_ingest(spark, a.input, a.table, a.rejects, a.partitions)
+        logs.run_log_ingest(spark, a.input, a.table, a.rejects, a.partitions, a.format)
     elif a.job == "log-correlation":
         logs.run_log_correlation(spark, a.input).show()
     elif a.job == "log-correlation-stored":
-        logs.run_log_correlation_stored(spark, a.table).show()
+        logs.run_log_correlation_stored(spark, a.table, a.format).show()
+    elif a.job == "log-host-lookup":
+        logs.run_log_host_lookup(spark, a.table, a.host, a.format).write.mode("overwrite").json(a.output)
     elif a.job == "order-report":
         orders.run_order_report(spark, a.orders, a.lines, a.parts, a.output, a.keys, a.format)
     elif a.job == "order-lookup":
@@ -144,6 +150,9 @@ def main(argv: list[str] | None = None) -> None:
     elif a.job == "log-ingest-stream":
         lines = stream_sources.log_files(spark, a.input)
         run_log_ingest_stream(lines, a.table, a.checkpoint, a.timeout, until_drained=a.timeout is None)
+    elif a.job == "log-traffic-stream":
+        lines = stream_sources.log_files(spark, a.input)
+        run_live_traffic(lines, a.checkpoint, a.result, a.timeout, until_drained=a.timeout is None).show()
 
 
 if __name__ == "__main__":

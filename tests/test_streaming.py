@@ -133,3 +133,14 @@ def test_state_is_one_range_per_partition_and_gap(spark, scratch):
     every = spark.createDataFrame([tuple(map(float, v.split())) for _, _, v in [*points, late]], "x double, y double")
     want = regression(every).first()
     assert (got.slope, got.intercept) == (pytest.approx(want.slope, rel=1e-9), pytest.approx(want.intercept, rel=1e-9))
+
+
+def test_command_line_log_jobs_in_another_format(spark, scratch):
+    from quarry.__main__ import main
+
+    _log_file(f"{scratch}/logs", "a.log.gz", [LINE.format(1), LINE.format(2), LINE.format(2), "junk"])
+    main(["log-ingest", f"{scratch}/logs", f"{scratch}/table", "--format", "orc"])
+    main(["log-host-lookup", f"{scratch}/table", "h2", f"{scratch}/out", "--format", "orc"])
+    assert [(r.host, r.bytes) for r in spark.read.json(f"{scratch}/out").collect()] == [("h2", 20)] * 2
+    main(["log-traffic-stream", f"{scratch}/logs", f"{scratch}/traffic", f"{scratch}/cp"])
+    assert [(r.requests, r.total_bytes) for r in spark.read.parquet(f"{scratch}/traffic").collect()] == [(3, 50)]

@@ -108,7 +108,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Removed is each word under 35 consecutive words that stand anywhere else
     too, in the same document or another; no copy stays.  Passages are judged on
     the texts as they are given.  A null or empty text has no words.  Rows
-    without a doc_id are left out.  doc_id must be an integer.
+    without a doc_id are left out, and a row that stands twice repeats all its
+    passages.  doc_id must be an integer and stand for one text.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -116,7 +116,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score) for every document, from its text alone.
 
     A null text, or one without a letter, gets `und` and score 0.  Whole texts
-    are read; other columns are ignored.
+    are read; other columns are ignored.  Repeated rows are judged one by one,
+    and an empty table gives an empty result.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

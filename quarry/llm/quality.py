@@ -92,7 +92,8 @@ def fit_ratio(docs: DataFrame, trusted: DataFrame, trusted_rows: int = TRUSTED_R
 
     Every document counts for the raw corpus.  The target comes from those whose
     doc_id is in `trusted`, at most `trusted_rows` of them: the ones with the
-    smallest hashed ids.
+    smallest hashed ids.  If there are none, or they have no words, every ratio
+    is 0, so that a document is judged by its plain counts alone.
     """
     few = trusted.select("doc_id").filter("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows)
     marked = docs.select("doc_id", "text").join(F.broadcast(few.withColumn("trusted", F.lit(True))), "doc_id", "left").select("text", "trusted")
@@ -125,7 +126,8 @@ def score_quality(docs: DataFrame, ratio: np.ndarray, threshold: float = THRESHO
     n_dup_lines (lines with a word that equal an earlier one), n_repeat_words
     (words in 8-word windows that occur twice or more in the text), base_failed
     (under 20 words, or over 30 % of words repeated), score (mean log-ratio) and
-    kept.  A null or empty text has no words and isn't kept.
+    kept.  A null or empty text has no words and isn't kept.  Whole texts are
+    read, however long; repeated rows are scored one by one.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

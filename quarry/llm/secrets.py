@@ -72,7 +72,8 @@ def find_secrets(docs: DataFrame, folder: str) -> DataFrame:
 
     assign: a value of 6 or more characters given to a password, token or key;
     access: an access key id; hex: 24 or more hex digits; random: see above.
-    Spans of different kinds may overlap.  A null or empty text has none.
+    Spans of different kinds may overlap.  A null or empty text has none.  Whole
+    texts are read, however long; repeated rows are scanned one by one.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

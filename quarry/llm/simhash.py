@@ -162,7 +162,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     is one).  Fingerprints that differ in `max_bits` at most are linked, and
     component_id is the smallest doc_id that links lead to.  Null and empty
     texts have fingerprint zero and are linked like any other.  Only doc_id and
-    text are read.  An empty table gives an empty result.
+    text are read.  A repeated row is in the result as often as in the input.
+    An empty table gives an empty result.
     """
     shared_dir(docs.sparkSession)
     marked = fingerprints(docs, shingle).checkpoint()
@@ -175,7 +176,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents with one of each group of near-duplicates left, that with the smallest doc_id."""
+    """The documents with one of each group of near-duplicates left, that with the smallest doc_id.
+
+    Documents are told apart by doc_id, which must be unique: rows that share
+    one stay or go together, and rows without one stay.
+    """
     found = near_duplicates(docs, shingle, max_bits)
     others = found.filter("doc_id != component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti")

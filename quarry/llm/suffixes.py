@@ -187,7 +187,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     document with a smaller doc_id, or before it in the same one.  Strings are
     judged on the texts as they are given.  A null or empty text has no bytes.
     Rows without a doc_id are left out, and rows that share both doc_id and text
-    count as one occurrence.  doc_id must be an integer.
+    count as one occurrence.  doc_id must be an integer and stand for one text.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,6 +29,8 @@ BLOCK = 256
 UNKNOWN = "und"
 #: Texts with a lower score are in none of the languages; the shortest clean ones have 0.15 and more.
 LEAST_SCORE = 0.05
+#: How many times the training rows are ranked of each language, so that enough are among them.
+SPARE = 8
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -78,8 +80,13 @@ def fit(labelled: DataFrame, per_language: int = 400, landmarks: int = 128, ridg
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([x.tobytes() for x in bits], pa.binary())], ["lang", "bits"])
 
     known = labelled.filter("text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language)
+    # Hashed ids are spread evenly, so a language's rows say under which value its smallest lie.
+    # Only those few are ranked, however many rows one language has.
+    ids = known.select("doc_id", "lang", F.xxhash64(F.col("doc_id").cast("string")).alias("hashed"))
+    share = (SPARE * per_language + 100) / F.col("rows")
+    low = ids.join(F.broadcast(ids.groupBy("lang").agg(F.count("*").alias("rows"))), "lang").filter(F.col("hashed") / 2.0**64 + 0.5 <= share)
+    order = Window.partitionBy("lang").orderBy("hashed", "doc_id")
+    chosen = low.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language)
     sample = known.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
     rows = sample.mapInArrow(run, "lang string, bits binary").collect()
     if not rows:

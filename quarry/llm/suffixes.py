@@ -22,8 +22,8 @@ from quarry.sources import tables
 
 LENGTH = 100
 GRAM = 40
-#: Distinct names of substrings up to which the reduced text is sorted by buckets again.
-MOST_BUCKETS = 2048
+#: Letters up to which suffixes are induced by whole buckets; texts of more letters have small ones.
+MOST_BUCKETS = 1024
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, size: int) -> np.ndarray:
@@ -37,6 +37,8 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, size: int)
     seeded = np.bincount(letters, minlength=size)
     first_seed = end - seeded
     out[np.repeat(first_seed - (np.cumsum(seeded) - seeded), seeded) + np.arange(len(seeds))] = seeds[order]
+    if size > MOST_BUCKETS:
+        return _induce_one_by_one(text, smaller, out, begin, end)
 
     def push(from_: np.ndarray, kind: bool, edge: np.ndarray, step: int) -> None:
         before = from_[from_ > 0] - 1
@@ -69,26 +71,19 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, size: int)
     return out
 
 
-def _by_doubling(names: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Suffixes in order, from their order by first letter; for texts of very many letters.
-
-    Each round doubles the length that is compared.  A suffix's rank is the
-    place where its group of equals begins, so settled ones are left alone.
-    """
-    order, rank, reach = order.copy(), np.empty(len(names), np.int64), 1
-    unsettled, key = np.arange(len(names)), names[order]
-    while True:
-        fresh = np.append(np.diff(key, prepend=-1) != 0, True)
-        rank[order[unsettled]] = unsettled[np.maximum.accumulate(np.where(fresh[:-1], np.arange(len(key)), 0))]
-        unsettled = unsettled[~(fresh[:-1] & fresh[1:])]
-        if not len(unsettled):
-            return order
-        at = order[unsettled]
-        after = np.where(at + reach < len(rank), rank[np.minimum(at + reach, len(rank) - 1)] + 1, 0)
-        key = rank[at] * (len(rank) + 1) + after
-        sorted_ = np.argsort(key)
-        order[unsettled], key = at[sorted_], key[sorted_]
-        reach *= 2
+def _induce_one_by_one(text: np.ndarray, smaller: np.ndarray, out: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The same from placed seeds, suffix by suffix: where buckets are many and small, this is the faster way."""
+    found = out.tolist()
+    for kind, edge, step in ((False, begin, 1), (True, end - 1, -1)):
+        # The letter before each suffix if that letter's suffix is of this kind, else -1, as for free places.
+        letter = np.full(len(text) + 1, -1, np.int64)
+        letter[1:-1] = np.where(smaller[:-1] == kind, text[:-1], -1)
+        letters, free = letter.tolist(), edge.tolist()
+        for i in found if step > 0 else reversed(found):
+            if (c := letters[i]) >= 0:
+                found[free[c]] = i - 1
+                free[c] += step
+    return np.array(found, np.int32)
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -106,12 +101,12 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     order = place[order]
     order = order[order >= 0]
     stop = np.append(leftmost[1:] + 1, len(text))
-    code = flat.hashes(text, leftmost, stop)[order]
+    code = flat.hashes_of_units(flat.mix(text.astype(np.uint64) + np.uint64(1)), leftmost, stop)[order]
     names = np.cumsum(np.diff(code, prepend=code[0]) != 0)
     if names[-1] < len(names) - 1:
-        reduced = np.empty(len(names), np.int64)
+        reduced = np.empty(len(names), np.int32)
         reduced[order] = names
-        order = suffix_array(reduced.astype(np.int16)) if names[-1] < MOST_BUCKETS else _by_doubling(reduced, order)
+        order = suffix_array(reduced)
     return _induce(text, smaller, leftmost[order], size)
 
 

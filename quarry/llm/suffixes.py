@@ -3,13 +3,15 @@
 Segments that may hold a repeat are brought together by `regions`.  Each shard
 of them gets a suffix array by induced sorting, worked out with NumPy on whole
 buckets: suffixes are classified, the leftmost-smaller ones are sorted by their
-substrings and then by recursion, and all others are induced from them.
+substrings and then by recursion, and all others are induced from them.  The
+reduced texts of the recursion have many letters and are sorted the same way.
 Permuted common prefixes tell which neighbours in the array share `length`
 bytes; of such a group the earliest place in the corpus stays.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -73,17 +75,43 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, size: int)
 
 def _induce_one_by_one(text: np.ndarray, smaller: np.ndarray, out: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """The same from placed seeds, suffix by suffix: where buckets are many and small, this is the faster way."""
-    found = out.tolist()
+    found = array("i", out.tobytes())
     for kind, edge, step in ((False, begin, 1), (True, end - 1, -1)):
-        # The letter before each suffix if that letter's suffix is of this kind, else -1, as for free places.
-        letter = np.full(len(text) + 1, -1, np.int64)
-        letter[1:-1] = np.where(smaller[:-1] == kind, text[:-1], -1)
-        letters, free = letter.tolist(), edge.tolist()
+        # The letter before each suffix if the suffix from there is of this kind, else -1, as for free places.
+        before = np.full(len(text) + 1, -1, np.int32)
+        before[1:-1] = np.where(smaller[:-1] == kind, text[:-1], -1)
+        letters, free = array("i", before.tobytes()), edge.tolist()
         for i in found if step > 0 else reversed(found):
-            if (c := letters[i]) >= 0:
-                found[free[c]] = i - 1
-                free[c] += step
-    return np.array(found, np.int32)
+            if (letter := letters[i]) >= 0:
+                at = free[letter]
+                found[at] = i - 1
+                free[letter] = at + step
+    return np.frombuffer(found, np.int32)
+
+
+def _substrings(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of leftmost-smaller substrings, and in that order where a substring differs from the one before.
+
+    With its kind beside each letter, no substring is the beginning of another,
+    so they are sorted three letters at a time, as long as equal ones go on.
+    """
+    letters = np.append(text.astype(np.int64) * 2 + smaller + 1, [0, 0, 0])
+    order, fresh = np.arange(len(leftmost)), np.zeros(len(leftmost) + 1, bool)
+    fresh[[0, -1]] = True
+    open_, reach = np.arange(len(leftmost)), 0
+    while len(open_):
+        at = leftmost[order[open_]] + reach
+        left = stop[order[open_]] - at
+        key = np.zeros(len(at), np.int64)
+        for k in range(3):
+            key = key << 21 | np.where(left > k, letters[np.minimum(at + k, len(text))], 0)
+        group = np.cumsum(fresh[open_])
+        sorted_ = np.lexsort((key, group)) if reach else np.argsort(key, kind="stable")
+        order[open_], key, left = order[open_][sorted_], key[sorted_], left[sorted_]
+        fresh[open_[1:]] |= key[1:] != key[:-1]
+        reach += 3
+        open_ = open_[(left > 3) & ~(fresh[open_] & fresh[open_ + 1])]
+    return order, fresh[:-1]
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -95,14 +123,18 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     smaller = np.append(step[np.minimum.accumulate(ahead[::-1])[::-1]] > 0, True)
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
     size = int(text.max()) + 1
-    order = _induce(text, smaller, leftmost, size)
-    place = np.full(len(text), -1, np.int32)
-    place[leftmost] = np.arange(len(leftmost))
-    order = place[order]
-    order = order[order >= 0]
     stop = np.append(leftmost[1:] + 1, len(text))
-    code = flat.hashes_of_units(flat.mix(text.astype(np.uint64) + np.uint64(1)), leftmost, stop)[order]
-    names = np.cumsum(np.diff(code, prepend=code[0]) != 0)
+    if size > MOST_BUCKETS:
+        order, fresh = _substrings(text, smaller, leftmost, stop)
+    else:
+        order = _induce(text, smaller, leftmost, size)
+        place = np.full(len(text), -1, np.int32)
+        place[leftmost] = np.arange(len(leftmost))
+        order = place[order]
+        order = order[order >= 0]
+        code = flat.hashes(text, leftmost, stop)[order]
+        fresh = np.diff(code, prepend=code[0]) != 0
+    names = np.cumsum(fresh) - fresh[0]
     if names[-1] < len(names) - 1:
         reduced = np.empty(len(names), np.int32)
         reduced[order] = names

@@ -35,6 +35,9 @@ PLACE_BITS = 28
 BLOCK_BYTES = 2_000_000
 #: Segments of one anchor in the corpus, beyond which its windows are dealt one by one.
 MOST_SEGMENTS = 10_000
+#: Anchors listed as very common, at most: 64 MB that every task gets.  Where there are more, the
+#: most common ones are; each of the others has at most this part of all segments of the corpus.
+MOST_COMMON = 1 << 23
 #: Length of what stands for a window in place of a segment's bytes; segments are longer.
 KEY_BYTES = 8
 #: Windows whose anchors are worked out at once; the arrays for them fit a processor's cache.
@@ -100,7 +103,7 @@ def anchored(codes: np.ndarray, first: np.ndarray, end: np.ndarray, window: int,
 def repeated_anchors(docs: DataFrame, segment: Callable[[list[bytes]], Segments]) -> DataFrame:
     """(doc_id, codes, common): the anchors of each document that occur more than once in the corpus.
 
-    common has those with over MOST_SEGMENTS segments, in some of their documents.
+    common has those with over MOST_SEGMENTS segments, and how many they have, in some of their documents.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +124,7 @@ def repeated_anchors(docs: DataFrame, segment: Callable[[list[bytes]], Segments]
     alike = Window.partitionBy("code", F.when(F.col("known"), F.col("doc_id")))
     counted = found.withColumn("times", F.sum("here").over(alike)).withColumn("common", F.expr(f"not known and times > {MOST_SEGMENTS}"))
     repeated = counted.filter("known or common or (times > 1 and here = 1)")
-    return repeated.groupBy("doc_id").agg(F.collect_set("code").alias("codes"), F.collect_set(F.when(F.col("common"), F.col("code"))).alias("common"))
+    return repeated.groupBy("doc_id").agg(F.collect_set("code").alias("codes"), F.collect_set(F.when(F.col("common"), F.struct("code", "times"))).alias("common"))
 
 
 def judged_segments(docs: DataFrame, segment: Callable[[list[bytes]], Segments], judge: Callable[[list[Piece]], Iterator[tuple[int, int, list[int]]]], window: int, first_stays: bool) -> tuple[DataFrame, np.ndarray]:
@@ -136,7 +139,8 @@ def judged_segments(docs: DataFrame, segment: Callable[[list[bytes]], Segments],
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
     repeated = repeated_anchors(docs, segment).checkpoint()
-    common = np.array([r.code for r in repeated.select(F.explode("common").alias("code")).distinct().collect()], np.int64)
+    listed = repeated.select(F.explode("common").alias("anchor")).select("anchor.*").distinct().orderBy(F.desc("times"), "code").limit(MOST_COMMON)
+    common = np.sort(listed.toArrow().column("code").to_numpy())
     repeated = repeated.drop("common")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +148,7 @@ def judged_segments(docs: DataFrame, segment: Callable[[list[bytes]], Segments],
             found, names = segment(flat.texts(batch)), batch.column("doc_id").to_pylist()
             text, merged = found.data.tobytes(), {}
             chosen = wanted(found, batch)
-            single = np.isin(found.code.view(np.int64), common)
+            single = among(found.code, common)
             for i in np.flatnonzero(chosen & ~single).tolist():
                 key = int(found.code[i].view(np.int64)), text[found.begin[i] : found.end[i]]
                 merge(merged, key, names[found.row[i]], int(found.start[i]), 1)
@@ -188,6 +192,12 @@ def distinct_windows(found: Segments, at: np.ndarray, names: np.ndarray, window:
     return [pa.array(one[fresh].view(np.int64)), keys, pa.array(doc[order][fresh]), pa.array(start[order][fresh]), pa.array(np.diff(fresh, append=len(order)))]
 
 
+def among(codes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Which anchors are in a sorted list."""
+    codes = codes.view(np.int64)
+    return np.searchsorted(common, codes, "right") > np.searchsorted(common, codes, "left")
+
+
 def wanted(found: Segments, batch: pa.RecordBatch) -> np.ndarray:
     """Which segments have an anchor that repeats."""
     codes = batch.column("codes").flatten().to_numpy(zero_copy_only=False).astype(np.int64)
@@ -228,7 +238,7 @@ def covered(segment: Callable[[list[bytes]], Segments], items: list[bytes], batc
     found = segment([item if codes else b"" for item, codes in zip(items, batch.column("codes").is_valid().to_pylist())])
     change = np.zeros(units + 1, np.int32)
     kept = {(row, v["start"]): v["spans"] for row, found_in in enumerate(batch.column("verdicts").to_pylist()) for v in found_in or ()}
-    chosen, single = wanted(found, batch), np.isin(found.code.view(np.int64), common)
+    chosen, single = wanted(found, batch), among(found.code, common)
     for i in np.flatnonzero(chosen & ~single).tolist():
         row, start = int(found.row[i]), int(found.start[i])
         spans = kept.get((row, start), (start, int(found.stop[i])))

@@ -33,6 +33,8 @@ SHARD_TOKENS = 4_000_000
 MOST_PARTITIONS = 20_000
 #: Neighbours that are ranked at once; more are ranked when those are used up.
 AT_ONCE = 64
+#: Seeds whose common terms are scored together, and the most scores that this may hold.
+SEEDS, MOST_SCORES = 16, 4_000_000
 K1, B = 1.2, 0.75
 #: Documents that the mean vectors are worked out from, about, and how many means there are.
 SAMPLE, MEANS = 8192, 256
@@ -76,8 +78,8 @@ def tokenize(docs: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray, float
 def terms(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids and how often each occurs."""
     ordered = np.sort(ids, kind="stable")
-    at = np.flatnonzero(np.diff(ordered, prepend=ordered[0] ^ 1))
-    return ordered[at], np.diff(at, append=len(ordered))
+    bounds = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1], [True])))
+    return ordered[bounds[:-1]], bounds[1:] - bounds[:-1]
 
 
 def weights(ids: np.ndarray, rarity: np.ndarray, mean_length: float) -> tuple[np.ndarray, np.ndarray]:
@@ -158,8 +160,9 @@ def related_together(stored: DataFrame, rarity: np.ndarray, mean_length: float,
 class Shard:
     """Documents with an index of all their terms.
 
-    Terms that more than half of the documents have are kept as columns of a
-    matrix, the others as lists of documents.
+    Terms that more than an eighth of the documents have are kept as rows of a
+    matrix, the others as lists of documents.  The matrix is multiplied for
+    several seeds at once, as many of the next unused documents become seeds.
     """
 
     def __init__(self, docs: list[np.ndarray], rarity: np.ndarray, mean_length: float):
@@ -168,7 +171,7 @@ class Shard:
         term, weight = np.concatenate(self.terms), np.concatenate([w for _, w in found])
         doc = np.repeat(np.arange(len(docs)), [len(t) for t in self.terms])
         having = np.bincount(term, minlength=1 << 16)
-        common = np.flatnonzero(2 * having > len(docs))
+        common = np.flatnonzero(8 * having > len(docs))
         self.column = np.full(1 << 16, -1)
         self.column[common] = np.arange(len(common))
         self.matrix = np.zeros((len(common), len(docs)))
@@ -178,14 +181,20 @@ class Shard:
         order = np.argsort(term, kind="stable")
         self.doc, self.weight = doc[order], weight[order]
         self.bounds = np.searchsorted(term[order], np.arange((1 << 16) + 1)).tolist()
+        self.common: dict[int, np.ndarray] = {}
 
-    def scores(self, seed: int) -> np.ndarray:
+    def scores(self, seed: int, unused: np.ndarray) -> np.ndarray:
         """The BM25 score of every document for the seed's terms."""
-        column = self.column[self.terms[seed]]
-        asked = np.zeros(len(self.matrix))
-        asked[column[column >= 0]] = 1
-        total = asked @ self.matrix
-        slices = [slice(self.bounds[t], self.bounds[t + 1]) for t in self.terms[seed][column < 0].tolist()]
+        if seed not in self.common:
+            most = max(1, min(SEEDS, MOST_SCORES // len(unused)))
+            seeds = [seed, *(seed + 1 + np.flatnonzero(unused[seed + 1 : seed + 4 * most])).tolist()][:most]
+            asked = np.zeros((len(seeds), len(self.matrix)))
+            for i, d in enumerate(seeds):
+                column = self.column[self.terms[d]]
+                asked[i, column[column >= 0]] = 1
+            self.common = dict(zip(seeds, asked @ self.matrix))
+        total = self.common.pop(seed)
+        slices = [slice(self.bounds[t], self.bounds[t + 1]) for t in self.terms[seed][self.column[self.terms[seed]] < 0].tolist()]
         if slices:
             total += np.bincount(np.concatenate([self.doc[s] for s in slices]), np.concatenate([self.weight[s] for s in slices]), len(total))
         return total
@@ -228,7 +237,7 @@ def pack(docs: list[np.ndarray], rarity: np.ndarray, mean_length: float, window:
                 if not room:
                     break
             if room:
-                scores = shard.scores(row[0][0]) if scores is None else scores
+                scores = shard.scores(row[0][0], unused) if scores is None else scores
                 queue = best(scores, unused).tolist()
                 if not queue:
                     while after < len(docs) and not unused[after]:

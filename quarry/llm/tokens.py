@@ -12,6 +12,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import regex
@@ -21,7 +22,11 @@ from tokenizers import Tokenizer
 #: Words that a worker remembers at once, and the longest that it remembers.
 REMEMBERED, LONGEST = 400_000, 100
 
-BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+#: Two white spaces in a row, and the place before the last of several if a word follows it.
+#: Python's white space has four control characters more than the tokenizers'.
+RUN = re.compile(r"[^\S\x1c-\x1f]{2}")
+LAST_OF_RUN = r"(?<=[^\S\x1c-\x1f])(?=[^\S\x1c-\x1f](?!%s)[\S\x1c-\x1f])"
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"""
 
 
@@ -33,18 +38,22 @@ def _library(path: str) -> tuple[Callable[[str], list[int]], dict[str, int]]:
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids, added
 
 
+@lru_cache(1)
 def byte_encoder(folder: str) -> Callable[[str], np.ndarray]:
-    """Ids under byte_bpe_50k.  Texts with too much white space in a row for the fast encoder go to the library."""
-    library, added = _library(os.path.join(folder, "byte_bpe_50k.json"))
+    """Ids under byte_bpe_50k.  A worker builds it once for all its tasks, since the vocabulary takes long to read.
+
+    The last white space before a word belongs to the word.  Texts are cut there
+    first, as a pattern that looks ahead for it is much slower.
+    """
+    _, added = _library(os.path.join(folder, "byte_bpe_50k.json"))
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens=added).encode
+    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens=added).encode_to_numpy
+    cut = re.compile(LAST_OF_RUN % "|".join(map(re.escape, added))).split
 
     def encode(text: str) -> np.ndarray:
-        try:
-            return np.array(fast(text, allowed_special="all"), np.uint16)
-        except ValueError:
-            return np.array(library(text), np.uint16)
+        parts = cut(text) if RUN.search(text) else [text]
+        return np.concatenate([fast(part, allowed_special="all") for part in parts]).astype(np.uint16)
 
     return encode
 

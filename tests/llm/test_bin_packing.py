@@ -12,7 +12,7 @@ from quarry.llm import bin_packing, tokens
 
 RNG = np.random.default_rng(11)
 TEXTS = [None, "", " \n ", "one", "It's ONE of 3½ — “quotes”, don't", *[" ".join(RNG.choice(["alpha", "Beta", "γάμμα", "delta,"], n)) for n in RNG.integers(1, 900, 60)], "word " * 9000, "x" * 5000]
-ODD = ["<|endoftext|>", "a \n<|endoftext|>  b", "\0a\0 \x1c b\x1cc", "ΑΣ Σ́ é İ ǅ", "中文字 　x", "a­ b​ c﻿", "I'LL 'S\r\n\r\n\tx  ", "   \n \n\n  a", " " * 1_000_000 + "a"]
+ODD = ["<|endoftext|>", "a \n<|endoftext|>  b", "\0a\0 \x1c b\x1cc", "ΑΣ Σ́ é İ ǅ", "中文字 　x", "a­ b​ c﻿", "I'LL 'S\r\n\r\n\tx  ", "   \n \n\n  a", " " * 1_000_000 + "a", "a  b \x1cc \n\x1f d\u2003 e\x85\x85f  'll  <|endoftext|>\n\n <|endoftext|> \n"]
 
 
 @pytest.fixture(scope="module")

@@ -25,7 +25,8 @@ def run_live_traffic(
     spark: SparkSession = lines.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(result_path)
+        # A shuffle, since coalesce(1) would bring up to date all hours in one task.
+        batch.repartition(1).write.mode("overwrite").parquet(result_path)
 
     figures = hourly_traffic(lines)
     writer = figures.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)

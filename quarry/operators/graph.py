@@ -225,19 +225,22 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4,
     A node passes ``damping`` of its rank on to the nodes it links to, in equal
     shares; the rest, and all of a node without links, goes to every node alike.
     That even part only scales all ranks, so the rounds leave it at 1 per node
-    and the ranks are brought to a sum of 1 at the end.  Rounds go on until no
-    rank grows by more than ``tolerance`` of itself.
+    and the ranks are brought to a sum of 1 at the end.  Every few rounds all
+    ranks are scaled to the sum that the next round would keep, which saves
+    rounds.  They go on until no rank changes by more than ``tolerance`` of itself.
 
-    The edges are cached in partitions by source, and each round moves only
-    ranks.  A source with very many links is dealt over several partitions."""
+    The targets of each source are cached as one list, in partitions by source
+    and in order, so that a round sorts and moves only ranks.  A source with very
+    many links has several lists in different partitions."""
     spark = edges.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = edges.select("src", "dst").distinct()
     degree = distinct.groupBy("src").agg(F.count(F.lit(1)).alias("links"))
     parts = F.ceil(F.col("links") / LINKS_PER_PART).cast("int")
-    links = distinct.join(degree, "src").select("src", F.pmod(F.xxhash64("dst"), parts).cast("int").alias("part"), "dst")
-    links = links.repartition(n, "src", "part").persist(StorageLevel.MEMORY_AND_DISK)
+    dealt = distinct.join(degree, "src").select("src", F.pmod(F.xxhash64("dst"), parts).cast("int").alias("part"), "dst")
+    lists = dealt.repartition(n, "src", "part").groupBy("src", "part").agg(F.collect_list("dst").alias("targets"))
+    lists = lists.sortWithinPartitions("src", "part").persist(StorageLevel.MEMORY_AND_DISK)
     ids = distinct.select(F.col("src").alias("node")).union(distinct.select("dst")).distinct()
     nodes = ids.join(degree.withColumnRenamed("src", "node"), "node", "left").repartition(n, "node").persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -250,16 +253,19 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4,
                     F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
                     (damping * F.col("rank") / F.col("links")).alias("share"),
                 )
-                received = links.join(sent, ["src", "part"]).groupBy("dst").agg(F.sum("share").alias("received"))
+                shares = lists.join(sent, ["src", "part"]).select(F.explode("targets").alias("dst"), "share")
+                received = shares.groupBy("dst").agg(F.sum("share").alias("received"))
                 known = ranks.select("node", "links", F.col("rank").alias("before"))
                 ranks = known.join(received, F.col("node") == F.col("dst"), "left").select(
                     "node", "links", (1 + F.coalesce("received", F.lit(0.0))).alias("rank"), "before"
                 )
             ranks = ranks.checkpoint(eager=True)
-            grows = not ranks.where(F.col("rank") - F.col("before") > tolerance * F.col("rank")).isEmpty()
+            kept = ranks.agg(F.count(F.lit(1)) / (F.count(F.lit(1)) - F.sum(F.col("rank") - F.col("before")))).first()[0]
+            ranks = ranks.select("node", "links", (1 + kept * (F.col("rank") - 1)).alias("rank"), (kept * F.col("before")).alias("before"))
+            grows = not ranks.where(F.abs(F.col("rank") - F.col("before")) > tolerance * F.col("rank")).isEmpty()
         return ranks.select("node", (F.col("rank") / ranks.agg(F.sum("rank")).scalar()).alias("rank"))
     finally:
-        links.unpersist()
+        lists.unpersist()
         nodes.unpersist()
 
 

@@ -49,6 +49,15 @@ def test_page_rank_equals_plain_iteration(spark, monkeypatch, links_per_part):
     assert all(got[v] == pytest.approx(want[v], rel=0.01) for v in want)
 
 
+def test_page_rank_of_well_mixed_links_takes_few_rounds(spark, monkeypatch):
+    draw, rounds = random.Random(7), []
+    rows = spark.createDataFrame([(v, w) for v in range(60) for w in draw.sample(range(60), 20)], "src long, dst long")
+    plain = type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda self, eager=True: rounds.append(1) or plain(self, eager))
+    graph.page_rank(rows, partitions=2)
+    assert len(rounds) <= 4
+
+
 def test_page_rank_of_one_edge_and_of_none(spark):
     got = graph.page_rank(spark.createDataFrame([(1, 2)], "src long, dst long"), partitions=2)
     assert {r.node: round(r.rank, 3) for r in got.collect()} == {1: 0.351, 2: 0.649}

@@ -24,8 +24,12 @@ from quarry.ml.split import is_training
 WITH_YESTERDAY = ["latitude", "longitude", "elevation", "day", "yd_tmax"]
 WITHOUT_YESTERDAY = ["latitude", "longitude", "elevation", "day"]
 SPLIT_SEED = 70
-#: Feature rows in one task while a model is fitted.
+#: Feature rows in one task while a model is fitted, up to FEW_PARTITIONS tasks.
 ROWS_PER_PARTITION = 100_000
+FEW_PARTITIONS = 12
+#: Beyond that, tasks grow to so many rows before there are more of them: every level
+#: of every tree is a job with a shuffle, whose blocks grow with the square of the tasks.
+MOST_ROWS_PER_PARTITION = 500_000
 MODEL_KINDS = ("tree", "forest", "gbt", "glm")
 
 
@@ -104,7 +108,8 @@ def _built(rows: DataFrame, cols: list[str], seed: int) -> Iterator[DataFrame]:
     that the same table and seed give the same model whatever the session's
     settings."""
     built = split(complete(rows, cols), seed).persist()
-    parts = 1 + built.count() // ROWS_PER_PARTITION
+    n = built.count()
+    parts = max(min(1 + n // ROWS_PER_PARTITION, FEW_PARTITIONS), n // MOST_ROWS_PER_PARTITION)
     sided = built.repartition(parts, "station", "date").sortWithinPartitions("station", "date").persist()
     try:
         yield sided

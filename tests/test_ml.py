@@ -132,3 +132,12 @@ def test_scores_do_not_depend_on_the_shuffle_partitions(spark, daily):
         got.append(tmax_ml.train_and_score(rows, tmax_ml.WITH_YESTERDAY, "tree")[1].first())
     assert got[0].rmse == pytest.approx(got[1].rmse, rel=1e-12)
     assert got[0].n_train == got[1].n_train
+
+
+def test_tmax_fits_grow_their_tasks_before_adding_more(spark, monkeypatch):
+    monkeypatch.setattr(tmax_ml, "ROWS_PER_PARTITION", 10)
+    monkeypatch.setattr(tmax_ml, "MOST_ROWS_PER_PARTITION", 50, raising=False)
+    for n, parts in ((25, 3), (400, 12), (1000, 20)):
+        rows = spark.range(n).selectExpr("string(id) station", "date'2024-01-01' date", "float(id) x", "float(id) tmax")
+        with tmax_ml._built(rows, ["x"], 1) as built:
+            assert (built.count(), built.rdd.getNumPartitions()) == (n, parts)
